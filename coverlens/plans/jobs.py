@@ -173,3 +173,78 @@ def distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unit_level_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit-by-level counts over the units and levels seen, zero-filled, in long form."""
     return coverage.unit_level_crosstab(open_batch(spark, tables_dir).fact_counts())
+
+
+# Landing checks and history -----------------------------------------------------------------------
+
+
+def completeness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch with pages: records collected against the count the API declared."""
+    from coverlens.operators import quality
+
+    t = Tables(spark, tables_dir)
+    return quality.completeness(landing.batch_stats(t.pages(), t.records()))
+
+
+def empty_batch_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: rejected when it holds no record."""
+    from coverlens.operators import quality
+
+    t = Tables(spark, tables_dir)
+    return quality.not_empty(landing.land_collection(t.snapshots(), t.pages(), t.records()))
+
+
+def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that occur at two or more elements of one batch."""
+    from coverlens.operators import history
+
+    t = Tables(spark, tables_dir)
+    return history.duplicate_ids(t.pages(), t.records())
+
+
+def late_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches that landed after a batch collected later."""
+    from coverlens.operators import history
+
+    return history.late_batches(Tables(spark, tables_dir).snapshots())
+
+
+def coverage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit coverage for every accepted batch."""
+    from coverlens.operators import history
+    from coverlens.plans.context import manifest_of
+
+    t = Tables(spark, tables_dir)
+    r = t.roster()
+    if r is None:
+        units = spark.createDataFrame([], "campus string, tipo_campus string, n long")
+    else:
+        units = fact_ops.normalize_roster(r).groupBy("campus", "tipo_campus").count().withColumnRenamed("count", "n")
+    return history.coverage_history(manifest_of(t), t.pages(), t.records(), units)
+
+
+def institution_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Institution-wide coverage for every accepted batch."""
+    from coverlens.operators import history
+    from coverlens.plans.context import manifest_of
+
+    t = Tables(spark, tables_dir)
+    r = t.roster()
+    roster_rows = 0 if r is None else r.count()
+    return history.institution_history(manifest_of(t), t.pages(), t.records(), roster_rows)
+
+
+def new_applications_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted batch and unit: applications new since the previous batch, and those gone."""
+    from coverlens.operators import history
+    from coverlens.plans.context import manifest_of
+
+    t = Tables(spark, tables_dir)
+    return history.new_applications(manifest_of(t), t.pages(), t.records())
+
+
+def approx_distinct_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit, the estimated number of distinct applications in the whole landed history."""
+    from coverlens.operators import history
+
+    return history.approx_distinct_ids(Tables(spark, tables_dir).records())
