@@ -248,3 +248,163 @@ def approx_distinct_applications(spark: SparkSession, tables_dir: str) -> DataFr
     from coverlens.operators import history
 
     return history.approx_distinct_ids(Tables(spark, tables_dir).records())
+
+
+# Dashboard views ---------------------------------------------------------------------------------
+
+
+def _coverage_rows(spark: SparkSession, tables_dir: str):
+    """The batch, its unit rows and its job rows (roster figures included)."""
+    b = open_batch(spark, tables_dir)
+    rc = b.roster_counts()
+    if rc is None:
+        rc = b.fact_counts().limit(0).select(*fact_ops.ROSTER_DIMS, "n")
+    units = coverage.unit_coverage(b.fact_counts(), rc, b.fact_rows())
+    jobs = coverage.job_coverage(b.fact_counts(), rc, b.fact_rows())
+    return b, units, jobs
+
+
+def filter_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every view request, the unit rows passing its type and unit filters."""
+    from coverlens.operators import explore
+
+    b, units, _ = _coverage_rows(spark, tables_dir)
+    return explore.filter_units(units, b.tables.view_requests())
+
+
+def search_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every view request, the table rows its search text matches."""
+    from coverlens.operators import explore
+
+    b, units, jobs = _coverage_rows(spark, tables_dir)
+    return explore.search_rows(units, jobs, b.tables.view_requests())
+
+
+def active_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every view request, the units its rankings show."""
+    from coverlens.operators import explore
+
+    b, units, _ = _coverage_rows(spark, tables_dir)
+    return explore.active_units(units, b.tables.view_requests())
+
+
+def top_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every view request, the 15 largest active units with rank and tier."""
+    from coverlens.operators import explore
+
+    b, units, _ = _coverage_rows(spark, tables_dir)
+    return explore.top_units(units, b.tables.view_requests())
+
+
+def filtered_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every view request, filtered applications and active units."""
+    from coverlens.operators import explore
+
+    b, units, _ = _coverage_rows(spark, tables_dir)
+    return explore.filtered_kpis(units, b.tables.view_requests())
+
+
+def sort_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every view request, the order of its table rows under its sort."""
+    from coverlens.operators import explore
+
+    b, units, jobs = _coverage_rows(spark, tables_dir)
+    return explore.sort_table(units, jobs, b.tables.view_requests())
+
+
+def resolve_unit_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unit row with a type from the lookup table, its own, or its code."""
+    from coverlens.operators import explore
+
+    b, units, _ = _coverage_rows(spark, tables_dir)
+    return explore.resolve_unit_type(units, b.tables.unit_types())
+
+
+def top_unit_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest units with their counts of levels VI, V and III."""
+    from coverlens.operators import explore
+
+    b, units, _ = _coverage_rows(spark, tables_dir)
+    return explore.top_unit_levels(units, b.fact_counts())
+
+
+def top_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten jobs with most applications."""
+    from coverlens.operators import explore
+
+    _, _, jobs = _coverage_rows(spark, tables_dir)
+    return explore.top_jobs(jobs)
+
+
+def unit_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit filter choices labelled with their counts."""
+    from coverlens.operators import explore
+
+    _, units, _ = _coverage_rows(spark, tables_dir)
+    return explore.unit_facets(units)
+
+
+def rate_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uptake band of every unit and job row."""
+    from coverlens.operators import explore
+
+    _, units, jobs = _coverage_rows(spark, tables_dir)
+    return explore.rate_bands(units, jobs)
+
+
+def unit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six-column unit report (the no-roster figures when there is no roster)."""
+    from coverlens.operators import explore
+
+    b = open_batch(spark, tables_dir)
+    rc = b.roster_counts()
+    units = (
+        coverage.unit_coverage(b.fact_counts(), rc, b.fact_rows())
+        if rc is not None
+        else coverage.unit_coverage_without_roster(b.fact_counts(), b.fact_rows())
+    )
+    return explore.unit_report(units)
+
+
+def job_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six-column job report (the no-roster figures when there is no roster)."""
+    from coverlens.operators import explore
+
+    b = open_batch(spark, tables_dir)
+    rc = b.roster_counts()
+    jobs = (
+        coverage.job_coverage(b.fact_counts(), rc, b.fact_rows())
+        if rc is not None
+        else coverage.job_totals_without_roster(b.fact_counts())
+    )
+    return explore.job_report(jobs)
+
+
+def modal_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent requested level and its share of all applications."""
+    from coverlens.operators import explore
+
+    b = open_batch(spark, tables_dir)
+    return explore.modal_level(coverage.distributions(b.fact_counts()), b.fact_rows())
+
+
+def distribution_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each value's share within its dimension."""
+    from coverlens.operators import explore
+
+    return explore.distribution_shares(coverage.distributions(open_batch(spark, tables_dir).fact_counts()))
+
+
+def summary_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline block of the summary as one row."""
+    from coverlens.plans.refresh import Outputs
+
+    b = open_batch(spark, tables_dir)
+    return Outputs(b, b.fact_counts(), b.fact_rows()).summary().select("meta.*")
+
+
+def headline_kpis(spark: SparkSession, tables_dir: str, tz: str = "America/Sao_Paulo") -> DataFrame:
+    """Unfiltered headline figures with the data time in a local time zone."""
+    from coverlens.operators import explore
+
+    return explore.headline_kpis(summary_meta(spark, tables_dir), tz)
