@@ -197,3 +197,49 @@ def small_cells(units: DataFrame, job_levels: DataFrame, k: int = P.SMALL_CELL_K
     return flag(units, UNITS, "campus", F.col("tipo_campus")).unionByName(
         flag(job_levels, JOB_LEVELS, "cargo", job_grp)
     )
+
+
+PRIVATE_FIELDS = [
+    "id", "identificacao.nome", "identificacao.siape", "identificacao.email", "processo_anterior_id",
+    "memorial.introducao", "memorial.requisitos", "conclusao.texto", "conclusao.resumo",
+]
+
+
+def private_values(records_private: DataFrame) -> DataFrame:
+    """Every distinct non-empty private value of some records, as one ``value`` column."""
+    scalars = records_private.select(F.explode(F.array(*[F.col(c).cast("string") for c in PRIVATE_FIELDS])).alias("value"))
+    docs = records_private.select(F.explode(F.col("documentos.descricao")).alias("value"))
+    vals = scalars.unionByName(docs)
+    return vals.where(F.col("value").isNotNull() & (F.col("value") != F.lit(""))).distinct()
+
+
+def private_value_leaks(spark: SparkSession, pub: PublishedSet, records_private: DataFrame) -> DataFrame:
+    """Per string column of each published table: cells exactly equal to a private value.
+
+    Each table is unpivoted once into (column, value) cells and semi-joined to
+    the private values on equality, a shuffle join on the value.
+    """
+    string_cols = {}
+    cells = None
+    for name in TABULAR:
+        df = pub.get(name)
+        if df is None:
+            continue
+        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        string_cols[name] = cols
+        if not cols:
+            continue
+        part = df.select(*cols).unpivot([], cols, "col", "value").select(F.lit(name).alias("target"), "col", "value")
+        cells = part if cells is None else cells.unionByName(part)
+    domain = spark.createDataFrame([(t, c) for t, cs in string_cols.items() for c in cs], "target string, col string")
+    if cells is not None:
+        hits = cells.join(private_values(records_private), "value", "left_semi").groupBy("target", "col").agg(
+            F.count("*").alias("observed")
+        )
+        domain = domain.join(hits, ["target", "col"], "left")
+    else:
+        domain = domain.withColumn("observed", F.lit(0))
+    obs = F.coalesce(F.col("observed"), F.lit(0)).cast("long")
+    return domain.select(
+        F.lit("no_private_values").alias("check"), "target", "col", obs.alias("observed"), (obs == 0).alias("passed")
+    )

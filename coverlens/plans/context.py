@@ -138,3 +138,26 @@ def open_batch(
         run_time=datetime.now(timezone.utc),
         prof=prof,
     )
+
+
+def open_sample_batch(
+    spark: SparkSession, tables_dir: str, snapshot_id: int | None = None, prof: P.Profile = P.DEFAULT_PROFILE
+) -> Batch:
+    """A locally supplied sample batch (source ``local_file:...``), taken without collection checks.
+
+    Without an id the newest sample batch by landing time is used.  An unknown
+    or non-sample id gives a batch with no records.
+    """
+    tables = Tables(spark, tables_dir)
+    samples = tables.snapshots().where(F.col("source_endpoint").startswith("local_file:"))
+    if snapshot_id is not None:
+        samples = samples.where(F.col("snapshot_id") == F.lit(snapshot_id))
+    rows = samples.orderBy(F.col("landed_at").desc(), F.col("snapshot_id").desc()).limit(1).collect()
+    return Batch(
+        tables=tables,
+        manifest=manifest_of(tables),
+        chosen=rows[0] if rows else None,
+        salt=draw_salt(),
+        run_time=datetime.now(timezone.utc),
+        prof=prof,
+    )

@@ -408,3 +408,139 @@ def headline_kpis(spark: SparkSession, tables_dir: str, tz: str = "America/Sao_P
     from coverlens.operators import explore
 
     return explore.headline_kpis(summary_meta(spark, tables_dir), tz)
+
+
+# Refresh and the published set -------------------------------------------------------------------
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build, check and publish the outputs of the latest accepted batch; one report row per output."""
+    from coverlens.plans import refresh
+
+    return refresh.daily_refresh(spark, tables_dir)
+
+
+def resume_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finish an interrupted refresh, publishing one complete set exactly once."""
+    from coverlens.plans import refresh
+
+    return refresh.resume_daily_refresh(spark, tables_dir)
+
+
+def sample_file_refresh(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None) -> DataFrame:
+    """Unit coverage of a locally supplied sample batch, without the collection checks."""
+    from coverlens.plans.context import open_sample_batch
+
+    b = open_sample_batch(spark, tables_dir, snapshot_id)
+    rc = b.roster_counts()
+    if rc is None:
+        rc = b.fact_counts().limit(0).select(*fact_ops.ROSTER_DIMS, "n")
+    out = coverage.unit_coverage(b.fact_counts(), rc, b.fact_rows())
+    return out if b.chosen is not None else out.limit(0)
+
+
+def _published(spark: SparkSession, tables_dir: str):
+    from coverlens.plans import refresh
+    from coverlens.sources.published import PublishedSet
+
+    pub = refresh.chosen_set(spark, tables_dir)
+    return pub if pub is not None else PublishedSet({}, {})
+
+
+def outputs_present_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each of the five published outputs exists and has rows."""
+    from coverlens.operators import quality
+
+    return quality.outputs_present(spark, _published(spark, tables_dir)).drop("expected")
+
+
+def pii_column_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """No published table has a column whose name suggests personal data."""
+    from coverlens.operators import quality
+    from coverlens.sources.published import TABULAR
+
+    pub = _published(spark, tables_dir)
+    return quality.no_pii_columns(spark, {n: pub.headers.get(n) or [] for n in TABULAR}).drop("expected")
+
+
+def totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each published aggregate's application counts add up to the fact's rows."""
+    from coverlens.operators import quality
+    from coverlens.sources.published import FACT
+
+    pub = _published(spark, tables_dir)
+    fact = pub.get(FACT)
+    return quality.totals_match(pub, fact if fact is not None else spark.range(0))
+
+
+def rate_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Any approval-rate column of the published tables lies in 0..100."""
+    from coverlens.operators import quality
+
+    return quality.rate_range(spark, _published(spark, tables_dir)).drop("expected")
+
+
+def summary_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary's headline total equals the fact's rows."""
+    from coverlens.operators import quality
+    from coverlens.sources.published import FACT
+
+    pub = _published(spark, tables_dir)
+    return quality.summary_total(spark, pub, pub.get(FACT)).drop("target")
+
+
+def publish_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All blocking checks over the published outputs with one verdict."""
+    from coverlens.operators import quality
+
+    return quality.validate(spark, _published(spark, tables_dir))
+
+
+def small_cell_check(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Advisory list of published aggregate cells below ``k`` applications."""
+    from coverlens.operators import quality
+    from coverlens.sources.published import JOB_LEVELS, UNITS
+
+    pub = _published(spark, tables_dir)
+    return quality.small_cells(pub.get(UNITS), pub.get(JOB_LEVELS), k)
+
+
+def published_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each dashboard view takes from the summary, or from its table when the list is empty."""
+    from coverlens.sources.published import reload_views
+
+    return reload_views(spark, _published(spark, tables_dir))
+
+
+def published_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the outputs to a fresh run folder and compare what is read back with what was written."""
+    from coverlens.plans import refresh
+
+    return refresh.round_trip(spark, tables_dir)
+
+
+def private_value_leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """No private value of the chosen batch appears as a cell of a published table."""
+    from coverlens.operators import quality
+    from coverlens.plans.context import choose_batch, manifest_of
+
+    t = Tables(spark, tables_dir)
+    chosen = choose_batch(manifest_of(t))
+    pub = _published(spark, tables_dir)
+    private = t.records(private=True)
+    if chosen is None:
+        private = private.limit(0)
+    else:
+        pages = t.pages().where(landing.F.col("snapshot_id") == landing.F.lit(chosen["snapshot_id"]))
+        private = private.join(pages.select("page_id"), "page_id", "left_semi")
+    return quality.private_value_leaks(spark, pub, private)
+
+
+def dashboard_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to every logged view request from the published aggregates."""
+    from coverlens.operators import explore
+    from coverlens.sources.published import view_rows
+
+    pub = _published(spark, tables_dir)
+    units, jobs = view_rows(spark, pub)
+    return explore.dashboard_answers(units, jobs, Tables(spark, tables_dir).view_requests())

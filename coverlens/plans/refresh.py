@@ -112,21 +112,21 @@ def empty_report(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], pubio.REPORT_SCHEMA)
 
 
-def daily_refresh(
+def refresh_run(
     spark: SparkSession,
     tables_dir: str,
     root: PublishRoot | None = None,
     prof: P.Profile = P.DEFAULT_PROFILE,
-) -> DataFrame:
-    """Run one refresh and return its report; publish only on an approving verdict.
+) -> tuple[DataFrame, str | None]:
+    """Stage, validate and (on approval) publish one run; the report and the run id.
 
-    With no accepted batch nothing is written and no row is returned, so the
-    earlier published set stays in place.
+    With no accepted batch nothing is written, the report is empty and the run
+    id is None, so the earlier published set stays in place.
     """
     root = root or publish_root_for(spark, tables_dir)
     batch = open_batch(spark, tables_dir, prof=prof)
     if batch.chosen is None:
-        return empty_report(spark)
+        return empty_report(spark), None
     run_id, run_dir = root.new_run_dir()
     stage_outputs(batch, run_dir)
     checks = quality.validate(spark, pubio.read_set(spark, run_dir), prof.pii_terms)
@@ -135,7 +135,17 @@ def daily_refresh(
     verdicts = {r["verdict"] for r in report.select("verdict").distinct().collect()}
     if verdicts == {P.VERDICT_PASS}:
         root.mark_current(run_id, batch.snapshot_id)
-    return report
+    return report, run_id
+
+
+def daily_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    root: PublishRoot | None = None,
+    prof: P.Profile = P.DEFAULT_PROFILE,
+) -> DataFrame:
+    """Run one refresh and return its report: one row per output with rows and verdict."""
+    return refresh_run(spark, tables_dir, root, prof)[0]
 
 
 def resume_daily_refresh(
@@ -159,13 +169,71 @@ def resume_daily_refresh(
     return daily_refresh(spark, tables_dir, root, prof)
 
 
-def current_set(spark: SparkSession, tables_dir: str, refresh_if_missing: bool = True) -> pubio.PublishedSet | None:
-    """The published set readers see now, refreshing first when none has been published."""
+def chosen_run(spark: SparkSession, tables_dir: str) -> tuple[PublishRoot, str | None]:
+    """The run holding the chosen batch's outputs: the current one when it matches, else a new run.
+
+    A new run is staged and checked even when its verdict withholds publication,
+    so checks over "the published outputs" always have a run to read.
+    """
     root = publish_root_for(spark, tables_dir)
+    batch = open_batch(spark, tables_dir)
+    if batch.chosen is None:
+        return root, None
     cur = root.current()
-    if cur is None and refresh_if_missing:
-        resume_daily_refresh(spark, tables_dir, root)
-        cur = root.current()
-    if cur is None:
-        return None
-    return pubio.read_set(spark, root.run_dir(cur["run_id"]))
+    if cur is not None and cur["snapshot_id"] == batch.snapshot_id:
+        return root, cur["run_id"]
+    return root, refresh_run(spark, tables_dir, root)[1]
+
+
+def chosen_set(spark: SparkSession, tables_dir: str) -> pubio.PublishedSet | None:
+    """The outputs of the chosen batch as read back from storage."""
+    root, run_id = chosen_run(spark, tables_dir)
+    return None if run_id is None else pubio.read_set(spark, root.run_dir(run_id))
+
+
+def _as_json(df: DataFrame) -> DataFrame:
+    return df.select(F.to_json(F.struct(*df.columns)).alias("doc"))
+
+
+def round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every output of the chosen batch to a new run folder and compare the read-back rows.
+
+    Each output is first checkpointed, so the rows written and the rows compared
+    are the same; comparison is a multiset difference both ways, and the
+    summary is compared as its JSON text.
+    """
+    root = publish_root_for(spark, tables_dir)
+    batch = open_batch(spark, tables_dir)
+    schema = "output string, rows_written long, rows_read long, same boolean"
+    if batch.chosen is None:
+        return spark.createDataFrame([], schema)
+    _, run_dir = root.new_run_dir()
+    fact = materialize(batch.fact())
+    fc = materialize(fact_ops.fact_counts(fact))
+    out = Outputs(batch, fc, total_of(fc))
+    frames = {
+        pubio.FACT: fact,
+        pubio.UNITS: materialize(out.units()),
+        pubio.JOB_LEVELS: materialize(out.job_levels()),
+        pubio.INSTITUTION: materialize(out.institution()),
+        pubio.SUMMARY: materialize(out.summary()),
+    }
+    results = []
+    for name, df in frames.items():
+        path = f"{run_dir}/{name}"
+        if name == pubio.SUMMARY:
+            pubio.write_summary(df, path)
+            back = pubio.read_summary(spark, path)
+            a, b = _as_json(df), _as_json(back) if back is not None else None
+            same_cols = back is not None and back.columns == df.columns
+        else:
+            pubio.write_table(df, path, single_file=name != pubio.FACT)
+            header = pubio.read_csv_header(spark, path)
+            back = pubio.read_table(spark, path, df.schema)
+            a, b = df, back
+            same_cols = header == df.columns
+        written = df.count()
+        read = 0 if b is None else b.count()
+        same = bool(same_cols) and b is not None and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+        results.append((name, written, read, same))
+    return spark.createDataFrame(results, schema)

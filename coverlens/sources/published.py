@@ -171,3 +171,44 @@ class PublishRoot:
             return self.spark.read.schema(REPORT_SCHEMA).parquet(f"{self.run_dir(run_id)}/_report")
         except AnalysisException:
             return None
+
+
+def _summary_list_size(pub: PublishedSet, field: str) -> int:
+    s = pub.get(SUMMARY)
+    if s is None:
+        return 0
+    v = s.agg(F.max(F.size(F.coalesce(F.col(field), F.array())))).first()[0]
+    return int(v or 0) if v is not None and v > 0 else 0
+
+
+def _summary_rows(pub: PublishedSet, field: str) -> DataFrame:
+    return pub.get(SUMMARY).select(F.inline(F.col(field)))
+
+
+def view_rows(spark: SparkSession, pub: PublishedSet) -> tuple[DataFrame, DataFrame]:
+    """Unit and job rows for exploring: the summary's lists, or the tables when a list is empty."""
+    if _summary_list_size(pub, "ranking_campi") > 0:
+        units = _summary_rows(pub, "ranking_campi")
+    else:
+        units = pub.get(UNITS) or spark.createDataFrame([], schemas.UNIT_COVERAGE)
+    if _summary_list_size(pub, "top_cargos") > 0:
+        jobs = _summary_rows(pub, "top_cargos")
+    else:
+        jobs = pub.get(JOB_LEVELS) or spark.createDataFrame([], schemas.JOB_LEVEL_COUNTS)
+    count = F.coalesce(*[F.col(c) for c in ("total_avaliados", "total", "total_processos") if c in jobs.columns])
+    keep = [c for c in ("total_ativos", "taxa_adesao_pct", "participacao_pct") if c in jobs.columns]
+    jobs = jobs.select("cargo", "classe_cargo", *keep, count.cast("long").alias("total_avaliados"))
+    return units, jobs
+
+
+def reload_views(spark: SparkSession, pub: PublishedSet) -> DataFrame:
+    """Per view, whether its rows come from the summary or the table, and how many there are."""
+    out = []
+    for view, field, table in (("campus", "ranking_campi", UNITS), ("cargo", "top_cargos", JOB_LEVELS)):
+        n = _summary_list_size(pub, field)
+        if n > 0:
+            out.append((view, "summary", n))
+        else:
+            t = pub.get(table)
+            out.append((view, "table", 0 if t is None else t.count()))
+    return spark.createDataFrame(out, "view string, source string, rows long")

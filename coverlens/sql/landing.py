@@ -18,8 +18,8 @@ from coverlens.sql.fragments import (
 )
 
 LAND_COLLECTION_SQL = with_ctes(LANDING_CTES, """
-SELECT snapshot_id, collected_at, source_endpoint, total_count, pages_fetched, declared_count,
-       complete, non_empty, accepted
+SELECT snapshot_id, collected_at AT TIME ZONE 'UTC' AS collected_at, source_endpoint, total_count,
+       pages_fetched, declared_count, complete, non_empty, accepted
 FROM manifest""")
 
 COMPLETENESS_CHECK_SQL = with_ctes(LANDING_CTES, """
@@ -31,7 +31,10 @@ EMPTY_BATCH_CHECK_SQL = with_ctes(LANDING_CTES, """
 SELECT 'not_empty' AS "check", snapshot_id, total_count AS observed, total_count > 0 AS passed
 FROM manifest""")
 
-LATEST_SNAPSHOT_SQL = with_ctes(LANDING_CTES, "SELECT * FROM chosen")
+LATEST_SNAPSHOT_SQL = with_ctes(LANDING_CTES, """
+SELECT snapshot_id, file_name, landed_at AT TIME ZONE 'UTC' AS landed_at,
+       collected_at AT TIME ZONE 'UTC' AS collected_at, priority
+FROM chosen""")
 
 DUPLICATE_ID_REPORT_SQL = with_ctes(LANDING_CTES, """
 SELECT p.snapshot_id, e.id, count(*) AS n
@@ -91,7 +94,7 @@ j AS (SELECT coalesce(f.snapshot_id, r.snapshot_id) AS snapshot_id, coalesce(f.c
              coalesce(f.tipo_campus, r.tipo_campus) AS tipo_campus,
              CAST(coalesce(r.na, 0) AS BIGINT) AS total_ativos, CAST(coalesce(f.np, 0) AS BIGINT) AS total_processos
       FROM f FULL OUTER JOIN r ON f.snapshot_id = r.snapshot_id AND f.campus = r.campus AND f.tipo_campus = r.tipo_campus)
-SELECT j.snapshot_id, acc.collected_at, campus, tipo_campus, total_ativos, total_processos,
+SELECT j.snapshot_id, acc.collected_at AT TIME ZONE 'UTC' AS collected_at, campus, tipo_campus, total_ativos, total_processos,
        {pct('total_processos', 'total_ativos')} AS taxa_adesao_pct,
        {pct('total_processos', 'coalesce(bn.n, 0)')} AS participacao_pct
 FROM j JOIN acc USING (snapshot_id) LEFT JOIN bn USING (snapshot_id)""")
@@ -100,7 +103,7 @@ INSTITUTION_HISTORY_SQL = with_ctes(_HISTORY_CTES, f"""
 , pop AS (SELECT CASE WHEN (SELECT n FROM roster_n) > 0 THEN (SELECT n FROM roster_n) ELSE 1360 END AS p),
 per AS (SELECT snapshot_id, count(*) AS tp, count(DISTINCT campus) AS nc, count(DISTINCT cargo) AS nj
         FROM hist GROUP BY ALL)
-SELECT acc.snapshot_id, acc.collected_at, CAST(coalesce(tp, 0) AS BIGINT) AS total_processos,
+SELECT acc.snapshot_id, acc.collected_at AT TIME ZONE 'UTC' AS collected_at, CAST(coalesce(tp, 0) AS BIGINT) AS total_processos,
        CAST((SELECT p FROM pop) AS BIGINT) AS total_tae_ativos,
        {pct('coalesce(tp, 0)', '(SELECT p FROM pop)')} AS taxa_cobertura_global_pct,
        CAST(greatest((SELECT p FROM pop) - coalesce(tp, 0), 0) AS BIGINT) AS saldo_potencial_restante,
