@@ -25,6 +25,18 @@ class Tables:
     def read(self, name: str, schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def stream(self, name: str, schema, **options) -> DataFrame:
+        """A table read as a stream of its files.
+
+        A table stored as a folder is streamed directly; a table stored as a
+        single file is streamed from its parent folder, filtered to its name.
+        """
+        reader = self.spark.readStream.schema(schema).options(**options)
+        path = self.path(name)
+        if is_single_file(self.spark, path):
+            return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.base)
+        return reader.parquet(path)
+
     def snapshots(self) -> DataFrame:
         return self.read("snapshots", schemas.SNAPSHOTS)
 
@@ -45,6 +57,14 @@ class Tables:
         return self.read("unit_types", schemas.UNIT_TYPES)
 
 
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names one file rather than a folder of part files."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def read_optional(spark: SparkSession, path: str, schema, fmt: str = "parquet", **options) -> DataFrame | None:
     """Read a table that may be absent; None when the path does not exist."""
     try:
