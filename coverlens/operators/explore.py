@@ -238,7 +238,14 @@ def sort_table(units: DataFrame, jobs: DataFrame, requests: DataFrame, collation
         if "n_" + c not in j.columns:
             j = j.withColumn("n_" + c, F.lit(None).cast("double"))
     rows = u.unionByName(j)
-    m = matched.join(req, "request_id", "inner").join(rows, ["tab", "label", "grp"], "inner")
+    m = matched.join(req, "request_id", "inner").alias("m")
+    r = rows.alias("r")
+    on = (
+        (F.col("m.tab") == F.col("r.tab"))
+        & F.col("m.label").eqNullSafe(F.col("r.label"))
+        & F.col("m.grp").eqNullSafe(F.col("r.grp"))
+    )
+    m = m.join(r, on, "inner").select("m.*", *[F.col("r." + c) for c in rows.columns if c.startswith("n_")])
     col = F.col("sort_column")
     is_unit = F.col("tab") == F.lit("campus")
     numeric_ok = F.when(is_unit, col.isin(*UNIT_NUMERIC)).otherwise(col.isin(*JOB_NUMERIC))
