@@ -150,5 +150,13 @@ def unit_level_crosstab(fc: DataFrame, levels=None) -> DataFrame:
     )
 
 
-def distinct_jobs(counts: DataFrame) -> DataFrame:
-    return counts.agg(F.count_distinct("cargo").cast("long").alias("n"))
+def unit_grade_coverage(fc: DataFrame, rc: DataFrame) -> DataFrame:
+    """Per (unit, type, grade) in the fact or the roster: staff, applications and uptake."""
+    keys = [*UNIT_KEYS, "classe_cargo"]
+    f = count_by(fc, keys, "total_processos")
+    r = count_by(rc, keys, "total_ativos")
+    j = f.join(r, keys, "full")
+    n = F.coalesce(F.col("total_processos"), F.lit(0)).cast("long")
+    a = F.coalesce(F.col("total_ativos"), F.lit(0)).cast("long")
+    out = j.select(*keys, a.alias("total_ativos"), n.alias("total_processos"), pct(n, a).alias("taxa_adesao_pct"))
+    return rank_by_count(out, "total_processos", keys)

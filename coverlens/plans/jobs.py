@@ -134,6 +134,15 @@ def unit_coverage_without_roster(spark: SparkSession, tables_dir: str) -> DataFr
     return coverage.unit_coverage_without_roster(b.fact_counts(), b.fact_rows())
 
 
+def unit_grade_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit and grade: staff on the roster, applications and uptake."""
+    b = open_batch(spark, tables_dir)
+    rc = b.roster_counts()
+    if rc is None:
+        rc = b.fact_counts().limit(0).select(*fact_ops.ROSTER_DIMS, "n")
+    return coverage.unit_grade_coverage(b.fact_counts(), rc)
+
+
 def job_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per job and grade: staff on the roster, applications, uptake and share."""
     b = open_batch(spark, tables_dir)

@@ -75,3 +75,12 @@ FROM (SELECT DISTINCT campus FROM fact) u
 CROSS JOIN (SELECT DISTINCT nivel_pretendido FROM fact) l
 LEFT JOIN fact f ON f.campus = u.campus AND f.nivel_pretendido = l.nivel_pretendido
 GROUP BY ALL""")
+
+UNIT_GRADE_COVERAGE_SQL = with_ctes(ALL_CTES, f"""
+, f AS (SELECT campus, tipo_campus, classe_cargo, count(*) AS np FROM fact GROUP BY ALL),
+r AS (SELECT campus, tipo_campus, classe_cargo, count(*) AS na FROM roster GROUP BY ALL)
+SELECT coalesce(f.campus, r.campus) AS campus, coalesce(f.tipo_campus, r.tipo_campus) AS tipo_campus,
+       coalesce(f.classe_cargo, r.classe_cargo) AS classe_cargo,
+       CAST(coalesce(r.na, 0) AS BIGINT) AS total_ativos, CAST(coalesce(f.np, 0) AS BIGINT) AS total_processos,
+       {pct('coalesce(f.np, 0)', 'coalesce(r.na, 0)')} AS taxa_adesao_pct
+FROM f FULL OUTER JOIN r ON f.campus = r.campus AND f.tipo_campus = r.tipo_campus AND f.classe_cargo = r.classe_cargo""")
