@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlens import profile as P
@@ -80,6 +80,29 @@ def job_title(raw, prof: P.Profile = P.DEFAULT_PROFILE) -> Column:
     return F.when(is_blank_text(raw), F.lit(P.NOT_INFORMED)).otherwise(strip(t))
 
 
+def with_jobs(df: DataFrame, raw: str, prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
+    """Add ``cargo`` and ``classe_cargo`` for the raw job-title column ``raw``.
+
+    The title rules cost dozens of regex passes per text, but a table holds
+    few distinct titles.  So the distinct raw titles are cleaned once and the
+    result joined back on the raw text (null-safe).  Adaptive execution
+    broadcasts the small title map after measuring it, and otherwise runs a
+    sort-merge join whose hot keys it splits.
+    """
+    titles = df.select(F.col(raw).alias("_title_raw")).distinct()
+    mapping = titles.select(
+        "_title_raw",
+        job_title("_title_raw", prof).alias("_title_clean"),
+        job_grade("_title_raw", prof).alias("_title_grade"),
+    )
+    joined = df.join(mapping, df[raw].eqNullSafe(mapping["_title_raw"]), "left")
+    return (
+        joined.drop("_title_raw")
+        .withColumnRenamed("_title_clean", "cargo")
+        .withColumnRenamed("_title_grade", "classe_cargo")
+    )
+
+
 def level(raw, prof: P.Profile = P.DEFAULT_PROFILE) -> Column:
     """Requested level by the first Roman-numeral substring, in the order VI, V, IV, III, II, I.
 

@@ -20,33 +20,21 @@ def normalize_units(df: DataFrame, col: str, prof: P.Profile = P.DEFAULT_PROFILE
     return df.withColumn("tipo_campus", labels.unit_type("campus", prof))
 
 
-def normalize_jobs(df: DataFrame, col: str, prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
-    """Add ``cargo`` (clean title) and ``classe_cargo`` (grade) from a raw job-title column.
-
-    The raw column is renamed first when it is itself called ``cargo``.
-    """
-    src = col
-    if col == "cargo":
-        df = df.withColumnRenamed("cargo", "cargo_raw")
-        src = "cargo_raw"
-    df = df.withColumn("classe_cargo", labels.job_grade(src, prof))
-    return df.withColumn("cargo", labels.job_title(src, prof))
-
-
 def build_fact(batch: DataFrame, salt: str, prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
     """One anonymised row per element: pseudonym, unit, job, levels and status; nothing private.
 
-    ``batch`` holds the public fields ``id, lotacao, cargo, nivel``.  It is a
-    narrow, row-by-row projection with no shuffle.
+    ``batch`` holds the public fields ``id, lotacao, cargo, nivel``.  Units,
+    levels and pseudonyms are row-by-row expressions; job titles go through
+    the distinct-title map of ``labels.with_jobs``.
     """
-    nivel = labels.level("nivel", prof)
-    return batch.select(
+    rows = batch.select(
         pseudonym("id", salt).alias("id_anonimo"),
         labels.unit_code("lotacao", prof).alias("campus"),
-        labels.job_title("cargo", prof).alias("cargo"),
-        labels.job_grade("cargo", prof).alias("classe_cargo"),
-        nivel.alias("nivel_pretendido"),
-    ).select(
+        F.col("cargo").alias("cargo_raw"),
+        labels.level("nivel", prof).alias("nivel_pretendido"),
+    )
+    rows = labels.with_jobs(rows, "cargo_raw", prof)
+    return rows.select(
         "id_anonimo",
         "campus",
         labels.unit_type("campus", prof).alias("tipo_campus"),
@@ -66,15 +54,10 @@ def normalize_roster(roster: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE) ->
     """
     r = roster.select(
         "id_anonimo",
-        labels.blank_cell_to_nan("campus", prof).alias("campus_raw"),
+        labels.unit_code(labels.blank_cell_to_nan("campus", prof), prof).alias("campus"),
         labels.blank_cell_to_nan("cargo", prof).alias("cargo_raw"),
     )
-    r = r.select(
-        "id_anonimo",
-        labels.unit_code("campus_raw", prof).alias("campus"),
-        labels.job_title("cargo_raw", prof).alias("cargo"),
-        labels.job_grade("cargo_raw", prof).alias("classe_cargo"),
-    )
+    r = labels.with_jobs(r, "cargo_raw", prof)
     return r.select("id_anonimo", "campus", labels.unit_type("campus", prof).alias("tipo_campus"), "cargo", "classe_cargo")
 
 

@@ -63,9 +63,8 @@ def institution_history(
     """Institution-wide totals of every accepted batch against one roster size."""
     acc = manifest.where(F.col("accepted")).select("snapshot_id", "collected_at")
     el = accepted_elements(manifest, pages, records)
-    f = el.select(
-        "snapshot_id", labels.unit_code("lotacao", prof).alias("campus"), labels.job_title("cargo", prof).alias("cargo")
-    )
+    f = el.select("snapshot_id", labels.unit_code("lotacao", prof).alias("campus"), F.col("cargo").alias("cargo_raw"))
+    f = labels.with_jobs(f, "cargo_raw", prof).select("snapshot_id", "campus", "cargo")
     per = f.groupBy("snapshot_id").agg(
         F.count("*").alias("total_processos"),
         F.count_distinct("campus").alias("total_campi"),

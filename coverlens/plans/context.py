@@ -56,7 +56,9 @@ class Batch:
     _fact: DataFrame | None = None
     _fc: DataFrame | None = None
     _rc: DataFrame | None = None
-    _rc_done: bool = False
+    _fact_rows: int = 0
+    _roster_rows: int = 0
+    _counted: bool = False
     _roster_norm: DataFrame | None = None
 
     @property
@@ -86,13 +88,38 @@ class Batch:
             self._fact = fact_ops.build_fact(self.records(), self.salt, self.prof)
         return self._fact
 
+    def count_tables(self, fact: DataFrame | None = None) -> None:
+        """Build the fact and roster count tables in one checkpointed job.
+
+        The two grouped counts are stacked with a source tag, written once to
+        the shared folder and split again; one small aggregate then gives both
+        totals.  ``fact`` replaces the batch's own fact, e.g. a fact read back
+        after it was written.
+        """
+        src = fact if fact is not None else self.fact()
+        parts = [fact_ops.fact_counts(src).withColumn("source", F.lit("fact"))]
+        rn = self.roster_norm()
+        if rn is not None:
+            parts.append(fact_ops.roster_counts(rn).withColumn("source", F.lit("roster")))
+        stacked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+        both = materialize(stacked)
+        totals = {r["source"]: int(r["n"] or 0) for r in both.groupBy("source").agg(F.sum("n").alias("n")).collect()}
+        self._fc = both.where(F.col("source") == F.lit("fact")).select(*fact_ops.FACT_DIMS, "n")
+        self._fact_rows = totals.get("fact", 0)
+        self._roster_rows = totals.get("roster", 0)
+        has_roster = rn is not None and self._roster_rows > 0
+        self._rc = both.where(F.col("source") == F.lit("roster")).select(*fact_ops.ROSTER_DIMS, "n") if has_roster else None
+        self._counted = True
+
     def fact_counts(self) -> DataFrame:
-        if self._fc is None:
-            self._fc = materialize(fact_ops.fact_counts(self.fact()))
+        if not self._counted:
+            self.count_tables()
         return self._fc
 
     def fact_rows(self) -> int:
-        return total_of(self.fact_counts())
+        if not self._counted:
+            self.count_tables()
+        return self._fact_rows
 
     def roster_norm(self) -> DataFrame | None:
         if self._roster_norm is None:
@@ -102,15 +129,14 @@ class Batch:
 
     def roster_counts(self) -> DataFrame | None:
         """Roster counts, or None when there is no roster or it has no rows."""
-        if not self._rc_done:
-            rn = self.roster_norm()
-            rc = None if rn is None else materialize(fact_ops.roster_counts(rn))
-            self._rc = rc if rc is not None and total_of(rc) > 0 else None
-            self._rc_done = True
+        if not self._counted:
+            self.count_tables()
         return self._rc
 
     def roster_rows(self) -> int:
-        return total_of(self.roster_counts())
+        if not self._counted:
+            self.count_tables()
+        return self._roster_rows
 
 
 def manifest_of(tables: Tables) -> DataFrame:

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from coverlens import profile as P
 from coverlens.operators import coverage, quality
-from coverlens.operators import fact as fact_ops
 from coverlens.operators.summary import summary_document
-from coverlens.plans.context import Batch, iso_utc, materialize, open_batch, total_of
+from coverlens.plans.context import Batch, iso_utc, materialize, open_batch
 from coverlens.session import shared_dir
 from coverlens.sources import published as pubio
 from coverlens.sources.published import PublishRoot
@@ -38,13 +37,13 @@ def publish_root_for(spark: SparkSession, tables_dir: str) -> PublishRoot:
 class Outputs:
     """All published outputs of one batch, derived from one fact and the roster counts."""
 
-    def __init__(self, batch: Batch, fc: DataFrame, fact_rows: int):
+    def __init__(self, batch: Batch):
         self.batch = batch
-        self.fc = fc
-        self.fact_rows = fact_rows
+        self.fc = batch.fact_counts()
+        self.fact_rows = batch.fact_rows()
         self.rc = batch.roster_counts()
         self.with_roster = self.rc is not None
-        self.roster_rows = total_of(self.rc)
+        self.roster_rows = batch.roster_rows()
 
     def units(self) -> DataFrame:
         if self.with_roster:
@@ -92,8 +91,8 @@ def stage_outputs(batch: Batch, run_dir: str) -> Outputs:
     written = pubio.read_table(spark, fact_path, pubio.table_schema(pubio.FACT))
     if written is None:
         written = spark.read.schema(pubio.table_schema(pubio.FACT)).options(**pubio.CSV_READ_OPTIONS).csv(fact_path)
-    fc = materialize(fact_ops.fact_counts(written))
-    out = Outputs(batch, fc, total_of(fc))
+    batch.count_tables(written)
+    out = Outputs(batch)
     pubio.write_table(out.units(), f"{run_dir}/{pubio.UNITS}", single_file=True)
     pubio.write_table(out.job_levels(), f"{run_dir}/{pubio.JOB_LEVELS}", single_file=True)
     pubio.write_table(out.institution(), f"{run_dir}/{pubio.INSTITUTION}", single_file=True)
@@ -209,8 +208,8 @@ def round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     _, run_dir = root.new_run_dir()
     fact = materialize(batch.fact())
-    fc = materialize(fact_ops.fact_counts(fact))
-    out = Outputs(batch, fc, total_of(fc))
+    batch.count_tables(fact)
+    out = Outputs(batch)
     frames = {
         pubio.FACT: fact,
         pubio.UNITS: materialize(out.units()),

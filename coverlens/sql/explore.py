@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from coverlens.sql.coverage import JOB_COVERAGE_SQL, UNIT_COVERAGE_SQL
-from coverlens.sql.fragments import WS, pct
+from coverlens.sql.fragments import WS
 
 _VIEWS = f"""
 WITH units AS ({UNIT_COVERAGE_SQL}),
