@@ -45,29 +45,18 @@ def summary_document(
     crosstab: DataFrame,
     generated_at: str,
     collected_at: str,
-    jobs_existing: int,
+    job_source: DataFrame,
 ) -> DataFrame:
     """A one-row document: ``meta``, four maps and four lists, built from small aggregates.
 
     Each part is a one-row global aggregate; the parts are stacked with a union
     and folded into one row, so no join is needed to put them side by side.
+    ``job_source`` is the count table whose distinct jobs are the jobs existing.
     """
     u = _conform(units, schemas.UNIT_COVERAGE)
     j = _conform(jobs, schemas.SUMMARY_JOB_ROW)
     count_j = F.coalesce(F.col("total_avaliados"), F.col("total"))
-    meta = institution.select(
-        F.struct(
-            F.lit(generated_at).alias("gerado_em"),
-            F.lit(collected_at).alias("coletado_em"),
-            F.col("total_processos").alias("total_geral_avaliados"),
-            "total_tae_ativos",
-            "taxa_cobertura_global_pct",
-            "saldo_potencial_restante",
-            F.col("total_campi").alias("total_campi_atendidos"),
-            F.col("total_cargos").alias("total_cargos_atendidos"),
-            F.lit(jobs_existing).cast("long").alias("total_cargos_existentes"),
-        ).alias("meta")
-    )
+    meta = summary_meta_frame(institution, job_source, generated_at, collected_at)
     per_unit = crosstab.groupBy("campus").agg(
         F.map_from_entries(F.collect_list(F.struct("nivel_pretendido", "n"))).alias("niveis")
     )
@@ -100,6 +89,32 @@ def summary_document(
     return folded.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SUMMARY.fields])
 
 
+def summary_meta_frame(institution: DataFrame, job_source: DataFrame, generated_at: str, collected_at: str) -> DataFrame:
+    """The one-row ``meta`` struct: run and data times, institution totals and jobs existing.
+
+    The institution row and the distinct-job count are both one-row
+    aggregates; they are stacked and folded rather than joined.
+    """
+    jobs_existing = job_source.agg(F.count_distinct("cargo").cast("long").alias("total_cargos_existentes"))
+    both = institution.unionByName(jobs_existing, allowMissingColumns=True)
+    row = both.agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in [*institution.columns, "total_cargos_existentes"]]
+    )
+    return row.select(
+        F.struct(
+            F.lit(generated_at).alias("gerado_em"),
+            F.lit(collected_at).alias("coletado_em"),
+            F.col("total_processos").alias("total_geral_avaliados"),
+            "total_tae_ativos",
+            "taxa_cobertura_global_pct",
+            "saldo_potencial_restante",
+            F.col("total_campi").alias("total_campi_atendidos"),
+            F.col("total_cargos").alias("total_cargos_atendidos"),
+            F.coalesce(F.col("total_cargos_existentes"), F.lit(0)).cast("long").alias("total_cargos_existentes"),
+        ).alias("meta")
+    )
+
+
 def summary_meta(summary: DataFrame) -> DataFrame:
     """The headline block of the summary as one flat row."""
     return summary.select("meta.*")

@@ -409,7 +409,7 @@ def summary_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
     from coverlens.plans.refresh import Outputs
 
     b = open_batch(spark, tables_dir)
-    return Outputs(b).summary().select("meta.*")
+    return Outputs(b).meta().select("meta.*")
 
 
 def headline_kpis(spark: SparkSession, tables_dir: str, tz: str = "America/Sao_Paulo") -> DataFrame:

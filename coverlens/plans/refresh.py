@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coverlens import profile as P
 from coverlens.operators import coverage, quality
-from coverlens.operators.summary import summary_document
+from coverlens.operators.summary import summary_document, summary_meta_frame
 from coverlens.plans.context import Batch, iso_utc, materialize, open_batch
 from coverlens.session import shared_dir
 from coverlens.sources import published as pubio
@@ -63,9 +63,16 @@ class Outputs:
             self.fc, self.fact_rows, self.roster_rows, self.batch.prof.default_population
         )
 
+    def job_source(self) -> DataFrame:
+        """Jobs existing come from the roster, or from the fact when there is no roster."""
+        return self.rc if self.with_roster else self.fc
+
+    def meta(self) -> DataFrame:
+        return summary_meta_frame(
+            self.institution(), self.job_source(), iso_utc(self.batch.run_time), iso_utc(self.batch.collected_at)
+        )
+
     def summary(self) -> DataFrame:
-        existing_src = self.rc if self.with_roster else self.fc
-        jobs_existing = int(existing_src.agg(F.count_distinct("cargo")).first()[0])
         return summary_document(
             self.units(),
             self.jobs(),
@@ -75,7 +82,7 @@ class Outputs:
             coverage.unit_level_crosstab(self.fc),
             generated_at=iso_utc(self.batch.run_time),
             collected_at=iso_utc(self.batch.collected_at),
-            jobs_existing=jobs_existing,
+            job_source=self.job_source(),
         )
 
 

@@ -85,10 +85,8 @@ def write_summary(doc: DataFrame, path: str) -> None:
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """Read a published CSV with its declared schema; None when it cannot be read."""
     try:
-        df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
-        df.limit(1).collect()
-        return df
-    except Exception:
+        return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    except AnalysisException:
         return None
 
 
@@ -102,10 +100,8 @@ def read_csv_header(spark: SparkSession, path: str) -> list[str] | None:
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        df = spark.read.schema(schemas.SUMMARY).json(path)
-        df.limit(1).collect()
-        return df
-    except Exception:
+        return spark.read.schema(schemas.SUMMARY).json(path)
+    except AnalysisException:
         return None
 
 
