@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coverlens import profile as P
 from coverlens.functions import labels
 from coverlens.functions.privacy import pseudonym
+from coverlens.session import materialize
 
 FACT_DIMS = ["campus", "tipo_campus", "cargo", "classe_cargo", "nivel_pretendido", "nivel_reconhecido"]
 ROSTER_DIMS = ["campus", "tipo_campus", "cargo", "classe_cargo"]
@@ -20,21 +21,62 @@ def normalize_units(df: DataFrame, col: str, prof: P.Profile = P.DEFAULT_PROFILE
     return df.withColumn("tipo_campus", labels.unit_type("campus", prof))
 
 
-def build_fact(batch: DataFrame, salt: str, prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
-    """One anonymised row per element: pseudonym, unit, job, levels and status; nothing private.
+# Largest title map broadcast to every task; a larger one is joined by key.
+MAX_BROADCAST_TITLES = 200_000
 
-    ``batch`` holds the public fields ``id, lotacao, cargo, nivel``.  Units,
-    levels and pseudonyms are row-by-row expressions; job titles go through
-    the distinct-title map of ``labels.with_jobs``.
+
+def title_map(titles: DataFrame, raw: str, prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
+    """Each distinct raw job title with its clean title and grade, written to the shared folder."""
+    d = titles.select(F.col(raw).alias("_title_raw")).distinct()
+    mapping = d.select(
+        "_title_raw",
+        labels.job_title("_title_raw", prof).alias("_title_clean"),
+        labels.job_grade("_title_raw", prof).alias("_title_grade"),
+    )
+    return materialize(mapping)
+
+
+def with_jobs(
+    df: DataFrame, raw: str, prof: P.Profile = P.DEFAULT_PROFILE, titles: DataFrame | None = None,
+    max_broadcast: int = MAX_BROADCAST_TITLES,
+) -> DataFrame:
+    """Add ``cargo`` and ``classe_cargo`` for the raw job-title column ``raw``.
+
+    The title rules cost dozens of regex passes per text, but a table holds
+    few distinct titles.  The distinct titles (of ``titles``, by default
+    ``df``) are cleaned once and written; their number is checked, and the
+    map is broadcast only when it has at most ``max_broadcast`` rows.  A larger
+    map is joined by key, where adaptive execution splits hot titles.
+    """
+    mapping = title_map(titles if titles is not None else df, raw, prof)
+    small = mapping.count() <= max_broadcast
+    side = F.broadcast(mapping) if small else mapping
+    joined = df.join(side, df[raw].eqNullSafe(side["_title_raw"]), "left")
+    return (
+        joined.drop("_title_raw")
+        .withColumnRenamed("_title_clean", "cargo")
+        .withColumnRenamed("_title_grade", "classe_cargo")
+    )
+
+
+def build_fact(batch: DataFrame, salt: str, prof: P.Profile = P.DEFAULT_PROFILE, keep=()) -> DataFrame:
+    """One anonymised row per input row: pseudonym, unit, job, levels and status; nothing private.
+
+    ``batch`` holds the public fields ``id, lotacao, cargo, nivel``; ``keep``
+    names input columns to carry along (such as the element key).  Units,
+    levels and pseudonyms are row-by-row expressions; job titles come from the
+    checked title map of ``with_jobs``.
     """
     rows = batch.select(
+        *keep,
         pseudonym("id", salt).alias("id_anonimo"),
         labels.unit_code("lotacao", prof).alias("campus"),
         F.col("cargo").alias("cargo_raw"),
         labels.level("nivel", prof).alias("nivel_pretendido"),
     )
-    rows = labels.with_jobs(rows, "cargo_raw", prof)
+    rows = with_jobs(rows, "cargo_raw", prof)
     return rows.select(
+        *keep,
         "id_anonimo",
         "campus",
         labels.unit_type("campus", prof).alias("tipo_campus"),
@@ -57,7 +99,7 @@ def normalize_roster(roster: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE) ->
         labels.unit_code(labels.blank_cell_to_nan("campus", prof), prof).alias("campus"),
         labels.blank_cell_to_nan("cargo", prof).alias("cargo_raw"),
     )
-    r = labels.with_jobs(r, "cargo_raw", prof)
+    r = with_jobs(r, "cargo_raw", prof)
     return r.select("id_anonimo", "campus", labels.unit_type("campus", prof).alias("tipo_campus"), "cargo", "classe_cargo")
 
 

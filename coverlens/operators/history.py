@@ -9,6 +9,7 @@ from coverlens import profile as P
 from coverlens.functions import labels
 from coverlens.functions.rates import pct
 from coverlens.operators.coverage import UNIT_KEYS
+from coverlens.operators.fact import with_jobs
 from coverlens.sources import landing
 
 
@@ -64,7 +65,7 @@ def institution_history(
     acc = manifest.where(F.col("accepted")).select("snapshot_id", "collected_at")
     el = accepted_elements(manifest, pages, records)
     f = el.select("snapshot_id", labels.unit_code("lotacao", prof).alias("campus"), F.col("cargo").alias("cargo_raw"))
-    f = labels.with_jobs(f, "cargo_raw", prof).select("snapshot_id", "campus", "cargo")
+    f = with_jobs(f, "cargo_raw", prof).select("snapshot_id", "campus", "cargo")
     per = f.groupBy("snapshot_id").agg(
         F.count("*").alias("total_processos"),
         F.count_distinct("campus").alias("total_campi"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coverlens import profile as P
 from coverlens.functions.privacy import draw_salt, hide_salts
 from coverlens.operators import fact as fact_ops
-from coverlens.session import shared_dir
+from coverlens.session import materialize
 from coverlens.sources import landing
 from coverlens.sources.tables import Tables
 
@@ -30,12 +30,6 @@ def iso_utc(ts: datetime | None) -> str | None:
     return ts.astimezone(timezone.utc).isoformat()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a small intermediate to the shared checkpoint folder and read it from there."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def total_of(counts: DataFrame | None) -> int:
     if counts is None:
         return 0
@@ -75,17 +69,28 @@ class Batch:
         c = None if self.chosen is None else self.chosen["collected_at"]
         return c if c is not None else self.run_time
 
-    def records(self) -> DataFrame:
-        """Public fields of the chosen batch's elements (no rows when no batch is accepted)."""
+    def rows(self) -> DataFrame:
+        """Public fields of the chosen batch's rows, exact copies not yet removed."""
         pages, records = self.tables.pages(), self.tables.records()
         if self.chosen is None:
             return landing.public_fields(records).limit(0)
-        return landing.batch_records(pages, records, self.snapshot_id)
+        return landing.batch_rows(pages, records, self.snapshot_id)
+
+    def records(self) -> DataFrame:
+        """Public fields of the chosen batch's elements (no rows when no batch is accepted)."""
+        return landing.elements(self.rows())
 
     def fact(self) -> DataFrame:
+        """The anonymised fact: rows normalised first, then exact copies removed.
+
+        Copies of an element are equal in every field, so removing equal
+        normalised rows (keyed by page and position) keeps exactly one per
+        element, and the shuffle carries short clean labels, not raw text.
+        """
         if self._fact is None:
             hide_salts(self.spark)
-            self._fact = fact_ops.build_fact(self.records(), self.salt, self.prof)
+            keyed = fact_ops.build_fact(self.rows(), self.salt, self.prof, keep=landing.ELEMENT_KEY)
+            self._fact = keyed.distinct().drop(*landing.ELEMENT_KEY)
         return self._fact
 
     def count_tables(self, fact: DataFrame | None = None) -> None:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from coverlens import profile as P
 from coverlens.operators import coverage, quality
 from coverlens.operators.summary import summary_document, summary_meta_frame
-from coverlens.plans.context import Batch, iso_utc, materialize, open_batch
+from coverlens.plans.context import Batch, iso_utc, open_batch
+from coverlens.session import materialize
 from coverlens.session import shared_dir
 from coverlens.sources import published as pubio
 from coverlens.sources.published import PublishRoot

@@ -53,3 +53,13 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, kind: str) -> str:
     """A new, unique folder name under the shared folder (not created until written)."""
     return f"{shared_dir(spark)}/{kind}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write an intermediate to the shared checkpoint folder and continue from the written copy.
+
+    This cuts the lineage, so a lost executor re-reads the written copy instead
+    of recomputing everything before it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

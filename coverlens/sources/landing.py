@@ -30,10 +30,12 @@ def public_fields(records: DataFrame) -> DataFrame:
 def elements(records: DataFrame) -> DataFrame:
     """One row per element: exact copies with the same (page_id, position) collapse to one.
 
-    The de-duplication is a hash aggregate with a map-side partial step, keyed
-    on both columns, so a very large page still spreads over many tasks.
+    Copies are equal in every field, so removing equal rows is the same as
+    keeping one row per (page_id, position); as a plain ``distinct`` it is a
+    hash aggregate with a map-side partial step, hashed on every column, so a
+    very large page still spreads over many tasks.
     """
-    return records.dropDuplicates(ELEMENT_KEY)
+    return records.distinct()
 
 
 def page_element_counts(records: DataFrame) -> DataFrame:
@@ -114,16 +116,20 @@ def latest_snapshot(manifest: DataFrame) -> DataFrame:
     )
 
 
-def batch_records(pages: DataFrame, records: DataFrame, snapshot_id: int) -> DataFrame:
-    """Public fields of the distinct elements of one batch.
+def batch_rows(pages: DataFrame, records: DataFrame, snapshot_id: int) -> DataFrame:
+    """Public fields of one batch's record rows, exact copies still present.
 
     The batch filter is a literal on ``api_pages`` (pushed to its scan); the
     records are then reduced to that batch's pages by a semi-join, which
     adaptive execution broadcasts when the page list is small.
     """
     batch_pages = pages.where(F.col("snapshot_id") == F.lit(snapshot_id)).select("page_id")
-    rows = public_fields(records).join(batch_pages, "page_id", "left_semi")
-    return elements(rows)
+    return public_fields(records).join(batch_pages, "page_id", "left_semi")
+
+
+def batch_records(pages: DataFrame, records: DataFrame, snapshot_id: int) -> DataFrame:
+    """Public fields of the distinct elements of one batch."""
+    return elements(batch_rows(pages, records, snapshot_id))
 
 
 def element_rows(pages: DataFrame, records: DataFrame) -> DataFrame:

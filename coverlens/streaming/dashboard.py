@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverlens import schemas
 from coverlens.operators import explore
-from coverlens.plans.context import materialize
+from coverlens.session import materialize
 from coverlens.sources.tables import Tables
 from coverlens.streaming.common import read_batches, run_to_end, stream_dirs, write_batch
 
