@@ -24,9 +24,17 @@ def count_by(counts: DataFrame, keys, name: str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("n").cast("long").alias(name))
 
 
-def rank_by_count(df: DataFrame, col: str, keys) -> DataFrame:
-    """Largest count first, ties by key ascending."""
-    return df.orderBy(F.col(col).desc(), *[F.col(k).asc() for k in keys])
+def rank_order(col: str, keys) -> list:
+    """Sort order of a ranked aggregate: largest count first, ties by key ascending."""
+    return [F.col(col).desc(), *[F.col(k).asc() for k in keys]]
+
+
+def unit_order() -> list:
+    return rank_order("total_processos", UNIT_KEYS)
+
+
+def job_level_order() -> list:
+    return rank_order("total_processos", JOB_LEVEL_KEYS)
 
 
 def _coverage(fc: DataFrame, rc: DataFrame, keys, count_name: str, fact_rows: int) -> DataFrame:
@@ -50,8 +58,7 @@ def unit_coverage(fc: DataFrame, rc: DataFrame, fact_rows: int) -> DataFrame:
     A full outer join of the two unit aggregates; a side that is missing counts 0.
     """
     df = _coverage(fc, rc, UNIT_KEYS, "total_processos", fact_rows)
-    df = df.withColumn("total", F.col("total_processos"))
-    return rank_by_count(df, "total_processos", UNIT_KEYS)
+    return df.withColumn("total", F.col("total_processos"))
 
 
 def unit_coverage_without_roster(fc: DataFrame, fact_rows: int) -> DataFrame:
@@ -63,23 +70,22 @@ def unit_coverage_without_roster(fc: DataFrame, fact_rows: int) -> DataFrame:
         pct("total_processos", F.lit(fact_rows)).alias("participacao_pct"),
         F.col("total_processos").alias("total"),
     )
-    return rank_by_count(df, "total_processos", UNIT_KEYS)
+    return df
 
 
 def job_coverage(fc: DataFrame, rc: DataFrame, fact_rows: int) -> DataFrame:
     """Per (job, grade) in the fact or the roster: staff, applications, uptake and share."""
-    df = _coverage(fc, rc, JOB_KEYS, "total_avaliados", fact_rows)
-    return rank_by_count(df, "total_avaliados", JOB_KEYS)
+    return _coverage(fc, rc, JOB_KEYS, "total_avaliados", fact_rows)
 
 
 def job_totals_without_roster(fc: DataFrame) -> DataFrame:
     """Applications per (job, grade) when no roster is available."""
-    return rank_by_count(count_by(fc, JOB_KEYS, "total"), "total", JOB_KEYS)
+    return count_by(fc, JOB_KEYS, "total")
 
 
 def job_level_counts(fc: DataFrame) -> DataFrame:
     """Applications per job, grade, level requested and level granted."""
-    return rank_by_count(count_by(fc, JOB_LEVEL_KEYS, "total_processos"), "total_processos", JOB_LEVEL_KEYS)
+    return count_by(fc, JOB_LEVEL_KEYS, "total_processos")
 
 
 def institution_totals(
@@ -118,17 +124,16 @@ def grade_coverage(fc: DataFrame, rc: DataFrame | None, prof: P.Profile = P.DEFA
     a = F.coalesce(F.col("total_ativos"), F.lit(0)).cast("long")
     return out.select(
         "classe_cargo", a.alias("total_ativos"), v.alias("total_avaliados"), pct(v, a).alias("taxa_adesao_pct")
-    ).orderBy("classe_cargo")
+    )
 
 
 DISTRIBUTION_DIMS = ["nivel_pretendido", "tipo_campus", "classe_cargo"]
 
 
 def distributions(fc: DataFrame, dims=DISTRIBUTION_DIMS) -> DataFrame:
-    """Value counts of several dimensions in one pass: (dimension, value, n), largest first."""
+    """Value counts of several dimensions in one pass: (dimension, value, n)."""
     long = fc.select("n", *dims).unpivot(["n"], list(dims), "dimension", "value")
-    out = long.groupBy("dimension", "value").agg(F.sum("n").cast("long").alias("n"))
-    return out.orderBy("dimension", F.col("n").desc(), "value")
+    return long.groupBy("dimension", "value").agg(F.sum("n").cast("long").alias("n"))
 
 
 def unit_level_crosstab(fc: DataFrame, levels=None) -> DataFrame:
@@ -145,9 +150,7 @@ def unit_level_crosstab(fc: DataFrame, levels=None) -> DataFrame:
     counts = F.array(*[F.coalesce(pv[i + 1], F.lit(0)).cast("long") for i in range(len(levels))])
     names = F.array(*[F.lit(v) for v in levels])
     out = pv.select("campus", F.posexplode(counts).alias("pos", "n"))
-    return out.select("campus", F.element_at(names, F.col("pos") + 1).alias("nivel_pretendido"), "n").orderBy(
-        "campus", "nivel_pretendido"
-    )
+    return out.select("campus", F.element_at(names, F.col("pos") + 1).alias("nivel_pretendido"), "n")
 
 
 def unit_grade_coverage(fc: DataFrame, rc: DataFrame) -> DataFrame:
@@ -158,5 +161,4 @@ def unit_grade_coverage(fc: DataFrame, rc: DataFrame) -> DataFrame:
     j = f.join(r, keys, "full")
     n = F.coalesce(F.col("total_processos"), F.lit(0)).cast("long")
     a = F.coalesce(F.col("total_ativos"), F.lit(0)).cast("long")
-    out = j.select(*keys, a.alias("total_ativos"), n.alias("total_processos"), pct(n, a).alias("taxa_adesao_pct"))
-    return rank_by_count(out, "total_processos", keys)
+    return j.select(*keys, a.alias("total_ativos"), n.alias("total_processos"), pct(n, a).alias("taxa_adesao_pct"))

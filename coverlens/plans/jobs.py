@@ -20,10 +20,10 @@ from coverlens.sources.tables import Tables
 
 
 def land_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manifest of every landed batch: record and page counts, declared count and acceptance."""
-    t = Tables(spark, tables_dir)
-    m = landing.land_collection(t.snapshots(), t.pages(), t.records())
-    return m.select(*landing.MANIFEST_COLUMNS).orderBy("snapshot_id")
+    """Land every batch (records of accepted ones stored by batch) and return its manifest rows."""
+    from coverlens.plans.landing import land
+
+    return land(spark, tables_dir)
 
 
 def consolidated_records(spark: SparkSession, tables_dir: str) -> DataFrame:

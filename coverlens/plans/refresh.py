@@ -101,8 +101,8 @@ def stage_outputs(batch: Batch, run_dir: str) -> Outputs:
         written = spark.read.schema(pubio.table_schema(pubio.FACT)).options(**pubio.CSV_READ_OPTIONS).csv(fact_path)
     batch.count_tables(written)
     out = Outputs(batch)
-    pubio.write_table(out.units(), f"{run_dir}/{pubio.UNITS}", single_file=True)
-    pubio.write_table(out.job_levels(), f"{run_dir}/{pubio.JOB_LEVELS}", single_file=True)
+    pubio.write_table(out.units(), f"{run_dir}/{pubio.UNITS}", single_file=True, order=coverage.unit_order())
+    pubio.write_table(out.job_levels(), f"{run_dir}/{pubio.JOB_LEVELS}", single_file=True, order=coverage.job_level_order())
     pubio.write_table(out.institution(), f"{run_dir}/{pubio.INSTITUTION}", single_file=True)
     pubio.write_summary(out.summary(), f"{run_dir}/{pubio.SUMMARY}")
     return out

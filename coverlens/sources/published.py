@@ -71,9 +71,16 @@ def table_schema(name: str, with_roster: bool = True):
     return schemas.SUMMARY
 
 
-def write_table(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite a table as CSV; aggregates go to one file in their sorted order."""
-    out = df.coalesce(1) if single_file else df
+def write_table(df: DataFrame, path: str, single_file: bool = False, order=None) -> None:
+    """Overwrite a table as CSV.
+
+    An aggregate (``single_file``) is gathered into one file, sorted by
+    ``order`` within it: the gather is one small shuffle that leaves the
+    stages before it parallel, and no global sort is needed.
+    """
+    out = df.repartition(1) if single_file else df
+    if order:
+        out = out.sortWithinPartitions(*order)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
