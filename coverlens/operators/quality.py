@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coverlens import profile as P
+from coverlens.session import materialize
 from coverlens.sources.published import FACT, INSTITUTION, JOB_LEVELS, OUTPUTS, SUMMARY, TABULAR, UNITS, PublishedSet
 
 CHECK_SCHEMA = T.StructType([
@@ -60,12 +61,25 @@ def not_empty(manifest: DataFrame) -> DataFrame:
     )
 
 
-def outputs_present(spark: SparkSession, pub: PublishedSet) -> DataFrame:
+def row_count(df: DataFrame) -> DataFrame:
+    """One row, one column ``e``: the number of rows of ``df``."""
+    return df.agg(F.count("*").cast("long").alias("e"))
+
+
+def outputs_present(spark: SparkSession, pub: PublishedSet, fact_count: DataFrame | None = None) -> DataFrame:
     """Each expected output must exist and have rows; a missing one is a failed row."""
     parts = []
     for name in OUTPUTS:
         df = pub.get(name)
-        if df is None:
+        if name == FACT and df is not None and fact_count is not None:
+            parts.append(
+                fact_count.select(
+                    F.lit("present").alias("check"), F.lit(name).alias("target"),
+                    F.col("e").alias("observed"), F.lit(None).cast("long").alias("expected"),
+                    (F.col("e") > 0).alias("passed"),
+                )
+            )
+        elif df is None:
             parts.append(_const_row(spark, "present", name, 0, False))
         else:
             parts.append(
@@ -96,10 +110,10 @@ def no_pii_columns(spark: SparkSession, columns_by_table: dict, terms=P.PII_TERM
     )
 
 
-def totals_match(pub: PublishedSet, fact: DataFrame) -> DataFrame:
+def totals_match(pub: PublishedSet, fact: DataFrame, fact_count: DataFrame | None = None) -> DataFrame:
     """Each aggregate's ``total_processos`` must add up to the fact's row count, counted from the fact."""
     spark = fact.sparkSession
-    expected = fact.agg(F.count("*").alias("e"))
+    expected = fact_count if fact_count is not None else row_count(fact)
     parts = []
     for name in (UNITS, JOB_LEVELS, INSTITUTION):
         df = pub.get(name)
@@ -139,7 +153,9 @@ def rate_range(spark: SparkSession, pub: PublishedSet, col: str = "taxa_deferime
     return union_all(parts)
 
 
-def summary_total(spark: SparkSession, pub: PublishedSet, fact: DataFrame | None) -> DataFrame:
+def summary_total(
+    spark: SparkSession, pub: PublishedSet, fact: DataFrame | None, fact_count: DataFrame | None = None
+) -> DataFrame:
     """The summary's headline total must equal the fact's row count; a missing value fails."""
     summary = pub.get(SUMMARY)
     obs = (
@@ -147,11 +163,12 @@ def summary_total(spark: SparkSession, pub: PublishedSet, fact: DataFrame | None
         if summary is None
         else summary.agg(F.max(F.col("meta.total_geral_avaliados")).cast("long").alias("o"))
     )
-    exp = (
-        spark.range(1).select(F.lit(0).cast("long").alias("e"))
-        if fact is None
-        else fact.agg(F.count("*").cast("long").alias("e"))
-    )
+    if fact_count is not None:
+        exp = fact_count
+    elif fact is None:
+        exp = spark.range(1).select(F.lit(0).cast("long").alias("e"))
+    else:
+        exp = row_count(fact)
     both = obs.unionByName(exp, allowMissingColumns=True).agg(F.max("o").alias("observed"), F.max("e").alias("expected"))
     return both.select(
         F.lit("summary_total").alias("check"), F.lit(None).cast("string").alias("target"),
@@ -173,12 +190,14 @@ def verdict(checks: DataFrame) -> DataFrame:
 def validate(spark: SparkSession, pub: PublishedSet, terms=P.PII_TERMS) -> DataFrame:
     """All blocking checks over a published set, with the verdict on every row."""
     fact = pub.get(FACT)
+    # The fact is the one large output: count it once, keep the count, share it.
+    fact_count = materialize(row_count(fact if fact is not None else spark.range(0)))
     checks = union_all([
-        outputs_present(spark, pub),
+        outputs_present(spark, pub, fact_count if fact is not None else None),
         no_pii_columns(spark, {n: pub.headers.get(n) or [] for n in TABULAR}, terms),
-        totals_match(pub, fact if fact is not None else spark.range(0)),
+        totals_match(pub, fact if fact is not None else spark.range(0), fact_count),
         rate_range(spark, pub),
-        summary_total(spark, pub, fact),
+        summary_total(spark, pub, fact, fact_count if fact is not None else None),
     ])
     return verdict(checks)
 

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
-from coverlens.sql.coverage import JOB_COVERAGE_SQL, UNIT_COVERAGE_SQL
-from coverlens.sql.fragments import WS
+from coverlens.sql.coverage import (
+    DISTRIBUTIONS_SQL,
+    FACT_COUNTS_SQL,
+    JOB_COVERAGE_SQL,
+    JOB_LEVEL_COUNTS_SQL,
+    UNIT_COVERAGE_SQL,
+)
+from coverlens.sql.fragments import WS, pct
 
 _VIEWS = f"""
 WITH units AS ({UNIT_COVERAGE_SQL}),
@@ -90,3 +96,36 @@ SELECT cargo, CASE WHEN classe_cargo IS NULL OR classe_cargo = '' THEN 'Classe D
        CASE WHEN total_ativos > 0 THEN total_ativos END AS ativos, total_avaliados AS avaliados,
        CASE WHEN total_ativos > 0 THEN taxa_adesao_pct END AS taxa, participacao_pct AS participacao
 FROM jobs"""
+
+_DISTS = f"""
+WITH d AS ({DISTRIBUTIONS_SQL}),
+fn AS (SELECT sum(n) AS n FROM d WHERE dimension = 'nivel_pretendido')"""
+
+MODAL_LEVEL_SQL = _DISTS + f"""
+SELECT value AS nivel, n, {pct('n', '(SELECT n FROM fn)')} AS share_pct
+FROM d WHERE dimension = 'nivel_pretendido' ORDER BY n DESC, value LIMIT 1"""
+
+DISTRIBUTION_SHARES_SQL = _DISTS + f""",
+dn AS (SELECT dimension, sum(n) AS s FROM d GROUP BY dimension)
+SELECT dimension, value, n, {pct('n', 's')} AS share_pct FROM d JOIN dn USING (dimension)"""
+
+SMALL_CELL_CHECK_SQL = f"""
+WITH units AS ({UNIT_COVERAGE_SQL}), jl AS ({JOB_LEVEL_COUNTS_SQL})
+SELECT 'agg_campus_mes' AS target, campus AS label, tipo_campus AS grp, total_processos AS n FROM units
+WHERE total_processos < 5 AND NOT (contains(campus, 'Outros') OR contains(lower(campus), 'agrupados'))
+UNION ALL
+SELECT 'agg_cargo_nivel', cargo, classe_cargo || '|' || nivel_pretendido || '|' || nivel_reconhecido, total_processos FROM jl
+WHERE total_processos < 5 AND NOT (contains(cargo, 'Outros') OR contains(lower(cargo), 'agrupados'))"""
+
+TOP_UNIT_LEVELS_SQL = f"""
+WITH units AS ({UNIT_COVERAGE_SQL}), fc AS ({FACT_COUNTS_SQL}),
+top AS (SELECT CAST(row_number() OVER (ORDER BY total_processos DESC, campus, tipo_campus) AS INTEGER) AS rank,
+               campus, tipo_campus FROM units ORDER BY rank LIMIT 10),
+lv AS (SELECT campus,
+              sum(CASE WHEN nivel_pretendido = 'RSC-VI' THEN n ELSE 0 END) AS n_vi,
+              sum(CASE WHEN nivel_pretendido = 'RSC-V' THEN n ELSE 0 END) AS n_v,
+              sum(CASE WHEN nivel_pretendido = 'RSC-III' THEN n ELSE 0 END) AS n_iii
+       FROM fc GROUP BY campus)
+SELECT rank, campus, tipo_campus, CAST(coalesce(n_vi, 0) AS BIGINT) AS n_vi,
+       CAST(coalesce(n_v, 0) AS BIGINT) AS n_v, CAST(coalesce(n_iii, 0) AS BIGINT) AS n_iii
+FROM top LEFT JOIN lv USING (campus)"""

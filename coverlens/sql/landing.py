@@ -122,3 +122,8 @@ removed AS (SELECT o.snapshot_id, p.campus, count(*) AS n FROM ord o JOIN ids p
 SELECT coalesce(a.snapshot_id, r.snapshot_id) AS snapshot_id, coalesce(a.campus, r.campus) AS campus,
        CAST(coalesce(a.n, 0) AS BIGINT) AS added, CAST(coalesce(r.n, 0) AS BIGINT) AS removed
 FROM added a FULL OUTER JOIN removed r ON a.snapshot_id = r.snapshot_id AND a.campus = r.campus""")
+
+LATEST_SNAPSHOT_RECORDS_SQL = with_ctes(LANDING_CTES, """
+SELECT e.id, e.lotacao, e.cargo, e.nivel, (SELECT collected_at FROM chosen) AT TIME ZONE 'UTC' AS collected_at
+FROM elements e JOIN api_pages p USING (page_id)
+WHERE p.snapshot_id = (SELECT snapshot_id FROM chosen)""")
