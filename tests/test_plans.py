@@ -36,3 +36,18 @@ def test_batch_filter_reaches_page_scan(spark, sf001):
     b = open_batch(spark, sf001)
     plan = _plan(b.records())
     assert "PushedFilters: [IsNotNull(snapshot_id), EqualTo(snapshot_id," in plan
+
+
+def test_no_pairing_joins_or_python_in_any_job(spark, data_dir):
+    import inspect
+
+    sf = f"{data_dir}/sf0.001"
+    bad = {}
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        if fn.__module__ != jobs.__name__ or name.startswith("_"):
+            continue
+        plan = _plan(fn(spark, sf))
+        hits = [m for m in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython") if m in plan]
+        if hits:
+            bad[name] = hits
+    assert bad == {}

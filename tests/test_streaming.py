@@ -40,3 +40,10 @@ def test_landing_stream_ignores_repeated_files(spark, data_dir, scratch):
 def test_refresh_stream_matches_batch(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     assert _rows(refresh.snapshot_stream_refresh(spark, tables)) == _rows(jobs.unit_coverage(spark, tables))
+
+
+def test_refresh_stream_restart(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    ckpt, out = f"{scratch}/ckpt", f"{scratch}/out"
+    first = _rows(refresh.snapshot_stream_refresh(spark, tables, ckpt, out))
+    assert _rows(refresh.snapshot_stream_refresh(spark, tables, ckpt, out)) == first
