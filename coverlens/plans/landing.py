@@ -45,11 +45,16 @@ def land(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> Da
         .partitionBy("snapshot_id")
         .parquet(f"{out}/records")
     )
+    append_manifest(spark, manifest, f"{out}/manifest")
+    return manifest.select(*landing.MANIFEST_COLUMNS)
+
+
+def append_manifest(spark: SparkSession, manifest: DataFrame, path: str) -> None:
+    """Append the manifest rows of batches not yet recorded under ``path``."""
     rows = manifest.select(*landing.MANIFEST_COLUMNS, "file_name", "landed_at")
     try:
-        known = spark.read.schema(rows.schema).parquet(f"{out}/manifest").select("snapshot_id")
+        known = spark.read.schema(rows.schema).parquet(path).select("snapshot_id")
         new_rows = rows.join(known, "snapshot_id", "left_anti")
     except AnalysisException:
         new_rows = rows
-    new_rows.coalesce(1).write.mode("append").parquet(f"{out}/manifest")
-    return manifest.select(*landing.MANIFEST_COLUMNS)
+    new_rows.coalesce(1).write.mode("append").parquet(path)

@@ -4,7 +4,8 @@ Two checkpointed streams land the page rows and the record elements,
 each de-duplicated on its key with streaming state and written per micro-batch
 (a replayed batch overwrites its own folder).  The manifest is then the batch
 landing job over what has landed, so late, out-of-order or repeated arrivals
-never change it and a restart never counts a batch twice.
+never change it and a restart never counts a batch twice; rows of batches not
+yet recorded are appended to the manifest table.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlens import schemas
+from coverlens.plans.landing import append_manifest
+from coverlens.session import materialize
 from coverlens.sources import landing
 from coverlens.sources.tables import Tables
 from coverlens.streaming.common import read_batches, run_to_end, stream_dirs, write_batch
@@ -49,5 +52,6 @@ def snapshot_stream_landing(
     run_to_end(q_records)
     pages = read_batches(spark, f"{out}/pages", schemas.API_PAGES)
     elements = read_batches(spark, f"{out}/records", ELEMENT_SCHEMA)
-    manifest = landing.land_collection(t.snapshots(), pages, elements)
+    manifest = materialize(landing.land_collection(t.snapshots(), pages, elements))
+    append_manifest(spark, manifest, f"{out}/manifest")
     return manifest.select(*landing.MANIFEST_COLUMNS)
