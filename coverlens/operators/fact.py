@@ -36,9 +36,21 @@ def title_map(titles: DataFrame, raw: str, prof: P.Profile = P.DEFAULT_PROFILE)
     return materialize(mapping)
 
 
+class TitleMap:
+    """A written map of distinct raw job titles to clean titles and grades, with its size checked once."""
+
+    def __init__(self, titles: DataFrame, raw: str, prof: P.Profile = P.DEFAULT_PROFILE,
+                 max_broadcast: int = MAX_BROADCAST_TITLES):
+        self.mapping = title_map(titles, raw, prof)
+        self.small = self.mapping.count() <= max_broadcast
+
+    def side(self) -> DataFrame:
+        return F.broadcast(self.mapping) if self.small else self.mapping
+
+
 def with_jobs(
     df: DataFrame, raw: str, prof: P.Profile = P.DEFAULT_PROFILE, titles: DataFrame | None = None,
-    max_broadcast: int = MAX_BROADCAST_TITLES,
+    max_broadcast: int = MAX_BROADCAST_TITLES, title_map_: TitleMap | None = None,
 ) -> DataFrame:
     """Add ``cargo`` and ``classe_cargo`` for the raw job-title column ``raw``.
 
@@ -48,9 +60,8 @@ def with_jobs(
     map is broadcast only when it has at most ``max_broadcast`` rows.  A larger
     map is joined by key, where adaptive execution splits hot titles.
     """
-    mapping = title_map(titles if titles is not None else df, raw, prof)
-    small = mapping.count() <= max_broadcast
-    side = F.broadcast(mapping) if small else mapping
+    tm = title_map_ or TitleMap(titles if titles is not None else df, raw, prof, max_broadcast)
+    side = tm.side()
     joined = df.join(side, df[raw].eqNullSafe(side["_title_raw"]), "left")
     return (
         joined.drop("_title_raw")
@@ -59,7 +70,9 @@ def with_jobs(
     )
 
 
-def build_fact(batch: DataFrame, salt: str, prof: P.Profile = P.DEFAULT_PROFILE, keep=()) -> DataFrame:
+def build_fact(
+    batch: DataFrame, salt: str, prof: P.Profile = P.DEFAULT_PROFILE, keep=(), titles: TitleMap | None = None
+) -> DataFrame:
     """One anonymised row per input row: pseudonym, unit, job, levels and status; nothing private.
 
     ``batch`` holds the public fields ``id, lotacao, cargo, nivel``; ``keep``
@@ -74,7 +87,7 @@ def build_fact(batch: DataFrame, salt: str, prof: P.Profile = P.DEFAULT_PROFILE,
         F.col("cargo").alias("cargo_raw"),
         labels.level("nivel", prof).alias("nivel_pretendido"),
     )
-    rows = with_jobs(rows, "cargo_raw", prof)
+    rows = with_jobs(rows, "cargo_raw", prof, title_map_=titles)
     return rows.select(
         *keep,
         "id_anonimo",
@@ -88,7 +101,14 @@ def build_fact(batch: DataFrame, salt: str, prof: P.Profile = P.DEFAULT_PROFILE,
     )
 
 
-def normalize_roster(roster: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
+def roster_titles(roster: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
+    """The roster's raw job titles after the blank-cell rule, as column ``cargo_raw``."""
+    return roster.select(labels.blank_cell_to_nan("cargo", prof).alias("cargo_raw"))
+
+
+def normalize_roster(
+    roster: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE, titles: TitleMap | None = None
+) -> DataFrame:
     """One row per roster row, repeats kept, with unit and job normalised.
 
     Blank cells and NA tokens become ``nan`` first, as a CSV export reads them,
@@ -99,7 +119,7 @@ def normalize_roster(roster: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE) ->
         labels.unit_code(labels.blank_cell_to_nan("campus", prof), prof).alias("campus"),
         labels.blank_cell_to_nan("cargo", prof).alias("cargo_raw"),
     )
-    r = with_jobs(r, "cargo_raw", prof)
+    r = with_jobs(r, "cargo_raw", prof, title_map_=titles)
     return r.select("id_anonimo", "campus", labels.unit_type("campus", prof).alias("tipo_campus"), "cargo", "classe_cargo")
 
 

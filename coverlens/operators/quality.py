@@ -25,17 +25,6 @@ CHECK_SCHEMA = T.StructType([
 ])
 
 
-def _const_row(spark: SparkSession, check: str, target: str | None, observed: int, passed: bool) -> DataFrame:
-    """A check result row of fixed values, for an output that could not be read."""
-    return spark.range(1).select(
-        F.lit(check).alias("check"),
-        F.lit(target).cast("string").alias("target"),
-        F.lit(observed).cast("long").alias("observed"),
-        F.lit(None).cast("long").alias("expected"),
-        F.lit(passed).alias("passed"),
-    )
-
-
 def union_all(parts) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -66,30 +55,58 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").cast("long").alias("e"))
 
 
-def outputs_present(spark: SparkSession, pub: PublishedSet, fact_count: DataFrame | None = None) -> DataFrame:
-    """Each expected output must exist and have rows; a missing one is a failed row."""
+STATS_SCHEMA = T.StructType([
+    T.StructField("target", T.StringType()),
+    T.StructField("readable", T.BooleanType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("total", T.LongType()),
+    T.StructField("bad_rates", T.LongType()),
+    T.StructField("meta_total", T.LongType()),
+])
+
+
+def published_stats(
+    spark: SparkSession, pub: PublishedSet, rate_col: str = "taxa_deferimento", lo=0, hi=100
+) -> DataFrame:
+    """One row per output with everything the blocking checks need, from one pass over each output.
+
+    Rows, the sum of ``total_processos``, rates outside ``lo..hi`` and the
+    summary's headline total are aggregated together; the small result is
+    written to the shared folder so the checks never scan an output twice.
+    """
     parts = []
     for name in OUTPUTS:
         df = pub.get(name)
-        if name == FACT and df is not None and fact_count is not None:
-            parts.append(
-                fact_count.select(
-                    F.lit("present").alias("check"), F.lit(name).alias("target"),
-                    F.col("e").alias("observed"), F.lit(None).cast("long").alias("expected"),
-                    (F.col("e") > 0).alias("passed"),
-                )
-            )
-        elif df is None:
-            parts.append(_const_row(spark, "present", name, 0, False))
+        if df is None:
+            parts.append(spark.createDataFrame([(name, False, 0, None, 0, None)], STATS_SCHEMA))
+            continue
+        total = F.sum("total_processos").cast("long") if "total_processos" in df.columns else F.lit(None).cast("long")
+        if rate_col in df.columns:
+            c = F.col(rate_col).cast("double")
+            bad = F.count_if(c.isNotNull() & ~c.between(lo, hi)).cast("long")
         else:
-            parts.append(
-                df.agg(F.count("*").alias("observed")).select(
-                    F.lit("present").alias("check"), F.lit(name).alias("target"),
-                    F.col("observed").cast("long"), F.lit(None).cast("long").alias("expected"),
-                    (F.col("observed") > 0).alias("passed"),
-                )
+            bad = F.lit(0).cast("long")
+        meta = (
+            F.max(F.col("meta.total_geral_avaliados")).cast("long")
+            if name == SUMMARY and "meta" in df.columns
+            else F.lit(None).cast("long")
+        )
+        parts.append(
+            df.agg(
+                F.lit(name).alias("target"), F.lit(True).alias("readable"), F.count("*").cast("long").alias("rows"),
+                total.alias("total"), bad.alias("bad_rates"), meta.alias("meta_total"),
             )
-    return union_all(parts)
+        )
+    return materialize(union_all(parts))
+
+
+def outputs_present(spark: SparkSession, pub: PublishedSet, stats: DataFrame | None = None) -> DataFrame:
+    """Each expected output must exist and have rows; a missing one is a failed row."""
+    stats = stats if stats is not None else published_stats(spark, pub)
+    return stats.select(
+        F.lit("present").alias("check"), "target", F.col("rows").alias("observed"),
+        F.lit(None).cast("long").alias("expected"), (F.col("rows") > 0).alias("passed"),
+    )
 
 
 def no_pii_columns(spark: SparkSession, columns_by_table: dict, terms=P.PII_TERMS) -> DataFrame:
@@ -110,70 +127,43 @@ def no_pii_columns(spark: SparkSession, columns_by_table: dict, terms=P.PII_TERM
     )
 
 
-def totals_match(pub: PublishedSet, fact: DataFrame, fact_count: DataFrame | None = None) -> DataFrame:
+def _with_fact_rows(stats: DataFrame) -> DataFrame:
+    """The statistics rows with the fact's row count alongside (a window over the five output rows)."""
+    from pyspark.sql import Window
+
+    fact_rows = F.max(F.when(F.col("target") == F.lit(FACT), F.col("rows"))).over(Window.partitionBy())
+    return stats.withColumn("expected", fact_rows.cast("long"))
+
+
+def totals_match(spark: SparkSession, pub: PublishedSet, stats: DataFrame | None = None) -> DataFrame:
     """Each aggregate's ``total_processos`` must add up to the fact's row count, counted from the fact."""
-    spark = fact.sparkSession
-    expected = fact_count if fact_count is not None else row_count(fact)
-    parts = []
-    for name in (UNITS, JOB_LEVELS, INSTITUTION):
-        df = pub.get(name)
-        if df is None or "total_processos" not in df.columns:
-            obs = spark.range(1).select(F.lit(0).cast("long").alias("o"))
-        else:
-            obs = df.agg(F.coalesce(F.sum("total_processos"), F.lit(0)).cast("long").alias("o"))
-        parts.append(
-            obs.unionByName(expected, allowMissingColumns=True)
-            .agg(F.max("o").alias("observed"), F.max("e").alias("expected"))
-            .select(
-                F.lit("totals").alias("check"), F.lit(name).alias("target"),
-                F.coalesce(F.col("observed"), F.lit(0)).cast("long").alias("observed"),
-                F.col("expected").cast("long"),
-                (F.coalesce(F.col("observed"), F.lit(0)) == F.col("expected")).alias("passed"),
-            )
-        )
-    return union_all(parts)
+    stats = stats if stats is not None else published_stats(spark, pub)
+    j = _with_fact_rows(stats).where(F.col("target").isin(UNITS, JOB_LEVELS, INSTITUTION))
+    observed = F.coalesce(F.col("total"), F.lit(0)).cast("long")
+    return j.select(
+        F.lit("totals").alias("check"), "target", observed.alias("observed"), "expected",
+        F.coalesce(observed == F.col("expected"), F.lit(False)).alias("passed"),
+    )
 
 
-def rate_range(spark: SparkSession, pub: PublishedSet, col: str = "taxa_deferimento", lo=0, hi=100) -> DataFrame:
-    """Rows of each table whose approval rate is present and outside ``lo..hi``; absent column passes."""
-    parts = []
-    for name in TABULAR:
-        df = pub.get(name)
-        if df is None or col not in df.columns:
-            obs = spark.range(1).select(F.lit(0).cast("long").alias("observed"))
-        else:
-            c = F.col(col).cast("double")
-            obs = df.agg(F.count_if(c.isNotNull() & ~c.between(lo, hi)).cast("long").alias("observed"))
-        parts.append(
-            obs.select(
-                F.lit("rate_range").alias("check"), F.lit(name).alias("target"), "observed",
-                F.lit(None).cast("long").alias("expected"), (F.col("observed") == 0).alias("passed"),
-            )
-        )
-    return union_all(parts)
+def rate_range(spark: SparkSession, pub: PublishedSet, stats: DataFrame | None = None) -> DataFrame:
+    """Rows of each table whose approval rate is present and outside 0..100; an absent column passes."""
+    stats = stats if stats is not None else published_stats(spark, pub)
+    return stats.where(F.col("target").isin(*TABULAR)).select(
+        F.lit("rate_range").alias("check"), "target", F.col("bad_rates").alias("observed"),
+        F.lit(None).cast("long").alias("expected"), (F.col("bad_rates") == 0).alias("passed"),
+    )
 
 
-def summary_total(
-    spark: SparkSession, pub: PublishedSet, fact: DataFrame | None, fact_count: DataFrame | None = None
-) -> DataFrame:
+def summary_total(spark: SparkSession, pub: PublishedSet, stats: DataFrame | None = None) -> DataFrame:
     """The summary's headline total must equal the fact's row count; a missing value fails."""
-    summary = pub.get(SUMMARY)
-    obs = (
-        spark.range(1).select(F.lit(None).cast("long").alias("o"))
-        if summary is None
-        else summary.agg(F.max(F.col("meta.total_geral_avaliados")).cast("long").alias("o"))
-    )
-    if fact_count is not None:
-        exp = fact_count
-    elif fact is None:
-        exp = spark.range(1).select(F.lit(0).cast("long").alias("e"))
-    else:
-        exp = row_count(fact)
-    both = obs.unionByName(exp, allowMissingColumns=True).agg(F.max("o").alias("observed"), F.max("e").alias("expected"))
-    return both.select(
+    stats = stats if stats is not None else published_stats(spark, pub)
+    j = _with_fact_rows(stats).where(F.col("target") == F.lit(SUMMARY))
+    observed = F.col("meta_total").cast("long")
+    return j.select(
         F.lit("summary_total").alias("check"), F.lit(None).cast("string").alias("target"),
-        F.col("observed").cast("long"), F.col("expected").cast("long"),
-        (F.col("observed").isNotNull() & (F.col("observed") == F.col("expected"))).alias("passed"),
+        observed.alias("observed"), "expected",
+        (observed.isNotNull() & F.coalesce(observed == F.col("expected"), F.lit(False))).alias("passed"),
     )
 
 
@@ -189,15 +179,13 @@ def verdict(checks: DataFrame) -> DataFrame:
 
 def validate(spark: SparkSession, pub: PublishedSet, terms=P.PII_TERMS) -> DataFrame:
     """All blocking checks over a published set, with the verdict on every row."""
-    fact = pub.get(FACT)
-    # The fact is the one large output: count it once, keep the count, share it.
-    fact_count = materialize(row_count(fact if fact is not None else spark.range(0)))
+    stats = published_stats(spark, pub)
     checks = union_all([
-        outputs_present(spark, pub, fact_count if fact is not None else None),
+        outputs_present(spark, pub, stats),
         no_pii_columns(spark, {n: pub.headers.get(n) or [] for n in TABULAR}, terms),
-        totals_match(pub, fact if fact is not None else spark.range(0), fact_count),
-        rate_range(spark, pub),
-        summary_total(spark, pub, fact, fact_count if fact is not None else None),
+        totals_match(spark, pub, stats),
+        rate_range(spark, pub, stats),
+        summary_total(spark, pub, stats),
     ])
     return verdict(checks)
 

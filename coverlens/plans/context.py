@@ -54,6 +54,7 @@ class Batch:
     _roster_rows: int = 0
     _counted: bool = False
     _roster_norm: DataFrame | None = None
+    _titles: object | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -89,7 +90,9 @@ class Batch:
         """
         if self._fact is None:
             hide_salts(self.spark)
-            keyed = fact_ops.build_fact(self.rows(), self.salt, self.prof, keep=landing.ELEMENT_KEY)
+            keyed = fact_ops.build_fact(
+                self.rows(), self.salt, self.prof, keep=landing.ELEMENT_KEY, titles=self.titles()
+            )
             self._fact = keyed.distinct().drop(*landing.ELEMENT_KEY)
         return self._fact
 
@@ -126,10 +129,20 @@ class Batch:
             self.count_tables()
         return self._fact_rows
 
+    def titles(self) -> fact_ops.TitleMap:
+        """One cleaned-title map for the batch's and the roster's raw job titles."""
+        if self._titles is None:
+            raw = self.rows().select(F.col("cargo").alias("cargo_raw"))
+            r = self.tables.roster()
+            if r is not None:
+                raw = raw.unionByName(fact_ops.roster_titles(r, self.prof))
+            self._titles = fact_ops.TitleMap(raw, "cargo_raw", self.prof)
+        return self._titles
+
     def roster_norm(self) -> DataFrame | None:
         if self._roster_norm is None:
             r = self.tables.roster()
-            self._roster_norm = None if r is None else fact_ops.normalize_roster(r, self.prof)
+            self._roster_norm = None if r is None else fact_ops.normalize_roster(r, self.prof, self.titles())
         return self._roster_norm
 
     def roster_counts(self) -> DataFrame | None:

@@ -475,11 +475,8 @@ def pii_column_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each published aggregate's application counts add up to the fact's rows."""
     from coverlens.operators import quality
-    from coverlens.sources.published import FACT
 
-    pub = _published(spark, tables_dir)
-    fact = pub.get(FACT)
-    return quality.totals_match(pub, fact if fact is not None else spark.range(0))
+    return quality.totals_match(spark, _published(spark, tables_dir))
 
 
 def rate_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -492,10 +489,8 @@ def rate_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summary_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary's headline total equals the fact's rows."""
     from coverlens.operators import quality
-    from coverlens.sources.published import FACT
 
-    pub = _published(spark, tables_dir)
-    return quality.summary_total(spark, pub, pub.get(FACT)).drop("target")
+    return quality.summary_total(spark, _published(spark, tables_dir)).drop("target")
 
 
 def publish_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,23 +45,33 @@ class Outputs:
         self.rc = batch.roster_counts()
         self.with_roster = self.rc is not None
         self.roster_rows = batch.roster_rows()
+        self._cache = {}
+
+    def _once(self, key: str, build):
+        """Each small output is computed once and written to the shared folder, then reused."""
+        if key not in self._cache:
+            self._cache[key] = materialize(build())
+        return self._cache[key]
 
     def units(self) -> DataFrame:
         if self.with_roster:
-            return coverage.unit_coverage(self.fc, self.rc, self.fact_rows)
-        return coverage.unit_coverage_without_roster(self.fc, self.fact_rows)
+            return self._once("units", lambda: coverage.unit_coverage(self.fc, self.rc, self.fact_rows))
+        return self._once("units", lambda: coverage.unit_coverage_without_roster(self.fc, self.fact_rows))
 
     def jobs(self) -> DataFrame:
         if self.with_roster:
-            return coverage.job_coverage(self.fc, self.rc, self.fact_rows)
-        return coverage.job_totals_without_roster(self.fc)
+            return self._once("jobs", lambda: coverage.job_coverage(self.fc, self.rc, self.fact_rows))
+        return self._once("jobs", lambda: coverage.job_totals_without_roster(self.fc))
 
     def job_levels(self) -> DataFrame:
         return coverage.job_level_counts(self.fc)
 
     def institution(self) -> DataFrame:
-        return coverage.institution_totals(
-            self.fc, self.fact_rows, self.roster_rows, self.batch.prof.default_population
+        return self._once(
+            "institution",
+            lambda: coverage.institution_totals(
+                self.fc, self.fact_rows, self.roster_rows, self.batch.prof.default_population
+            ),
         )
 
     def job_source(self) -> DataFrame:
