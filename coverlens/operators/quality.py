@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coverlens import profile as P
-from coverlens.session import materialize
 from coverlens.sources.published import FACT, INSTITUTION, JOB_LEVELS, OUTPUTS, SUMMARY, TABULAR, UNITS, PublishedSet
 
 CHECK_SCHEMA = T.StructType([
@@ -71,14 +70,15 @@ def published_stats(
     """One row per output with everything the blocking checks need, from one pass over each output.
 
     Rows, the sum of ``total_processos``, rates outside ``lo..hi`` and the
-    summary's headline total are aggregated together; the small result is
-    written to the shared folder so the checks never scan an output twice.
+    summary's headline total are aggregated together, one output at a time,
+    so an output that cannot be read counts as absent instead of failing the
+    run.  The five rows of figures are all that reach the driver.
     """
-    parts = []
+    rows = []
     for name in OUTPUTS:
         df = pub.get(name)
         if df is None:
-            parts.append(spark.createDataFrame([(name, False, 0, None, 0, None)], STATS_SCHEMA))
+            rows.append((name, False, 0, None, 0, None))
             continue
         total = F.sum("total_processos").cast("long") if "total_processos" in df.columns else F.lit(None).cast("long")
         if rate_col in df.columns:
@@ -91,13 +91,15 @@ def published_stats(
             if name == SUMMARY and "meta" in df.columns
             else F.lit(None).cast("long")
         )
-        parts.append(
-            df.agg(
-                F.lit(name).alias("target"), F.lit(True).alias("readable"), F.count("*").cast("long").alias("rows"),
-                total.alias("total"), bad.alias("bad_rates"), meta.alias("meta_total"),
-            )
-        )
-    return materialize(union_all(parts))
+        try:
+            r = df.agg(
+                F.count("*").cast("long").alias("rows"), total.alias("total"), bad.alias("bad_rates"),
+                meta.alias("meta_total"),
+            ).first()
+            rows.append((name, True, r["rows"], r["total"], r["bad_rates"], r["meta_total"]))
+        except Exception:
+            rows.append((name, False, 0, None, 0, None))
+    return spark.createDataFrame(rows, STATS_SCHEMA)
 
 
 def outputs_present(spark: SparkSession, pub: PublishedSet, stats: DataFrame | None = None) -> DataFrame:

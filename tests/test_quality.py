@@ -1,5 +1,7 @@
 """Each blocking check passes on a good published set and fails on a broken one."""
 
+import os
+
 from coverlens import profile as P
 from coverlens import schemas
 from coverlens.operators import quality
@@ -72,3 +74,17 @@ def test_small_cells(spark):
     got = {(r.target, r.label, r.grp, r.n) for r in quality.small_cells(units, jl).collect()}
     assert got == {("agg_campus_mes", "Outro", "Outro", 0), ("agg_campus_mes", "CAL", "Capital", 4),
                    ("agg_cargo_nivel", "X", "Classe D|RSC-V|RSC-V", 1)}
+
+
+def test_unreadable_output_is_a_failed_row(spark, scratch):
+    from coverlens.sources import published as pubio
+
+    path = f"{scratch}/agg_institucional_mes"
+    os.makedirs(path)
+    # A deliberately corrupted CSV, made up for the test.
+    with open(f"{path}/part-0.csv", "w", encoding="utf-8") as fh:
+        fh.write('total_processos,total_tae_ativos\n"unterminated,1\nx,y,z\n')
+    pub = _set(spark)
+    pub.tables["agg_institucional_mes"] = pubio.read_table(spark, path, schemas.INSTITUTION_TOTALS)
+    failed, verdict = _failed(spark, pub)
+    assert ("present", "agg_institucional_mes") in failed and verdict == {P.VERDICT_FAIL}
