@@ -40,8 +40,9 @@ def public_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accepted batch that a daily refresh processes."""
-    t = Tables(spark, tables_dir)
-    return landing.latest_snapshot(landing.land_collection(t.snapshots(), t.pages(), t.records()))
+    from coverlens.plans.context import manifest_of
+
+    return landing.latest_snapshot(manifest_of(Tables(spark, tables_dir)))
 
 
 def latest_snapshot_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,16 +192,18 @@ def completeness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch with pages: records collected against the count the API declared."""
     from coverlens.operators import quality
 
-    t = Tables(spark, tables_dir)
-    return quality.completeness(landing.batch_stats(t.pages(), t.records()))
+    from coverlens.plans.context import batch_stats_incremental
+
+    return quality.completeness(batch_stats_incremental(Tables(spark, tables_dir)))
 
 
 def empty_batch_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: rejected when it holds no record."""
     from coverlens.operators import quality
 
-    t = Tables(spark, tables_dir)
-    return quality.not_empty(landing.land_collection(t.snapshots(), t.pages(), t.records()))
+    from coverlens.plans.context import manifest_of
+
+    return quality.not_empty(manifest_of(Tables(spark, tables_dir)))
 
 
 def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlens.plans.context import manifest_of
 from coverlens.session import materialize, shared_dir
 from coverlens.sources import landing
 from coverlens.sources.tables import Tables
@@ -35,7 +36,7 @@ def land(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> Da
     """Land every batch of ``tables_dir``; the manifest rows, one per batch."""
     out = out_dir or landing_dir_for(spark, tables_dir)
     t = Tables(spark, tables_dir)
-    manifest = materialize(landing.land_collection(t.snapshots(), t.pages(), t.records()))
+    manifest = materialize(manifest_of(t))
     accepted = manifest.where(F.col("accepted")).select("snapshot_id")
     records = landing.element_rows(t.pages(), t.records()).join(accepted, "snapshot_id", "left_semi")
     (

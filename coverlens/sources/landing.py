@@ -57,13 +57,16 @@ def batch_stats(pages: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def land_collection(snapshots: DataFrame, pages: DataFrame, records: DataFrame) -> DataFrame:
+def land_collection(
+    snapshots: DataFrame, pages: DataFrame, records: DataFrame, stats: DataFrame | None = None
+) -> DataFrame:
     """The manifest: one row per landed batch with its counts and acceptance flags.
 
     A batch is complete when no count was declared or the declared count equals
     the records collected, non-empty when it has a record, and accepted when both.
+    ``stats`` may supply the per-batch counts already computed.
     """
-    stats = batch_stats(pages, records)
+    stats = stats if stats is not None else batch_stats(pages, records)
     m = snapshots.select("snapshot_id", "collected_at", "source_endpoint", "file_name", "landed_at").join(
         stats, "snapshot_id", "left"
     )

@@ -66,3 +66,14 @@ def test_sample_file_refresh(spark, tables):
     assert rows == {("CA", 2, 1), ("RE", 0, 2)}
     assert jobs.sample_file_refresh(spark, tables, 1).count() == 0
     assert jobs.sample_file_refresh(spark, tables, 99).count() == 0
+
+
+def test_batch_counts_are_kept_and_reused(spark, tables):
+    from coverlens.plans.context import batch_stats_incremental, stats_store
+    from coverlens.sources.tables import Tables
+
+    t = Tables(spark, tables)
+    first = sorted(tuple(r) for r in batch_stats_incremental(t).collect())
+    stored = spark.read.parquet(stats_store(t)).count()
+    again = sorted(tuple(r) for r in batch_stats_incremental(t).collect())
+    assert first == again and spark.read.parquet(stats_store(t)).count() == stored == 5
