@@ -214,19 +214,23 @@ PRIVATE_FIELDS = [
 ]
 
 
-def private_values(records_private: DataFrame) -> DataFrame:
-    """Every distinct non-empty private value of some records, as one ``value`` column."""
+def private_values(records_private: DataFrame, max_length: int | None = None) -> DataFrame:
+    """Every distinct non-empty private value of some records (up to ``max_length`` characters)."""
     scalars = records_private.select(F.explode(F.array(*[F.col(c).cast("string") for c in PRIVATE_FIELDS])).alias("value"))
     docs = records_private.select(F.explode(F.col("documentos.descricao")).alias("value"))
-    vals = scalars.unionByName(docs)
-    return vals.where(F.col("value").isNotNull() & (F.col("value") != F.lit(""))).distinct()
+    vals = scalars.unionByName(docs).where(F.col("value").isNotNull() & (F.col("value") != F.lit("")))
+    if max_length is not None:
+        vals = vals.where(F.length("value") <= F.lit(max_length))
+    return vals.distinct()
 
 
 def private_value_leaks(spark: SparkSession, pub: PublishedSet, records_private: DataFrame) -> DataFrame:
     """Per string column of each published table: cells exactly equal to a private value.
 
     Each table is unpivoted once into (column, value) cells and semi-joined to
-    the private values on equality, a shuffle join on the value.
+    the private values on equality, a shuffle join on the value.  A private
+    value longer than the longest published cell cannot equal any cell, so
+    long free texts are dropped before the shuffle.
     """
     string_cols = {}
     cells = None
@@ -242,7 +246,9 @@ def private_value_leaks(spark: SparkSession, pub: PublishedSet, records_private:
         cells = part if cells is None else cells.unionByName(part)
     domain = spark.createDataFrame([(t, c) for t, cs in string_cols.items() for c in cs], "target string, col string")
     if cells is not None:
-        hits = cells.join(private_values(records_private), "value", "left_semi").groupBy("target", "col").agg(
+        longest = cells.agg(F.max(F.length("value"))).first()[0] or 0
+        candidates = private_values(records_private, max_length=longest)
+        hits = cells.join(candidates, "value", "left_semi").groupBy("target", "col").agg(
             F.count("*").alias("observed")
         )
         domain = domain.join(hits, ["target", "col"], "left")

@@ -8,6 +8,7 @@ tables that the aggregates are summed from.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coverlens.operators import coverage
 from coverlens.operators import fact as fact_ops
@@ -47,8 +48,6 @@ def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_snapshot_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Public raw fields of the chosen batch's records, the input of the fact."""
-    from pyspark.sql import functions as F
-
     b = open_batch(spark, tables_dir)
     return b.records().select(
         "id", "lotacao", "cargo", "nivel", F.lit(b.collected_at).cast("timestamp").alias("collected_at")
@@ -538,7 +537,7 @@ def private_value_leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     if chosen is None:
         private = private.limit(0)
     else:
-        pages = t.pages().where(landing.F.col("snapshot_id") == landing.F.lit(chosen["snapshot_id"]))
+        pages = t.pages().where(F.col("snapshot_id") == F.lit(chosen["snapshot_id"]))
         private = private.join(pages.select("page_id"), "page_id", "left_semi")
     return quality.private_value_leaks(spark, pub, private)
 
