@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coverlens.operators import coverage
 from coverlens.operators import fact as fact_ops
 from coverlens.plans.context import open_batch
+from coverlens.session import materialize
 from coverlens.sources import landing
 from coverlens.sources.tables import Tables
 
@@ -270,8 +271,9 @@ def _coverage_rows(spark: SparkSession, tables_dir: str):
     rc = b.roster_counts()
     if rc is None:
         rc = b.fact_counts().limit(0).select(*fact_ops.ROSTER_DIMS, "n")
-    units = coverage.unit_coverage(b.fact_counts(), rc, b.fact_rows())
-    jobs = coverage.job_coverage(b.fact_counts(), rc, b.fact_rows())
+    # Both tables are small and each view joins them several times: keep them written once.
+    units = materialize(coverage.unit_coverage(b.fact_counts(), rc, b.fact_rows()))
+    jobs = materialize(coverage.job_coverage(b.fact_counts(), rc, b.fact_rows()))
     return b, units, jobs
 
 
