@@ -22,21 +22,16 @@ from coverlens.sources.tables import Tables
 
 
 def iso_utc(ts: datetime | None) -> str | None:
-    """ISO-8601 text in UTC, e.g. ``2026-08-22T02:00:00.123456+00:00``."""
+    """ISO-8601 text in UTC, e.g. ``2026-08-22T02:00:00.123456+00:00``.
+
+    Timestamps collected from Spark arrive as naive datetimes in the local time
+    of this process; ``astimezone`` reads a naive value as local time.
+    """
     if ts is None:
         return None
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=timezone.utc)
     return ts.astimezone(timezone.utc).isoformat()
 
 
-def total_of(counts: DataFrame | None) -> int:
-    if counts is None:
-        return 0
-    v = counts.agg(F.sum("n")).first()[0]
-    return int(v or 0)
-
-
 @dataclass
 class Batch:
     """The chosen batch and everything derived from it that several outputs share."""
