@@ -353,11 +353,15 @@ def distribution_shares(dists: DataFrame) -> DataFrame:
 def headline_kpis(meta: DataFrame, tz: str = "America/Sao_Paulo") -> DataFrame:
     """Unfiltered headline figures, with the data time shown in ``tz`` as ``dd/MM/yyyy, HH:mm``."""
     when = F.coalesce(F.to_timestamp("coletado_em"), F.to_timestamp("gerado_em"))
+    # Shift the instant to UTC wall time in the session zone, then to ``tz`` wall time,
+    # so the text is the same whatever the session time zone is.
+    session_tz = meta.sparkSession.conf.get("spark.sql.session.timeZone")
+    when = F.from_utc_timestamp(F.to_utc_timestamp(when, session_tz), tz)
     return meta.select(
         "total_tae_ativos", "taxa_cobertura_global_pct",
         F.col("total_cargos_atendidos").alias("jobs_reached"),
         F.col("total_cargos_existentes").alias("jobs_existing"),
-        F.date_format(F.from_utc_timestamp(when, tz), "dd/MM/yyyy, HH:mm").alias("data_time"),
+        F.date_format(when, "dd/MM/yyyy, HH:mm").alias("data_time"),
     )
 
 

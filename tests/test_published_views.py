@@ -48,3 +48,20 @@ def test_leak_check_finds_private_values(spark):
     got = {(r.col, r.observed) for r in quality.private_value_leaks(spark, pub, records).collect()}
     assert ("id_anonimo", 1) in got and ("cargo", 1) in got and ("campus", 1) in got
     assert ("tipo_campus", 0) in got and len(got) == 8
+
+
+def test_headline_time_ignores_session_zone(spark):
+    from coverlens.operators import explore
+
+    meta = spark.createDataFrame(
+        [(1, 50.0, 2, 3, "2026-06-28T19:08:48.038938+00:00", "2027-01-01T00:00:00+00:00")],
+        "total_tae_ativos long, taxa_cobertura_global_pct double, total_cargos_atendidos long, "
+        "total_cargos_existentes long, coletado_em string, gerado_em string",
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert explore.headline_kpis(meta, "America/Sao_Paulo").first().data_time == "28/06/2026, 16:08"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
