@@ -190,3 +190,32 @@ def late_batches(snapshots: DataFrame) -> DataFrame:
     return counts.select("snapshot_id", newer.alias("newer_batches"), lag.alias("lag_seconds")).where(
         F.col("newer_batches") > 0
     )
+
+
+def grade_history(
+    manifest: DataFrame, pages: DataFrame, records: DataFrame, roster_grades: DataFrame,
+    prof: P.Profile = P.DEFAULT_PROFILE,
+) -> DataFrame:
+    """Roster size, applications and uptake for grades C, D and E in every accepted batch.
+
+    ``roster_grades`` holds roster counts by ``classe_cargo`` in ``n``.  The grid
+    of accepted batches and the three grades is generated from the batch ids
+    (one per landed batch) and the grade list, then matched to counts by key.
+    """
+    grades = list(prof.grades)
+    acc = manifest.where(F.col("accepted")).select("snapshot_id", "collected_at")
+    el = accepted_elements(manifest, pages, records)
+    f = el.select("snapshot_id", labels.job_grade("cargo", prof).alias("classe_cargo")).where(
+        F.col("classe_cargo").isin(*grades)
+    )
+    fc = f.groupBy("snapshot_id", "classe_cargo").agg(F.count("*").alias("total_avaliados"))
+    grid = acc.select("snapshot_id", "collected_at", F.explode(F.array(*[F.lit(g) for g in grades])).alias("classe_cargo"))
+    j = grid.join(fc, ["snapshot_id", "classe_cargo"], "left").join(
+        roster_grades.select("classe_cargo", F.col("n").alias("total_ativos")), "classe_cargo", "left"
+    )
+    v = F.coalesce(F.col("total_avaliados"), F.lit(0)).cast("long")
+    a = F.coalesce(F.col("total_ativos"), F.lit(0)).cast("long")
+    return j.select(
+        "snapshot_id", "collected_at", "classe_cargo", a.alias("total_ativos"), v.alias("total_avaliados"),
+        pct(v, a).alias("taxa_adesao_pct"),
+    )

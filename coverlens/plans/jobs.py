@@ -552,3 +552,17 @@ def dashboard_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     pub = _published(spark, tables_dir)
     units, jobs = view_rows(spark, pub)
     return explore.dashboard_answers(units, jobs, Tables(spark, tables_dir).view_requests())
+
+
+def grade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uptake of grades C, D and E for every accepted batch, against one roster."""
+    from coverlens.operators import history
+    from coverlens.plans.context import manifest_of
+
+    t = Tables(spark, tables_dir)
+    r = t.roster()
+    if r is None:
+        grades = spark.createDataFrame([], "classe_cargo string, n long")
+    else:
+        grades = fact_ops.normalize_roster(r).groupBy("classe_cargo").count().withColumnRenamed("count", "n")
+    return history.grade_history(manifest_of(t), t.pages(), t.records(), grades)

@@ -127,3 +127,19 @@ LATEST_SNAPSHOT_RECORDS_SQL = with_ctes(LANDING_CTES, """
 SELECT e.id, e.lotacao, e.cargo, e.nivel, (SELECT collected_at FROM chosen) AT TIME ZONE 'UTC' AS collected_at
 FROM elements e JOIN api_pages p USING (page_id)
 WHERE p.snapshot_id = (SELECT snapshot_id FROM chosen)""")
+
+GRADE_HISTORY_SQL = with_ctes(ALL_CTES + f""",
+acc AS (SELECT snapshot_id, collected_at FROM manifest WHERE accepted),
+g AS (SELECT unnest(['Classe C', 'Classe D', 'Classe E']) AS classe_cargo),
+hg AS (
+  SELECT p.snapshot_id, {job_grade('e.cargo')} AS classe_cargo
+  FROM elements e JOIN api_pages p USING (page_id) WHERE p.snapshot_id IN (SELECT snapshot_id FROM acc)
+),
+f AS (SELECT snapshot_id, classe_cargo, count(*) AS nv FROM hg GROUP BY ALL),
+r AS (SELECT classe_cargo, count(*) AS na FROM roster GROUP BY ALL)""", f"""
+SELECT acc.snapshot_id, acc.collected_at AT TIME ZONE 'UTC' AS collected_at, g.classe_cargo,
+       CAST(coalesce(r.na, 0) AS BIGINT) AS total_ativos, CAST(coalesce(f.nv, 0) AS BIGINT) AS total_avaliados,
+       {pct('coalesce(f.nv, 0)', 'coalesce(r.na, 0)')} AS taxa_adesao_pct
+FROM acc CROSS JOIN g
+LEFT JOIN f ON f.snapshot_id = acc.snapshot_id AND f.classe_cargo = g.classe_cargo
+LEFT JOIN r ON r.classe_cargo = g.classe_cargo""")
