@@ -12,7 +12,6 @@ from coverlens.session import materialize
 
 FACT_DIMS = ["campus", "tipo_campus", "cargo", "classe_cargo", "nivel_pretendido", "nivel_reconhecido"]
 ROSTER_DIMS = ["campus", "tipo_campus", "cargo", "classe_cargo"]
-FACT_COLUMNS = ["id_anonimo", *FACT_DIMS, "status"]
 
 
 def normalize_units(df: DataFrame, col: str, prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:

@@ -15,15 +15,6 @@ from pyspark.sql import types as T
 from coverlens import profile as P
 from coverlens.sources.published import FACT, INSTITUTION, JOB_LEVELS, OUTPUTS, SUMMARY, TABULAR, UNITS, PublishedSet
 
-CHECK_SCHEMA = T.StructType([
-    T.StructField("check", T.StringType()),
-    T.StructField("target", T.StringType()),
-    T.StructField("observed", T.LongType()),
-    T.StructField("expected", T.LongType()),
-    T.StructField("passed", T.BooleanType()),
-])
-
-
 def union_all(parts) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 

@@ -130,11 +130,6 @@ def batch_rows(pages: DataFrame, records: DataFrame, snapshot_id: int) -> DataFr
     return public_fields(records).join(batch_pages, "page_id", "left_semi")
 
 
-def batch_records(pages: DataFrame, records: DataFrame, snapshot_id: int) -> DataFrame:
-    """Public fields of the distinct elements of one batch."""
-    return elements(batch_rows(pages, records, snapshot_id))
-
-
 def element_rows(pages: DataFrame, records: DataFrame) -> DataFrame:
     """Public fields of every distinct element, with its batch and page number."""
     p = pages.select("page_id", "snapshot_id", "page_no")

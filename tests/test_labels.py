@@ -89,3 +89,17 @@ def test_title_map_join_matches_row_rules_both_ways(spark):
         got = {(r.k, r.cargo, r.classe_cargo) for r in with_jobs(df, "raw", max_broadcast=limit).collect()}
         assert got == want
     assert with_jobs(df, "raw", max_broadcast=0).count() == len(rows)
+
+
+def test_roster_csv_blank_cells(spark, scratch):
+    from coverlens.operators.fact import normalize_roster
+    from coverlens.sources.tables import read_roster_csv
+
+    # A made-up roster export with blank and NA cells.
+    with open(f"{scratch}/roster.csv", "w", encoding="utf-8") as fh:
+        fh.write('id_anonimo,cargo,campus\n1,CONTADOR - 701015,RE\n2,,N/A\n3,"AUX, EM ADMINISTRACAO",\n')
+    roster = read_roster_csv(spark, f"{scratch}/roster.csv")
+    got = sorted(tuple(r) for r in normalize_roster(roster).collect())
+    assert got == [(1, "RE", "Reitoria", "Contador", "Classe E"), (2, "Outro", "Outro", "Nan", "Classe D"),
+                   (3, "Outro", "Outro", "Aux, em Administração", "Classe D")]
+    assert read_roster_csv(spark, f"{scratch}/missing.csv") is None
