@@ -176,12 +176,19 @@ class PublishRoot:
             return None
 
 
-def _summary_list_size(pub: PublishedSet, field: str) -> int:
+LIST_FIELDS = ("ranking_campi", "top_cargos")
+
+
+def _summary_list_sizes(pub: PublishedSet) -> dict:
+    """Lengths of the summary's unit and job lists, read in one pass (0 when missing or unreadable)."""
     s = pub.get(SUMMARY)
     if s is None:
-        return 0
-    v = s.agg(F.max(F.size(F.coalesce(F.col(field), F.array())))).first()[0]
-    return int(v or 0) if v is not None and v > 0 else 0
+        return {f: 0 for f in LIST_FIELDS}
+    try:
+        row = s.agg(*[F.max(F.size(F.coalesce(F.col(f), F.array()))).alias(f) for f in LIST_FIELDS]).first()
+    except Exception:
+        return {f: 0 for f in LIST_FIELDS}
+    return {f: max(int(row[f] or 0), 0) for f in LIST_FIELDS}
 
 
 def _summary_rows(pub: PublishedSet, field: str) -> DataFrame:
@@ -190,11 +197,12 @@ def _summary_rows(pub: PublishedSet, field: str) -> DataFrame:
 
 def view_rows(spark: SparkSession, pub: PublishedSet) -> tuple[DataFrame, DataFrame]:
     """Unit and job rows for exploring: the summary's lists, or the tables when a list is empty."""
-    if _summary_list_size(pub, "ranking_campi") > 0:
+    sizes = _summary_list_sizes(pub)
+    if sizes["ranking_campi"] > 0:
         units = _summary_rows(pub, "ranking_campi")
     else:
         units = pub.get(UNITS) or spark.createDataFrame([], schemas.UNIT_COVERAGE)
-    if _summary_list_size(pub, "top_cargos") > 0:
+    if sizes["top_cargos"] > 0:
         jobs = _summary_rows(pub, "top_cargos")
     else:
         jobs = pub.get(JOB_LEVELS) or spark.createDataFrame([], schemas.JOB_LEVEL_COUNTS)
@@ -207,8 +215,9 @@ def view_rows(spark: SparkSession, pub: PublishedSet) -> tuple[DataFrame, DataFr
 def reload_views(spark: SparkSession, pub: PublishedSet) -> DataFrame:
     """Per view, whether its rows come from the summary or the table, and how many there are."""
     out = []
+    sizes = _summary_list_sizes(pub)
     for view, field, table in (("campus", "ranking_campi", UNITS), ("cargo", "top_cargos", JOB_LEVELS)):
-        n = _summary_list_size(pub, field)
+        n = sizes[field]
         if n > 0:
             out.append((view, "summary", n))
         else:
