@@ -33,7 +33,7 @@ SYMBOLS, END = 64, 63
 #: Letters compared at a time; they span so many places at most; each place skipped multiplies their weight by DECAY.
 LETTERS, SPAN, DECAY = 4, 7, 0.85
 #: Letter groups share this many numbered weights.
-GROUPS = 1 << 16
+GROUPS = 1 << 15
 #: Digits and signs that stand for letters in disguised words.
 LOOKALIKE = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 #: Words are cut into overlapping pieces beyond this length.
@@ -41,7 +41,7 @@ LONGEST = 32
 SENTENCE = re.compile(r"[.!?\n]+(?:\s|$)")
 SINGLES = re.compile(r"(?<!\S)\S(?:\s\S)+(?!\S)")
 #: Sentences of one labelled text that the machine is trained on at most.
-CLEAN_SENTENCES, TOXIC_SENTENCES = 12, 40
+CLEAN_SENTENCES, TOXIC_SENTENCES = 12, 30
 #: Distinct words whose scores one task remembers, and documents that it scores together.
 REMEMBERED, TOGETHER = 400_000, 500
 
@@ -106,32 +106,39 @@ def by_length(words: list[str]) -> Iterable[tuple[np.ndarray, np.ndarray, np.nda
         number = code[:, at[0]]
         for column in at[1:]:
             number = number * np.uint32(SYMBOLS) + code[:, column]
-        yield np.array(places), (number * np.uint32(2654435761)) >> np.uint32(16), weight
+        yield np.array(places), (number * np.uint32(2654435761)) >> np.uint32(17), weight
 
 
 def kernel_values(words: list[str], table: np.ndarray) -> np.ndarray:
     """Sums of the table's rows over each word's letter groups."""
-    out = np.zeros((len(words), table.shape[1]))
+    out = np.zeros((len(words), table.shape[1]), table.dtype)
     for places, groups, weight in by_length(words):
-        for at in range(0, len(places), 4096):
-            part = slice(at, at + 4096)
-            np.add.at(out, places[part], np.einsum("t,ntm->nm", weight, table[groups[part]]))
+        step = max(16, (1 << 22) // (groups.shape[1] * table.shape[1]))  # keeps the gathered rows small
+        for at in range(0, len(places), step):
+            part = slice(at, at + step)
+            np.add.at(out, places[part], np.einsum("t,ntm->nm", weight.astype(table.dtype), table[groups[part]]))
     return out
 
 
 def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float) -> np.ndarray:
-    """Linear machine with squared hinge loss and a bias in the last place, by Newton's method."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    ridge = np.eye(x.shape[1])
-    ridge[-1, -1] = 1e-6
-    w, inside = np.zeros(x.shape[1]), None
+    """Linear machine with squared hinge loss by Newton's method; the last column of ``x`` is the bias."""
+    size = x.shape[1]
+    w, inside = np.zeros(size), None
     for _ in range(30):
-        now = y * (x @ w) < 1
+        now = (y * (x @ w.astype(x.dtype)) < 1) & (weight > 0)
         if inside is not None and (now == inside).all():
             break
         inside = now
-        part = x[inside] * (cost * weight[inside])[:, None]
-        w = np.linalg.solve(ridge + part.T @ x[inside], part.T @ y[inside])
+        left, right = np.eye(size), np.zeros(size)
+        left[-1, -1] = 1e-6
+        rows = np.flatnonzero(inside)
+        for at in range(0, len(rows), 4096):
+            part = rows[at : at + 4096]
+            chunk = x[part].astype(np.float64)
+            scaled = chunk.T * (cost * weight[part])
+            left += scaled @ chunk
+            right += scaled @ y[part]
+        w = np.linalg.solve(left, right)
     return w
 
 
@@ -211,28 +218,34 @@ def fit(texts: list[str | None], toxic: list[int], landmarks: int = 512, seed: i
     chosen, others = telling[: landmarks // 2], sorted({*telling[landmarks // 2 :], *filter(str.isalpha, seen[0])})
     chosen += [others[i] for i in rng.permutation(len(others))[: landmarks - len(chosen)]]
 
-    table = np.zeros((GROUPS, len(chosen)))
+    table = np.zeros((GROUPS, len(chosen)), np.float32)
     for places, groups, weight in by_length(chosen):
-        np.add.at(table, (groups, places[:, None]), np.broadcast_to(weight, groups.shape))
-    values, vectors = np.linalg.eigh(table.T @ table)
+        np.add.at(table, (groups, places[:, None]), np.broadcast_to(weight.astype(np.float32), groups.shape))
+    values, vectors = np.linalg.eigh((table.T @ table).astype(np.float64))
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
-    words = sorted({w for _, s in parts for w in s})
-    number = {w: i for i, w in enumerate(words)}
-    mapped = kernel_values(words, (table @ root).astype(np.float32))
-    x = np.array([mapped[[number[w] for w in s]].sum(0) / _scale(len(s)) for _, s in parts])
+    landmark = table @ root.astype(np.float32)
+    del table
+    x = np.ones((len(parts), len(chosen) + 1), np.float32)
+    for at in range(0, len(parts), TOGETHER):
+        some = [s for _, s in parts[at : at + TOGETHER]]
+        words = sorted({w for s in some for w in s})
+        number, mapped = {w: i for i, w in enumerate(words)}, kernel_values(words, landmark)
+        for i, s in enumerate(some, at):
+            x[i, :-1] = mapped[[number[w] for w in s]].sum(0) / _scale(len(s))
     of = np.array([i for i, _ in parts])
 
     keep = np.ones(len(parts), bool)
     for _ in range(3):
-        ys = y[of[keep]]
-        balance = np.where(ys > 0, len(ys) / max(1, (ys > 0).sum()), len(ys) / max(1, (ys < 0).sum())) / 2
-        w = fit_svm(x[keep], ys, balance, cost=10.0)
-        margin = x @ w[:-1] + w[-1]
+        ys = y[of]
+        balance = np.where(ys > 0, keep.sum() / (keep & (ys > 0)).sum(), keep.sum() / (keep & (ys < 0)).sum()) / 2
+        w = fit_svm(x, ys, balance * keep, cost=10.0)
+        margin = x @ w.astype(np.float32)
         worst = np.full(len(texts), -np.inf)
         np.maximum.at(worst, of, margin)
         harmless = np.quantile(margin[y[of] < 0], 0.98)
         keep = (y[of] < 0) | (margin > harmless) | (margin == worst[of])
-    model = Model(table @ (root @ w[:-1]), float(w[-1]), np.zeros(5))
+    model = Model(landmark @ w[:-1], float(w[-1]), np.zeros(5))
+    del x, parts, landmark
     features = [document_features(m) for at in range(0, len(texts), TOGETHER) for m in model.margins(texts[at : at + TOGETHER])]
     model.curve = fit_logistic(np.array(features), (y + 1) / 2)
     return model
