@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlens.llm import mixing, packing, pii, simhash
+from coverlens.llm import html_text, mixing, packing, pii, quality, simhash, vector_groups
 from coverlens.llm.toxicity import score_documents
 
 
@@ -40,3 +40,18 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_email", "n_ip", "n_card", "n_phone",
         F.sha2(pii.span_text("base"), 256).alias("base_sha256"), pii.span_text("spans").alias("spans"),
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, from two co-trained classifiers."""
+    return quality.score_quality(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of all vectors that have a label in common and a cosine of 0.93 or more."""
+    return vector_groups.group_vectors(read(spark, tables_dir, "embeddings"), threshold=0.93)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract(read(spark, tables_dir, "pages"))
