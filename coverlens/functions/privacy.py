@@ -9,25 +9,17 @@ from pyspark.sql import functions as F
 
 from coverlens.functions.text import col_of
 
-# A drawn salt is 64 hex digits; the session hides any such string in plans.
-SALT_REDACTION = r"(?i)\b[0-9a-f]{64}\b"
-
-
 def draw_salt() -> str:
     """A fresh random salt of 32 bytes written as 64 hex digits, drawn once per run on the driver."""
     return secrets.token_hex(32)
 
 
-def hide_salts(spark: SparkSession) -> None:
-    """Redact 64-hex-digit strings from query plans shown by ``explain``."""
-    key = "spark.sql.redaction.string.regex"
-    current = spark.conf.get(key, None)
-    if current and SALT_REDACTION in current:
-        return
-    spark.conf.set(key, f"{current}|{SALT_REDACTION}" if current else SALT_REDACTION)
+def _hidden(salt: str) -> Column:
+    """The salt as the value of a one-row subquery, so that no plan or event log shows it."""
+    return SparkSession.active().createDataFrame([(salt,)], "salt string").select("salt").scalar()
 
 
 def pseudonym(id_col, salt: str) -> Column:
     """First 16 hex digits of SHA-256 over ``salt:id``; a null id hashes as the empty string."""
-    text = F.concat(F.lit(salt), F.lit(":"), F.coalesce(col_of(id_col).cast("string"), F.lit("")))
+    text = F.concat(_hidden(salt), F.lit(":"), F.coalesce(col_of(id_col).cast("string"), F.lit("")))
     return F.substring(F.sha2(text, 256), 1, 16)

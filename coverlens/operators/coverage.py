@@ -136,21 +136,23 @@ def distributions(fc: DataFrame, dims=DISTRIBUTION_DIMS) -> DataFrame:
     return long.groupBy("dimension", "value").agg(F.sum("n").cast("long").alias("n"))
 
 
-def unit_level_crosstab(fc: DataFrame, levels=None) -> DataFrame:
+def unit_level_counts(fc: DataFrame) -> DataFrame:
+    """Applications by unit and requested level, for the pairs that occur."""
+    return fc.groupBy("campus", "nivel_pretendido").agg(F.sum("n").cast("long").alias("n"))
+
+
+def unit_level_crosstab(fc: DataFrame) -> DataFrame:
     """Unit-by-level counts in long form over every unit and level seen in the fact, zero-filled.
 
-    A ``pivot`` over the level values (a small, bounded domain) followed by an
-    unpivot, so the grid is built by one aggregation rather than a join.
+    A level that matches no rule keeps its own text, so there may be many.  They stay in the
+    cluster: each unit is given the set of all levels, and the counts are joined to these pairs.
     """
-    if levels is None:
-        levels = [r[0] for r in fc.select("nivel_pretendido").distinct().orderBy("nivel_pretendido").collect()]
-    if not levels:
-        return fc.select("campus", "nivel_pretendido", F.col("n").cast("long")).limit(0)
-    pv = fc.groupBy("campus").pivot("nivel_pretendido", levels).agg(F.sum("n"))
-    counts = F.array(*[F.coalesce(pv[i + 1], F.lit(0)).cast("long") for i in range(len(levels))])
-    names = F.array(*[F.lit(v) for v in levels])
-    out = pv.select("campus", F.posexplode(counts).alias("pos", "n"))
-    return out.select("campus", F.element_at(names, F.col("pos") + 1).alias("nivel_pretendido"), "n")
+    counts = unit_level_counts(fc)
+    levels = fc.agg(F.collect_set("nivel_pretendido").alias("levels")).select("levels").scalar()
+    grid = fc.select("campus").distinct().select("campus", F.explode(levels).alias("nivel_pretendido"))
+    return grid.join(counts, ["campus", "nivel_pretendido"], "left").select(
+        "campus", "nivel_pretendido", F.coalesce("n", F.lit(0)).cast("long").alias("n")
+    )
 
 
 def unit_grade_coverage(fc: DataFrame, rc: DataFrame) -> DataFrame:

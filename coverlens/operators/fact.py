@@ -20,10 +20,6 @@ def normalize_units(df: DataFrame, col: str, prof: P.Profile = P.DEFAULT_PROFILE
     return df.withColumn("tipo_campus", labels.unit_type("campus", prof))
 
 
-# Largest title map broadcast to every task; a larger one is joined by key.
-MAX_BROADCAST_TITLES = 200_000
-
-
 def title_map(titles: DataFrame, raw: str, prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
     """Each distinct raw job title with its clean title and grade, written to the shared folder."""
     d = titles.select(F.col(raw).alias("_title_raw")).distinct()
@@ -35,32 +31,16 @@ def title_map(titles: DataFrame, raw: str, prof: P.Profile = P.DEFAULT_PROFILE)
     return materialize(mapping)
 
 
-class TitleMap:
-    """A written map of distinct raw job titles to clean titles and grades, with its size checked once."""
-
-    def __init__(self, titles: DataFrame, raw: str, prof: P.Profile = P.DEFAULT_PROFILE,
-                 max_broadcast: int = MAX_BROADCAST_TITLES):
-        self.mapping = title_map(titles, raw, prof)
-        self.small = self.mapping.count() <= max_broadcast
-
-    def side(self) -> DataFrame:
-        return F.broadcast(self.mapping) if self.small else self.mapping
-
-
 def with_jobs(
-    df: DataFrame, raw: str, prof: P.Profile = P.DEFAULT_PROFILE, titles: DataFrame | None = None,
-    max_broadcast: int = MAX_BROADCAST_TITLES, title_map_: TitleMap | None = None,
+    df: DataFrame, raw: str, prof: P.Profile = P.DEFAULT_PROFILE, titles: DataFrame | None = None
 ) -> DataFrame:
     """Add ``cargo`` and ``classe_cargo`` for the raw job-title column ``raw``.
 
-    The title rules cost dozens of regex passes per text, but a table holds
-    few distinct titles.  The distinct titles (of ``titles``, by default
-    ``df``) are cleaned once and written; their number is checked, and the
-    map is broadcast only when it has at most ``max_broadcast`` rows.  A larger
-    map is joined by key, where adaptive execution splits hot titles.
+    The title rules cost dozens of regex passes per text, but a table holds few distinct titles.  These
+    are cleaned once and written (``titles`` may give the written map), and joined back; adaptive
+    execution picks the join by the map's measured size and splits hot titles.
     """
-    tm = title_map_ or TitleMap(titles if titles is not None else df, raw, prof, max_broadcast)
-    side = tm.side()
+    side = titles if titles is not None else title_map(df, raw, prof)
     joined = df.join(side, df[raw].eqNullSafe(side["_title_raw"]), "left")
     return (
         joined.drop("_title_raw")
@@ -70,14 +50,14 @@ def with_jobs(
 
 
 def build_fact(
-    batch: DataFrame, salt: str, prof: P.Profile = P.DEFAULT_PROFILE, keep=(), titles: TitleMap | None = None
+    batch: DataFrame, salt: str, prof: P.Profile = P.DEFAULT_PROFILE, keep=(), titles: DataFrame | None = None
 ) -> DataFrame:
     """One anonymised row per input row: pseudonym, unit, job, levels and status; nothing private.
 
     ``batch`` holds the public fields ``id, lotacao, cargo, nivel``; ``keep``
     names input columns to carry along (such as the element key).  Units,
     levels and pseudonyms are row-by-row expressions; job titles come from the
-    checked title map of ``with_jobs``.
+    written title map of ``with_jobs``.
     """
     rows = batch.select(
         *keep,
@@ -86,7 +66,7 @@ def build_fact(
         F.col("cargo").alias("cargo_raw"),
         labels.level("nivel", prof).alias("nivel_pretendido"),
     )
-    rows = with_jobs(rows, "cargo_raw", prof, title_map_=titles)
+    rows = with_jobs(rows, "cargo_raw", prof, titles=titles)
     return rows.select(
         *keep,
         "id_anonimo",
@@ -106,7 +86,7 @@ def roster_titles(roster: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE) -> Dat
 
 
 def normalize_roster(
-    roster: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE, titles: TitleMap | None = None
+    roster: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE, titles: DataFrame | None = None
 ) -> DataFrame:
     """One row per roster row, repeats kept, with unit and job normalised.
 
@@ -118,7 +98,7 @@ def normalize_roster(
         labels.unit_code(labels.blank_cell_to_nan("campus", prof), prof).alias("campus"),
         labels.blank_cell_to_nan("cargo", prof).alias("cargo_raw"),
     )
-    r = with_jobs(r, "cargo_raw", prof, title_map_=titles)
+    r = with_jobs(r, "cargo_raw", prof, titles=titles)
     return r.select("id_anonimo", "campus", labels.unit_type("campus", prof).alias("tipo_campus"), "cargo", "classe_cargo")
 
 

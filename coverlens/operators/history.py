@@ -219,3 +219,14 @@ def grade_history(
         "snapshot_id", "collected_at", "classe_cargo", a.alias("total_ativos"), v.alias("total_avaliados"),
         pct(v, a).alias("taxa_adesao_pct"),
     )
+
+
+def unit_level_history(
+    manifest: DataFrame, pages: DataFrame, records: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE
+) -> DataFrame:
+    """Applications of every accepted batch by unit and requested level; only pairs that occur have a row."""
+    acc = manifest.where(F.col("accepted")).select("snapshot_id", "collected_at")
+    per = accepted_elements(manifest, pages, records).groupBy(
+        "snapshot_id", labels.unit_code("lotacao", prof).alias("campus"), labels.level("nivel", prof).alias("nivel_pretendido")
+    ).agg(F.count("*").alias("n"))
+    return per.join(acc, "snapshot_id").select("snapshot_id", "collected_at", "campus", "nivel_pretendido", "n")

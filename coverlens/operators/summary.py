@@ -42,7 +42,7 @@ def summary_document(
     institution: DataFrame,
     grades: DataFrame,
     dists: DataFrame,
-    crosstab: DataFrame,
+    unit_levels: DataFrame,
     generated_at: str,
     collected_at: str,
     job_source: DataFrame,
@@ -57,7 +57,7 @@ def summary_document(
     j = _conform(jobs, schemas.SUMMARY_JOB_ROW)
     count_j = F.coalesce(F.col("total_avaliados"), F.col("total"))
     meta = summary_meta_frame(institution, job_source, generated_at, collected_at)
-    per_unit = crosstab.groupBy("campus").agg(
+    per_unit = unit_levels.groupBy("campus").agg(
         F.map_from_entries(F.collect_list(F.struct("nivel_pretendido", "n"))).alias("niveis")
     )
     parts = [

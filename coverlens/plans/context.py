@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coverlens import profile as P
-from coverlens.functions.privacy import draw_salt, hide_salts
+from coverlens.functions.privacy import draw_salt
 from coverlens.operators import fact as fact_ops
-from coverlens.session import materialize, shared_dir
+from coverlens.session import materialize
 from coverlens.sources import landing
 from coverlens.sources.tables import Tables
 
@@ -49,7 +49,7 @@ class Batch:
     _roster_rows: int = 0
     _counted: bool = False
     _roster_norm: DataFrame | None = None
-    _titles: object | None = None
+    _titles: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -84,7 +84,6 @@ class Batch:
         element, and the shuffle carries short clean labels, not raw text.
         """
         if self._fact is None:
-            hide_salts(self.spark)
             keyed = fact_ops.build_fact(
                 self.rows(), self.salt, self.prof, keep=landing.ELEMENT_KEY, titles=self.titles()
             )
@@ -124,14 +123,14 @@ class Batch:
             self.count_tables()
         return self._fact_rows
 
-    def titles(self) -> fact_ops.TitleMap:
+    def titles(self) -> DataFrame:
         """One cleaned-title map for the batch's and the roster's raw job titles."""
         if self._titles is None:
             raw = self.rows().select(F.col("cargo").alias("cargo_raw"))
             r = self.tables.roster()
             if r is not None:
                 raw = raw.unionByName(fact_ops.roster_titles(r, self.prof))
-            self._titles = fact_ops.TitleMap(raw, "cargo_raw", self.prof)
+            self._titles = fact_ops.title_map(raw, "cargo_raw", self.prof)
         return self._titles
 
     def roster_norm(self) -> DataFrame | None:
@@ -152,52 +151,18 @@ class Batch:
         return self._roster_rows
 
 
-STATS_SCHEMA = "snapshot_id long, total_count long, pages_fetched long, declared_count long"
+def batch_counts(tables: Tables) -> DataFrame:
+    """Per-batch record and page counts, taken anew on each run.
 
-
-def stats_store(tables: Tables) -> str:
-    """Where the per-batch counts of a landed folder are kept, under the shared folder."""
-    import hashlib
-    import os
-
-    key = hashlib.sha1(os.path.abspath(tables.base).encode()).hexdigest()[:12]
-    return f"{shared_dir(tables.spark)}/batch-stats-{key}"
-
-
-def batch_stats_incremental(tables: Tables) -> DataFrame:
-    """Per-batch record and page counts, computed once per batch and kept.
-
-    A landed batch never changes, so the counts of batches already recorded are
-    read back, and only new batches are counted: their pages are few, and a
-    pushed-down page-id range lets the scan skip the row groups of older batches.
-    The history is thus read once overall, not once per refresh.
+    A batch can still gain records and pages after it was first seen, so no earlier count is trusted.
+    Only the keys of the records are scanned: two narrow columns.
     """
-    from pyspark.errors import AnalysisException
-
-    spark = tables.spark
-    path = stats_store(tables)
-    try:
-        known = spark.read.schema(STATS_SCHEMA).parquet(path)
-        known_ids = known.select("snapshot_id")
-    except AnalysisException:
-        known, known_ids = None, None
-    snaps = tables.snapshots().select("snapshot_id")
-    new_ids = snaps if known_ids is None else snaps.join(known_ids, "snapshot_id", "left_anti")
-    pages = tables.pages().join(new_ids, "snapshot_id", "left_semi")
-    bounds = pages.agg(F.min("page_id").alias("lo"), F.max("page_id").alias("hi")).first()
-    if bounds["lo"] is not None:
-        records = tables.records().where(F.col("page_id").between(bounds["lo"], bounds["hi"]))
-        fresh = materialize(landing.batch_stats(pages, records))
-        fresh.select("snapshot_id", "total_count", "pages_fetched", "declared_count").write.mode("append").parquet(path)
-    if bounds["lo"] is None and known is None:
-        return spark.createDataFrame([], STATS_SCHEMA)
-    # Two runs may record the same new batch at once; its rows are identical.
-    return spark.read.schema(STATS_SCHEMA).parquet(path).distinct()
+    return materialize(landing.batch_stats(tables.pages(), tables.records()))
 
 
 def manifest_of(tables: Tables) -> DataFrame:
     return landing.land_collection(
-        tables.snapshots(), tables.pages(), tables.records(), stats=batch_stats_incremental(tables)
+        tables.snapshots(), tables.pages(), tables.records(), stats=batch_counts(tables)
     )
 
 

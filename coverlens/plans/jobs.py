@@ -92,9 +92,8 @@ def normalized_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pseudonymize_ids(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
     """Each distinct record id with a salted pseudonym; a fresh salt when none is given."""
-    from coverlens.functions.privacy import draw_salt, hide_salts
+    from coverlens.functions.privacy import draw_salt
 
-    hide_salts(spark)
     return fact_ops.pseudonymize_ids(Tables(spark, tables_dir).records(), salt or draw_salt())
 
 
@@ -192,9 +191,9 @@ def completeness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch with pages: records collected against the count the API declared."""
     from coverlens.operators import quality
 
-    from coverlens.plans.context import batch_stats_incremental
+    from coverlens.plans.context import batch_counts
 
-    return quality.completeness(batch_stats_incremental(Tables(spark, tables_dir)))
+    return quality.completeness(batch_counts(Tables(spark, tables_dir)))
 
 
 def empty_batch_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -510,6 +509,8 @@ def small_cell_check(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
     from coverlens.sources.published import JOB_LEVELS, UNITS
 
     pub = _published(spark, tables_dir)
+    if pub.get(UNITS) is None or pub.get(JOB_LEVELS) is None:
+        return spark.createDataFrame([], "target string, label string, grp string, n long")
     return quality.small_cells(pub.get(UNITS), pub.get(JOB_LEVELS), k)
 
 
@@ -566,3 +567,12 @@ def grade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     else:
         grades = fact_ops.normalize_roster(r).groupBy("classe_cargo").count().withColumnRenamed("count", "n")
     return history.grade_history(manifest_of(t), t.pages(), t.records(), grades)
+
+
+def unit_level_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested-level counts per unit for every accepted batch."""
+    from coverlens.operators import history
+    from coverlens.plans.context import manifest_of
+
+    t = Tables(spark, tables_dir)
+    return history.unit_level_history(manifest_of(t), t.pages(), t.records())

@@ -2,7 +2,7 @@
 
 Records are written first, partitioned by ``snapshot_id`` with dynamic
 partition overwrite, so landing a batch again replaces only that batch.  The
-manifest rows of batches not yet recorded are appended afterwards, so a
+manifest rows that are new or changed are appended afterwards, so a
 manifest row never points at records that are not fully written.
 """
 
@@ -51,11 +51,21 @@ def land(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> Da
 
 
 def append_manifest(spark: SparkSession, manifest: DataFrame, path: str) -> None:
-    """Append the manifest rows of batches not yet recorded under ``path``."""
+    """Append the manifest rows that are new or differ from those recorded under ``path``.
+
+    A batch that gained records is recorded again; ``recorded_manifest`` gives its latest row.
+    """
     rows = manifest.select(*landing.MANIFEST_COLUMNS, "file_name", "landed_at")
+    known = recorded_manifest(spark, path)
+    changed = rows if known is None else rows.exceptAll(known.select(rows.columns))
+    changed.withColumn("recorded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(path)
+
+
+def recorded_manifest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest recorded row of each batch, or None when nothing is recorded yet."""
     try:
-        known = spark.read.schema(rows.schema).parquet(path).select("snapshot_id")
-        new_rows = rows.join(known, "snapshot_id", "left_anti")
+        rows = spark.read.parquet(path)
     except AnalysisException:
-        new_rows = rows
-    new_rows.coalesce(1).write.mode("append").parquet(path)
+        return None
+    latest = F.max_by(F.struct(*rows.columns), "recorded_at").alias("row")
+    return rows.groupBy("snapshot_id").agg(latest).select("row.*")

@@ -90,7 +90,7 @@ class Outputs:
             self.institution(),
             coverage.grade_coverage(self.fc, self.rc, self.batch.prof),
             coverage.distributions(self.fc),
-            coverage.unit_level_crosstab(self.fc),
+            coverage.unit_level_counts(self.fc),
             generated_at=iso_utc(self.batch.run_time),
             collected_at=iso_utc(self.batch.collected_at),
             job_source=self.job_source(),

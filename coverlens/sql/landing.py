@@ -143,3 +143,9 @@ SELECT acc.snapshot_id, acc.collected_at AT TIME ZONE 'UTC' AS collected_at, g.c
 FROM acc CROSS JOIN g
 LEFT JOIN f ON f.snapshot_id = acc.snapshot_id AND f.classe_cargo = g.classe_cargo
 LEFT JOIN r ON r.classe_cargo = g.classe_cargo""")
+
+UNIT_LEVEL_HISTORY_SQL = with_ctes(LANDING_CTES, f"""
+SELECT m.snapshot_id, m.collected_at AT TIME ZONE 'UTC' AS collected_at,
+       {unit_code('e.lotacao')} AS campus, {level('e.nivel')} AS nivel_pretendido, count(*) AS n
+FROM elements e JOIN api_pages p USING (page_id) JOIN manifest m ON m.snapshot_id = p.snapshot_id
+WHERE m.accepted GROUP BY ALL""")

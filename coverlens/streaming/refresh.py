@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from coverlens import schemas
 from coverlens.operators import coverage
 from coverlens.operators import fact as fact_ops
-from coverlens.plans.context import Batch, batch_stats_incremental, choose_batch, draw_salt
+from coverlens.plans.context import Batch, batch_counts, choose_batch, draw_salt
 from coverlens.sources import landing
 from coverlens.sources.tables import Tables
 from coverlens.streaming.common import read_batches, run_to_end, stream_dirs, write_batch
@@ -28,7 +28,7 @@ def _coverage_for(tables: Tables, seen: DataFrame) -> DataFrame | None:
     """Unit coverage of the latest accepted batch among the manifest rows seen so far."""
     from datetime import datetime, timezone
 
-    manifest = landing.land_collection(seen, tables.pages(), tables.records(), stats=batch_stats_incremental(tables))
+    manifest = landing.land_collection(seen, tables.pages(), tables.records(), stats=batch_counts(tables))
     chosen = choose_batch(manifest)
     if chosen is None:
         return None

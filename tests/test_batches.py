@@ -68,12 +68,36 @@ def test_sample_file_refresh(spark, tables):
     assert jobs.sample_file_refresh(spark, tables, 99).count() == 0
 
 
-def test_batch_counts_are_kept_and_reused(spark, tables):
-    from coverlens.plans.context import batch_stats_incremental, stats_store
-    from coverlens.sources.tables import Tables
-
-    t = Tables(spark, tables)
-    first = sorted(tuple(r) for r in batch_stats_incremental(t).collect())
-    stored = spark.read.parquet(stats_store(t)).count()
-    again = sorted(tuple(r) for r in batch_stats_incremental(t).collect())
-    assert first == again and spark.read.parquet(stats_store(t)).count() == stored == 5
+def test_late_records_complete_a_batch(spark, tables):
+    from coverlens.plans.landing import landing_dir_for, recorded_manifest
+
+    def flags(df):
+        return {r.snapshot_id: (r.total_count, r.accepted) for r in df.collect()}
+
+    # A made-up late arrival: batch 4 declared nine records and had one; a second page brings the rest.
+    stored = f"{landing_dir_for(spark, tables)}/manifest"
+    assert flags(jobs.land_collection(spark, tables))[4] == (1, False)
+    assert flags(recorded_manifest(spark, stored))[4] == (1, False)
+    page = [(41, 4, 2, _ts(21), None, None, "envelope"), (60, 6, 1, _ts(21), 1, None, "envelope")]
+    spark.createDataFrame(page, schemas.API_PAGES).write.mode("append").parquet(f"{tables}/api_pages.parquet")
+    old = spark.read.parquet(f"{tables}/raw_records.parquet")
+    late = spark.createDataFrame([(41, i, f"late {i}", None, None) for i in range(8)], old.schema)
+    late.write.mode("append").parquet(f"{tables}/raw_records.parquet")
+
+    assert flags(jobs.land_collection(spark, tables))[4] == (9, True)
+    assert flags(recorded_manifest(spark, stored))[4] == (9, True)
+    checked = {r.snapshot_id: (r.observed, r.passed) for r in jobs.completeness_check(spark, tables).collect()}
+    assert checked[4] == (9, True)
+    assert checked[6] == (0, False)  # has a page, but no row among the landed batches
+
+
+def test_unmatched_levels_keep_their_text(spark, tables):
+    # Made-up level texts that no rule knows.
+    old = spark.read.parquet(f"{tables}/raw_records.parquet")
+    odd = [(30, i, f"odd {i}", (None, None, None, "X/CA", None), (v,)) for i, v in enumerate(["3.0", "CAMPUS", ""], 1)]
+    spark.createDataFrame(odd, old.schema).write.mode("append").parquet(f"{tables}/raw_records.parquet")
+    rows = {(r.campus, r.nivel_pretendido): r.n for r in jobs.unit_level_crosstab(spark, tables).collect()}
+    assert rows["CA", "3.0"] == 1 and rows["ZN", "3.0"] == 0 and len(rows) == 6
+    assert jobs.daily_refresh(spark, tables).count() > 0
+    seen = [(r.campus, r.nivel_pretendido, r.n) for r in jobs.unit_level_history(spark, tables).where("snapshot_id = 3").collect()]
+    assert ("CA", "CAMPUS", 1) in seen and len(seen) == 4

@@ -44,6 +44,7 @@ def test_aggregates_keep_their_shape(spark, no_batch_tables):
     assert [tuple(r) for r in inst] == [(0, 1, 0.0, 1, 0, 0)]
     assert jobs.unit_level_crosstab(spark, no_batch_tables).count() == 0
     assert jobs.modal_level(spark, no_batch_tables).count() == 0
+    assert jobs.small_cell_check(spark, no_batch_tables).count() == 0
     grades = {r.classe_cargo: (r.total_ativos, r.total_avaliados) for r in jobs.grade_coverage(spark, no_batch_tables).collect()}
     assert grades == {"Classe C": (0, 0), "Classe D": (1, 0), "Classe E": (0, 0)}
     units = [tuple(r) for r in jobs.unit_coverage(spark, no_batch_tables).collect()]

@@ -79,16 +79,15 @@ def test_pct(spark, n, d, want):
     assert spark.range(1).select(pct(F.lit(n), F.lit(d))).first()[0] == want
 
 
-def test_title_map_join_matches_row_rules_both_ways(spark):
+def test_title_map_join_matches_row_rules(spark):
     from coverlens.operators.fact import with_jobs
 
     rows = [(i, raw) for i, (raw, _, _) in enumerate(JOBS)] * 3
     df = spark.createDataFrame(rows, "k int, raw string")
     want = {(r.k, r.c, r.g) for r in df.select("k", labels.job_title("raw").alias("c"), labels.job_grade("raw").alias("g")).collect()}
-    for limit in (0, 10_000):
-        got = {(r.k, r.cargo, r.classe_cargo) for r in with_jobs(df, "raw", max_broadcast=limit).collect()}
-        assert got == want
-    assert with_jobs(df, "raw", max_broadcast=0).count() == len(rows)
+    joined = with_jobs(df, "raw")
+    assert {(r.k, r.cargo, r.classe_cargo) for r in joined.collect()} == want
+    assert joined.count() == len(rows)
 
 
 def test_roster_csv_blank_cells(spark, scratch):
