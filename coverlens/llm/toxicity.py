@@ -180,7 +180,7 @@ class Model:
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """How likely each whole text is toxic, from 0 to 1; an empty text scores as harmless."""
-        z = np.array([document_features(m) for m in self.margins(texts)]).reshape(-1, 4) @ self.curve[:-1] + self.curve[-1]
+        z = np.array([document_features(m) for m in self.margins(texts)]).reshape(-1, 3) @ self.curve[:-1] + self.curve[-1]
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
@@ -190,9 +190,9 @@ def _scale(words: int) -> float:
 
 def document_features(margins: list[float]) -> np.ndarray:
     """What a document is judged by: its worst sentence, its three worst, and the excess over the margin of all."""
-    worst = sorted(margins, reverse=True)[:3] + [-2.0] * 3
+    worst = sorted(margins, reverse=True)[:3] or [-2.0]
     excess = sum(m for m in margins if m > 0)
-    return np.array([worst[0], sum(worst[:3]) / 3, np.log1p(excess), np.log1p(excess / (1 + len(margins)))])
+    return np.array([worst[0], sum(worst) / len(worst), np.log1p(excess)])
 
 
 def fit(texts: list[str | None], toxic: list[int], landmarks: int = 512, seed: int = 7) -> Model:
@@ -208,7 +208,7 @@ def fit(texts: list[str | None], toxic: list[int], landmarks: int = 512, seed: i
         found, most = sentences(t), TOXIC_SENTENCES if y[i] > 0 else CLEAN_SENTENCES
         parts += [(i, found[j]) for j in (rng.permutation(len(found))[:most] if len(found) > most else range(len(found)))]
     if len({int(y[i]) for i, _ in parts}) < 2:
-        return Model(np.zeros(GROUPS), 0.0, np.array([0.0, 0, 0, 0, 20 if len(y) and y.min() > 0 else -20]))
+        return Model(np.zeros(GROUPS), 0.0, np.array([0.0, 0, 0, 20 if len(y) and y.min() > 0 else -20]))
     seen = [Counter(), Counter()]
     for i, words in parts:
         seen[int(y[i] > 0)].update({w.lower().strip(".,!?") for w in words})
@@ -244,10 +244,10 @@ def fit(texts: list[str | None], toxic: list[int], landmarks: int = 512, seed: i
         np.maximum.at(worst, of, margin)
         harmless = np.quantile(margin[y[of] < 0], 0.98)
         keep = (y[of] < 0) | (margin > harmless) | (margin == worst[of])
-    model = Model(landmark @ w[:-1], float(w[-1]), np.zeros(5))
+    model = Model(landmark @ w[:-1], float(w[-1]), np.zeros(4))
     del x, parts, landmark
     features = [document_features(m) for at in range(0, len(texts), TOGETHER) for m in model.margins(texts[at : at + TOGETHER])]
-    model.curve = fit_logistic(np.array(features), (y + 1) / 2)
+    model.curve = fit_logistic(np.array(features), (y + 1) / 2, ridge=0.1)
     return model
 
 
