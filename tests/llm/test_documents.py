@@ -3,6 +3,7 @@
 import os
 import re
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -91,7 +92,7 @@ def test_two_smaller_pieces_replace_one():
 
 def test_mixing_stays_within_a_block_of_the_target(spark):
     rows = [(i, "abc"[min(2, i % 5)]) for i in range(1000)]
-    order = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), {"a": 3, "b": 1, "c": 1}, block=4, period=20).toPandas()
+    order = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), {"a": 3, "b": 1, "c": 1}, block=4).toPandas()
     assert sorted(order["doc_id"]) == list(range(1000)) and order["position"].is_unique
     slots = order.drop_duplicates("slot").sort_values("slot")
     assert ((slots["slot"] >= slots["release"]) & (slots["slot"] < slots["deadline"])).all()
@@ -101,6 +102,40 @@ def test_mixing_stays_within_a_block_of_the_target(spark):
         assert (abs((placed == i).cumsum() - c / 14 * np.arange(1, 15)) < 1).all()
 
 
+def flow(counts, weights):
+    """Blocks of each source in the ideal order after each slot, source by source until all have run out."""
+    done, out = [Fraction(0)] * len(counts), []
+    for _ in range(sum(counts)):
+        left = Fraction(1)
+        while left:
+            live = [i for i, c in enumerate(counts) if done[i] < c]
+            total = sum(weights[i] for i in live)
+            step = min(left, *((counts[i] - done[i]) * total / weights[i] for i in live))
+            for i in live:
+                done[i] += step * weights[i] / total
+            left -= step
+        out.append(list(done))
+    return out
+
+
+@pytest.mark.parametrize(("counts", "weights"), [
+    ([1800, 600, 600], [3, 1, 1]), ([900] + [50] * 19, [19] + [1] * 19), ([40, 7, 300, 1, 90], [0.31, 0.2, 0.17, 0.02, 0.3]), ([1, 2] * 60, [1, 3] * 60),
+])
+def test_every_prefix_keeps_to_the_weights(counts, weights):
+    weights = mixing.whole_weights(weights)
+    placed = [0] * len(counts)
+    for slot, ((i, k, release, deadline), ideal) in enumerate(zip(mixing.schedule(counts, weights), flow(counts, [Fraction(w) for w in weights]), strict=True)):
+        assert k == placed[i] and release <= slot < deadline
+        placed[i] += 1
+        assert all(abs(p - u) < 1 for p, u in zip(placed, ideal, strict=True))
+    assert placed == counts
+
+
+def test_mixing_takes_any_number_of_sources(spark):
+    rows = [(i, f"s{i % 1500}") for i in range(3000)]
+    assert mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string")).select("position").distinct().count() == 3000
+
+
 def test_mixing_keeps_documents_whole(docs):
     mixed = mixing.in_mixed_order(docs)
     assert mixed.columns == docs.columns and sorted(map(repr, mixed.collect())) == sorted(map(repr, docs.collect()))
