@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Toxic documents are dropped, one document stays of each group of near copies, personal data is
-replaced, the rest is put into an order that mixes sources, and whole texts are tokenised and packed.
+replaced, the rest is put into an order that mixes sources, and whole texts are tokenised and packed
+into sequences that keep this order.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixing.in_mixed_order(docs)
+    return mixing.in_mixed_order(docs, place="place")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, place="place")
 
 
 STAGES = [

@@ -13,21 +13,29 @@ from coverlens.session import materialize
 ROWS_PER_BUCKET = 50_000
 
 
-def number_within(df: DataFrame, group: str, ids: list[str], out: str, rows: int) -> DataFrame:
-    """Number the rows of each group from 0 in column ``out``, in an order mixed by hash.
+def number_within(
+    df: DataFrame, group: str, ids: list[str], out: str, rows: int, place: str | None = None, per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """Number the rows of each group from 0 in column ``out``, by ``place`` or else in an order mixed by hash.
 
     ``df`` should be a written (materialized) table with ``rows`` rows, because it is read twice.
-    A group is dealt over hash buckets, each bucket is numbered on its own, and the sizes of the
-    buckets before it are added.  So a group that holds most rows never meets in one task.
+    A group is dealt over buckets, each bucket is numbered on its own, and the sizes of the
+    buckets before it are added.  So a group that holds most rows never meets in one task.  Buckets
+    are ranges of ``place``, whole numbers from 0 that should be spread evenly, or else of hashes.
     """
-    buckets = max(1, math.ceil(rows / ROWS_PER_BUCKET))
-    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*ids), F.lit(buckets)))
+    buckets = max(1, math.ceil(rows / per_bucket))
+    if place:
+        width = math.ceil(((df.agg(F.max(place)).first()[0] or 0) + 1) / buckets)
+        bucket, order = F.floor(F.col(place) / width), [F.col(place), *ids]
+    else:
+        bucket, order = F.pmod(F.xxhash64(*ids), F.lit(buckets)), [F.xxhash64(F.lit(1), *ids), *ids]
+    dealt = df.withColumn("_bucket", bucket)
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         dealt.groupBy(group, "_bucket").agg(F.count("*").alias("_n"))
         .select(group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     )
-    inside = Window.partitionBy(group, "_bucket").orderBy(F.xxhash64(F.lit(1), *ids), *ids)
+    inside = Window.partitionBy(group, "_bucket").orderBy(*order)
     return (
         dealt.withColumn("_row", F.row_number().over(inside) - 1)
         .join(starts, [group, "_bucket"])

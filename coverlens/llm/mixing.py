@@ -128,7 +128,11 @@ def mix_sources(
     )
 
 
-def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """All documents, sorted into the mixed order, with their columns unchanged."""
-    place = mix_sources(docs, weights).groupBy("doc_id").agg(F.min("position").alias("_position"))
-    return docs.join(place, "doc_id").orderBy("_position").select(docs.columns)
+def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, place: str | None = None) -> DataFrame:
+    """All documents, sorted into the mixed order, with their columns unchanged.
+
+    ``place`` names a column to add with each document's position, which keeps the order when rows are dealt anew.
+    """
+    order = mix_sources(docs, weights).groupBy("doc_id").agg(F.min("position").alias("_position"))
+    added = [F.col("_position").alias(place)] if place else []
+    return docs.join(order, "doc_id").orderBy("_position").select(*docs.columns, *added)

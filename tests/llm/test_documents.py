@@ -84,6 +84,26 @@ def test_packing_keeps_every_token(docs, texts):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_packing_keeps_the_mixed_order(spark):
+    # Texts of equal length, so that their order alone decides where they go.
+    docs = spark.createDataFrame([(i, "stone river light", "ab"[i % 4 == 0]) for i in range(400)], "doc_id long, text string, source string")
+    mixed = mixing.in_mixed_order(docs, place="place").cache()
+    rows = packing.pack_documents(mixed, capacity=16, place="place").orderBy("sequence_id", "offset").collect()
+    assert [r.doc_id for r in rows] == [r.doc_id for r in mixed.orderBy("place").collect()]
+    assert "place" not in rows[0]
+
+
+def test_packed_sequences_hold_pieces_from_the_same_part(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, 0, int(n), int(p)) for i, (n, p) in enumerate(zip(rng.choice([3, 5, 8, 13, 40], 20_000), rng.permutation(20_000), strict=True))]
+    packed = packing.pack(spark.createDataFrame(rows, "doc_id long, piece int, length long, place long"), 64, "place").toPandas()
+    assert sorted(packed["doc_id"]) == list(range(20_000)) and packed.groupby("sequence_id")["length"].sum().max() <= 64
+    places = packed.groupby("sequence_id")["place"]
+    assert (places.max() - places.min()).quantile(0.95) < 2000
+    first = packed[packed["offset"] == 0].sort_values("sequence_id")
+    assert first["place"].is_monotonic_increasing and list(first["sequence_id"]) == list(range(len(first)))
+
+
 def test_two_smaller_pieces_replace_one():
     # Greedy filling takes 6 and 3; 2 and 2 fill the gap of 4 wholly.
     first = packing.plan({6: 1, 3: 1, 2: 2}, 10)[0]
