@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -24,10 +25,13 @@ from coverlens.llm.labelled_pages import PAGES
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|textarea|select|svg|iframe|button)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|title|textarea|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|([^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
+#: Elements whose text is left out if they are closed inside their parent; one that isn't hides nothing.
+HIDDEN = frozenset(("button", "select", "svg", "template"))
+HAS_HIDDEN = re.compile(r"<(?:button|select|svg|template)\b", re.IGNORECASE)
 BLOCKS = frozenset(
     "html body main article section div nav aside header footer form fieldset h1 h2 h3 h4 h5 h6 p ul ol li dl dt dd "
     "table thead tbody tfoot tr td th caption blockquote pre figure figcaption details summary address center hr".split()
@@ -64,6 +68,30 @@ class Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
+def hidden_parts(source: str) -> dict[int, int]:
+    """Where hidden elements start and end in the page."""
+    parts: dict[int, int] = {}
+    if not HAS_HIDDEN.search(source):
+        return parts
+    open_, count = [], Counter()
+    for m in TOKEN.finditer(source):
+        tag = (m[3] or "").lower()
+        if tag not in HIDDEN and tag not in BLOCKS:
+            continue
+        if not m[2]:
+            if tag != "hr" and not (tag == "svg" and m[4].endswith("/")):
+                open_.append((tag, m.start()))
+                count[tag] += 1
+        elif count[tag]:
+            last = None
+            while last != tag:
+                last, start = open_.pop()
+                count[last] -= 1
+            if tag in HIDDEN:
+                parts[start] = m.end()
+    return parts
+
+
 def parse(source: str | None) -> Page:
     """The page's block elements as a tree, parents first, and its text blocks in page order."""
     page, open_, run, links = Page(), [0], [], 0
@@ -77,7 +105,11 @@ def parse(source: str | None) -> Page:
             node.ends |= text[-1] in ".!?:\"'”»"
             page.blocks.append((open_[-1], text))
 
+    hidden, resume = hidden_parts(source or ""), 0
     for m in TOKEN.finditer(source or ""):
+        resume = max(resume, hidden.get(m.start(), 0))
+        if m.start() < resume:
+            continue
         if m[5]:
             run.append(m[5])
             if links:

@@ -15,6 +15,15 @@ def test_page_text(spark):
     assert [r.text for r in got] == [main + "\nWait.", "", "", "", main + "\nWai", ""] and got[0].n_chars == len(got[0].text)
 
 
+def test_hidden_elements_end_with_their_parent():
+    def texts(inside):
+        return [text for _, text in html_text.parse(f"<article><p>One.</p>{inside}<p>Two.</p></article><p>Three.</p>").blocks]
+
+    for empty in ('<svg width="3" />', "<p><button></p>", "<div><select></div>", "<svg>", "<button>", "<button><div>Share</div></button>", "<svg><svg/><text>a</text><svg>b</svg>c</svg>"):
+        assert texts(empty) == ["One.", "Two.", "Three."], empty
+    assert texts("<script>if (a) '<p>'") == ["One."]
+
+
 def test_messages_give_exact_marginals():
     model = html_text.train()
     page = html_text.parse("<div><p>One.</p><ul><li>Two</li></ul></div><p>Three is a longer line of text.</p>")
