@@ -1,7 +1,7 @@
 """Personal data in texts: exact patterns, and further spans found by weak supervision.
 
 Four kinds (email, ip, card, phone) have exact patterns with checks.  Looser candidates (spelled-out
-addresses, local phone numbers, names after a title) are judged by labelers that vote from the
+addresses, local phone numbers, names by a title, a given name or the words before them) are judged by labelers that vote from the
 candidate's form, from word lists and from the words before it.  Expectation-maximisation estimates
 how reliable each labeler is from how the votes of all candidates agree, and its beliefs train the
 classifier that decides which candidates are personal data.
@@ -37,27 +37,38 @@ VALID = {
     "phone": "length(regexp_replace({v}, '[^0-9]', '')) between 9 and 15",
 }
 
+GIVEN_NAMES = (
+    "Ahmed Aisha Alan Albert Alexander Alice Ana Andrea Anna Antonio Barbara Carlos Carmen Charles Claire Daniel David "
+    "Elena Elizabeth Emma Eva Fatima Francois Frank George Hans Helen Ines Isabel James Jan Jean Joan John Jose Juan Julia "
+    "Karen Karl Laura Linda Louis Lucia Luis Maria Marie Mark Martin Mary Michael Mohammed Nancy Nicole Olga Otto Patricia "
+    "Paul Pedro Peter Petra Philippe Pierre Robert Rosa Sarah Sofia Stefan Susan Thomas Ursula William Wolfgang"
+)
+# Words after which a capitalised word may be a name.
+NAME_CUES = "name is|name:|named|dear|signed|contact|kontakt|from|call|write|i am|i'm|regards,"
 # Candidates that the exact patterns miss.
 LOOSE = {
     "email": r"(?i)(?<![a-z0-9._-])[a-z0-9][a-z0-9._-]{0,63}\s?[(\[]\s?at\s?[)\]]\s?[a-z0-9-]{1,63}(?:\s?[(\[]\s?dot\s?[)\]]\s?|\.)[a-z]{2,24}\b",
-    "phone": r"(?<![0-9+.\x20-])(?:\x20)?\(?0[0-9]{1,4}\)?[\x20/.-][0-9]{3,4}[\x20.-]?[0-9]{3,5}(?![0-9.-])",
-    "name": r"(?=[DFHMPS])\b(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra)\.? \p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)?",
+    "phone": r"(?<![0-9+.(-])(?<![0-9+]\x20)(?:\(?0[0-9]{1,4}\)?[\x20/.-][0-9]{3,4}[\x20.-]?[0-9]{3,5}"
+    r"|0[1-9](?:[\x20.-][0-9]{2}){4}|(?:1[\x20.-])?(?:\([2-9][0-9]{2}\)[\x20.-]?|[2-9][0-9]{2}[\x20.-])[2-9][0-9]{2}[\x20.-][0-9]{4})(?![0-9]|[.-][0-9])",
+    "name": r"(?=\p{Lu})(?<![\p{L}\p{N}])(?:(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra)\.? \p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)?"
+    rf"|(?:{'|'.join(GIVEN_NAMES.split())})(?:[ -]\p{{Lu}}\p{{Ll}}+){{1,2}}|(?<=\b(?i:{NAME_CUES}) )\p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}})(?!\p{{L}})",
 }
 # Words that speak for personal data before a candidate, and words that speak against it.
 CUES = "phone tel telephone telefon téléphone teléfono call fax mobile mail email e-mail contact kontakt write dear name from signed"
 COUNTER_CUES = "isbn issn version order invoice serial model article part patent figure table page section"
-GIVEN_NAMES = (
-    "Ahmed Aisha Alan Albert Alexander Alice Ana Andrea Anna Antonio Barbara Carlos Carmen Charles Claire Daniel David "
-    "Elena Elizabeth Emma Eva Fatima Francois Frank George Hans Helen Ines Isabel James Jan Jean Joan John Jose Juan Julia "
-    "Karen Karl Laura Linda Louis Lucia Luis Maria Marie Mark Martin Mary Michael Mohammed Nancy Nicole Olga Otto Patricia "
-    "Paul Pedro Peter Petra Philippe Pierre Robert Rosa Sarah Sofia Stefan Susan Thomas Ursula William Wolfgang"
+# Words that seldom start a name.
+OTHER_WORDS = (
+    "New North South East West United San Los Street Road Avenue University College School Company Bank Council Park City County "
+    "River Lake January February March July August September October November December Monday Tuesday Wednesday "
+    "Thursday Friday Saturday Sunday The This That These It We You They He She If In On At Please Thank Sir Madam All Team Customer Reader"
 )
 # Labelers by candidate value {v} and the text before it {b}; each says yes, no, or nothing (null).
 LABELERS = {
-    "form": "if({v} rlike '[(\\\\[]\\\\s?at\\\\s?[)\\\\]]|[0-9][ .-][0-9]{3}[ .-]?[0-9]{4}|[a-z] [A-Z]', true, null)",
+    "form": "if({v} rlike '[(\\\\[]\\\\s?at\\\\s?[)\\\\]]|[0-9]\\\\)?[ .-][0-9]{3}[ .-]?[0-9]{4}|([0-9]{2}[ .-]){4}|[a-z] [A-Z]' and not {v} rlike '^(?:" + "|".join(OTHER_WORDS.split()) + ")\\\\b', true, if({v} rlike '^\\\\p{Lu}', false, null))",
     "list": "if({v} rlike '\\\\b(?:" + "|".join(GIVEN_NAMES.split()) + ")\\\\b|(?i)(?:com|org|net|edu|de|fr|es|uk)$', true, null)",
     "digits": "if({v} rlike '[0-9]', length(regexp_replace({v}, '[^0-9]', '')) between 9 and 12, null)",
     "cue": "if(lower({b}) rlike '\\\\b(?:" + "|".join(CUES.split()) + ")\\\\b[^a-z0-9]*(?:[a-z]+[^a-z0-9]*)?$', true, null)",
+    "other": "if({v} rlike '^(?:" + "|".join(OTHER_WORDS.split()) + ")\\\\b', false, null)",
     "counter": "if(lower({b}) rlike '\\\\b(?:" + "|".join(COUNTER_CUES.split()) + ")\\\\b[^a-z]*$', false, null)",
 }
 FEATURES = [*LABELERS, "starts_line"]

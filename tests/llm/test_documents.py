@@ -192,6 +192,18 @@ def test_personal_data_matches_plain_search(spark):
     assert clean[6] is None and clean[4] == "😀 [EMAIL] 😀 [PHONE]\n" and clean[2] == "[CARD], 4111-1111-1111-1112"
 
 
+def test_local_numbers_and_untitled_names_are_found(spark):
+    # Made-up names and numbers.
+    texts = {
+        "call 030 123 4567.": "call [PHONE].", "call (212) 555-0199": "call [PHONE]", "call 01 23 45 67 89, please": "call [PHONE], please",
+        "my name is Anna Smith.": "my name is [NAME].", "we met Peter Jones there": "we met [NAME] there",
+        "a letter from New York": None, "Please write The Council": None, "version 030.123.4567.1": None, "Mark the place": None,
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in pii.redact(df).collect()}
+    assert list(clean.values()) == [want or text for text, want in texts.items()]
+
+
 def test_fingerprint_likeness_is_the_shared_share(spark):
     def pieces(text):
         return {p.rstrip(" ") for p in re.findall(r"(?:\S+[^\S\n]*){1,16}", text or "")}
