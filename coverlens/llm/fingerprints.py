@@ -21,6 +21,8 @@ FINGERPRINT, TRIES = 8, (4, 16)
 PER_TABLE = 8
 #: Times that pure cells are looked for before a table counts as too small.
 ROUNDS = 8
+#: Digests that only one of two versions has: sign 1 for the first version, -1 for the second.
+SIGNED = "array<struct<key: bigint, sign: int>>"
 PIECE = r"(?:[^\s]++[^\S\n]*+){1,16}"
 
 
@@ -42,7 +44,7 @@ def _table(entries: str, width: int) -> str:
 
 
 def _peeled(table: str, width: int) -> str:
-    """How many digests a table of differences holds; null if it can't be emptied."""
+    """The digests that a table of differences holds, with their signs; null if it can't be emptied."""
     places = " | ".join(f"shiftleft(1L, {row * width} + cast(shiftright(x.k, {20 * row}) & {width - 1} as int))" for row in range(3))
     pure = f"""array_distinct(transform(filter(t.cells, x -> abs(x.n) = 1 and x.c = hash(x.k)),
         x -> named_struct('key', x.k, 'sign', x.n, 'check', x.c, 'at', {places})))"""
@@ -51,8 +53,8 @@ def _peeled(table: str, width: int) -> str:
     # One-element arrays name the pure cells and the table before them.
     step = f"""if(t.stuck, t, element_at(transform(array({pure}), pure -> if(size(pure) = 0,
         named_struct('cells', t.cells, 'found', t.found, 'stuck', true), element_at(transform(array(t.cells), cells ->
-        named_struct('cells', filter({without}, x -> x.n <> 0 or x.k <> 0), 'found', t.found + size(pure), 'stuck', false)), 1))), 1))"""
-    return f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', filter({table}, x -> x.n <> 0 or x.k <> 0), 'found', 0, 'stuck', false),
+        named_struct('cells', filter({without}, x -> x.n <> 0 or x.k <> 0), 'found', concat(t.found, transform(pure, e -> named_struct('key', e.key, 'sign', e.sign))), 'stuck', false)), 1))), 1))"""
+    return f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', filter({table}, x -> x.n <> 0 or x.k <> 0), 'found', cast(array() as {SIGNED}), 'stuck', false),
         (t, r) -> {step}, t -> if(size(t.cells) = 0, t.found, null))"""
 
 
@@ -69,8 +71,8 @@ def as_text(cells: str) -> Column:
     return F.lower(F.array_join(F.transform(cells, lambda x: F.concat_ws(".", F.hex(x["n"]), F.hex(x["k"]), F.hex(x["c"]))), "-"))
 
 
-def likeness(keys: tuple[str, str], cells: tuple[str, str]) -> Column:
-    """The share of two versions' paragraphs that both have, from their digests and fingerprints; 1 if neither has any."""
+def differing(keys: tuple[str, str], cells: tuple[str, str]) -> Column:
+    """The digests that only one of two versions has, with their signs, from the digests and fingerprints of both."""
     (a, b), (x, y) = keys, cells
     difference = f"zip_with({x}, {y}, (p, q) -> named_struct('b', p.b, 'n', p.n - q.n, 'k', p.k ^ q.k, 'c', p.c ^ q.c))"
     tables = f"cast(pow(2, greatest(0, least(16, ceil(log2((size({a}) + size({b}) + 1) / {PER_TABLE}))))) as int)"
@@ -82,17 +84,28 @@ def likeness(keys: tuple[str, str], cells: tuple[str, str]) -> Column:
             named_struct('done', s.done, 'last', array_append(s.last, e))),
         s -> array_append(s.done, s.last))"""
     tries = ", ".join(_peeled(_table("g", width), width) for width in TRIES)
-    compared = "size(filter(g, e -> not exists(g, o -> o.key = e.key and o.sign <> e.sign)))"
-    larger = f"aggregate({dealt}, 0, (sum, g) -> sum + coalesce({tries}, {compared}))"
-    both = f"(size({a}) + size({b}))"
-    return F.expr(f"if({both} = 0, 1.0D, 1 - coalesce({_peeled(difference, FINGERPRINT)}, {larger}) / {both})")
+    compared = "transform(filter(g, e -> not exists(g, o -> o.key = e.key and o.sign <> e.sign)), e -> named_struct('key', e.key, 'sign', e.sign))"
+    larger = f"flatten(transform({dealt}, g -> coalesce({tries}, {compared})))"
+    return F.expr(f"coalesce({_peeled(difference, FINGERPRINT)}, {larger})")
+
+
+def likeness(keys: tuple[str, str], differing: str) -> Column:
+    """The share of two versions' paragraphs that both have; 1 if neither has any."""
+    both = f"(size({keys[0]}) + size({keys[1]}))"
+    return F.expr(f"if({both} = 0, 1.0D, 1 - size({differing}) / {both})")
+
+
+def _only(differing: str, sign: int) -> Column:
+    return F.expr(f"array_sort(transform(filter({differing}, e -> e.sign = {sign}), e -> e.key))")
 
 
 def compare_versions(versions: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Fingerprints of a text and an edited text, and how like the text is to that and to another one.
 
     ``versions`` has doc_id, text, edited and other.  Returns doc_id, fingerprint, edited_fingerprint,
-    near_edited and near_other (0 to 1), with the columns named in ``keep`` after doc_id.  Equal texts have equal fingerprints.  Null counts as empty;
+    near_edited and near_other (0 to 1), with the columns named in ``keep`` after doc_id, and the digests of paragraphs
+    that were added and removed on the way from the text to each of the others (edited_added, edited_removed,
+    other_added and other_removed).  Equal texts have equal fingerprints.  Null counts as empty;
     two texts without words are wholly alike; repeated rows are returned as given; an empty table
     gives an empty result.
     """
@@ -100,7 +113,9 @@ def compare_versions(versions: DataFrame, keep: list[str] | None = None) -> Data
     df = versions.select(*own, *[F.coalesce(c, F.lit("")).alias(c) for c in names])
     df = df.select(*own, *[digests(c).alias(f"{c}_keys") for c in names])
     df = df.select("*", *[fingerprint_cells(f"{c}_keys").alias(f"{c}_cells") for c in names])
+    df = df.select("*", *[differing(("text_keys", f"{c}_keys"), ("text_cells", f"{c}_cells")).alias(f"{c}_differing") for c in names[1:]])
     return df.select(
         *own, as_text("text_cells").alias("fingerprint"), as_text("edited_cells").alias("edited_fingerprint"),
-        *[likeness(("text_keys", f"{c}_keys"), ("text_cells", f"{c}_cells")).alias(f"near_{c}") for c in names[1:]],
+        *[likeness(("text_keys", f"{c}_keys"), f"{c}_differing").alias(f"near_{c}") for c in names[1:]],
+        *[_only(f"{c}_differing", sign).alias(f"{c}_{how}") for c in names[1:] for how, sign in (("added", -1), ("removed", 1))],
     )

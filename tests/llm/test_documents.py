@@ -217,6 +217,17 @@ def test_fingerprint_likeness_is_the_shared_share(spark):
         assert (r.fingerprint == r.edited_fingerprint) == (a == b)
 
 
+def test_fingerprints_give_the_differing_digests(spark):
+    # A small edit, a large one, and one that needs many tables.
+    lines = [([1, 2, 3], [1, 4, 3]), (range(40), range(20, 70)), (range(900), range(3, 903)), ([], [1]), ([5], [5])]
+    df = spark.createDataFrame([(i, *("\n".join(map(str, v)) for v in (a, b, a))) for i, (a, b) in enumerate(lines)], "doc_id long, text string, edited string, other string")
+    digest = {r.n: r.d for r in spark.range(1000).selectExpr("int(id) n", "xxhash64(string(id)) d").collect()}
+    for r in fingerprints.compare_versions(df).collect():
+        a, b = map(set, lines[r.doc_id])
+        assert r.edited_added == sorted(digest[n] for n in b - a) and r.edited_removed == sorted(digest[n] for n in a - b)
+        assert r.other_added == r.other_removed == []
+
+
 def labelled(spark, bad):
     rows = []
     for i in range(400):
