@@ -141,15 +141,24 @@ def unit_level_counts(fc: DataFrame) -> DataFrame:
     return fc.groupBy("campus", "nivel_pretendido").agg(F.sum("n").cast("long").alias("n"))
 
 
+#: Levels that one row of the crosstab's grid holds, on average, before it is unfolded.
+LEVELS_PER_CHUNK = 1000
+
+
 def unit_level_crosstab(fc: DataFrame) -> DataFrame:
     """Unit-by-level counts in long form over every unit and level seen in the fact, zero-filled.
 
     A level that matches no rule keeps its own text, so there may be many.  They stay in the
-    cluster: each unit is given the set of all levels, and the counts are joined to these pairs.
+    cluster: the levels are dealt over chunks, each unit is paired with every chunk, and the counts are
+    joined to the unfolded pairs.
     """
     counts = unit_level_counts(fc)
-    levels = fc.agg(F.collect_set("nivel_pretendido").alias("levels")).select("levels").scalar()
-    grid = fc.select("campus").distinct().select("campus", F.explode(levels).alias("nivel_pretendido"))
+    levels = fc.select("nivel_pretendido").where("nivel_pretendido is not null").distinct()
+    chunks = levels.count() // LEVELS_PER_CHUNK + 1
+    chunk = F.pmod(F.xxhash64("nivel_pretendido"), F.lit(chunks)).cast("int").alias("chunk")
+    dealt = levels.groupBy(chunk).agg(F.collect_list("nivel_pretendido").alias("levels"))
+    units = fc.select("campus").distinct().select("campus", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
+    grid = units.join(dealt, "chunk").select("campus", F.explode("levels").alias("nivel_pretendido"))
     return grid.join(counts, ["campus", "nivel_pretendido"], "left").select(
         "campus", "nivel_pretendido", F.coalesce("n", F.lit(0)).cast("long").alias("n")
     )

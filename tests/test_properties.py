@@ -46,3 +46,12 @@ def test_pseudonyms_depend_only_on_salt_and_id(spark):
     one = {r[0] for r in fact_ops.build_fact(batch.where(F.col("id") == "7"), "s1").select("id_anonimo").collect()}
     two = {r[0] for r in fact_ops.build_fact(batch.where(F.col("id") == "7"), "s2").select("id_anonimo").collect()}
     assert len(one) <= 1 and (not one or one != two)
+
+
+def test_crosstab_of_many_levels_gathers_them_in_no_single_row(spark):
+    rows = [(f"u{i % 3}", f"level {i}", i + 1) for i in range(2500)] + [("u3", None, 5)]
+    table = coverage.unit_level_crosstab(spark.createDataFrame(rows, "campus string, nivel_pretendido string, n long"))
+    assert "subquery" not in table._jdf.queryExecution().toString().lower()
+    want = {(f"u{u}", f"level {i}", i + 1 if u == i % 3 else 0) for u in range(4) for i in range(2500)}
+    got = [tuple(r) for r in table.collect()]
+    assert len(got) == len(want) and set(got) == want
