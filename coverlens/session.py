@@ -33,21 +33,20 @@ def local_session(app: str = "coverlens", cores: str = "*", shuffle_partitions:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for written intermediates, results and stored batches.
 
-    On a cluster this setting must name storage that every executor can reach.
-    Only a local session without the setting gets a fresh folder of its own.
+    It is the one named by ``spark.checkpoint.dir``, or else the one given to ``SparkContext.setCheckpointDir``.
+    On a cluster either must name storage that every executor can reach.  Only a local session with
+    neither gets a fresh folder of its own, which later calls find again.
     """
-    key = "spark.checkpoint.dir"
-    path = spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
-    if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"{key} must name a shared folder on a cluster")
-        path = tempfile.mkdtemp(prefix="coverlens-shared-")
-        spark.conf.set(key, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    context = spark.sparkContext
+    named = context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="coverlens-shared-"))
+    # Spark checkpoints to a folder of the session's own inside the one it was given.
+    return (named or context.getCheckpointDir().rstrip("/").rpartition("/")[0]).rstrip("/")
 
 
 def fresh_subdir(spark: SparkSession, kind: str) -> str:

@@ -8,10 +8,7 @@ from coverlens.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(app="coverlens-tests", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="coverlens-test-"))
-    yield s
+    yield local_session(app="coverlens-tests", shuffle_partitions=8)
 
 
 @pytest.fixture(scope="session")
