@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlens.llm import html_text, mixing, packing, pii, quality, simhash, vector_groups
+from coverlens.llm import html_text, mixing, nearest_vectors, packing, periodic_runs, pii, quality, simhash, vector_groups
 from coverlens.llm.toxicity import score_documents
 
 
@@ -55,3 +55,20 @@ def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract(read(spark, tables_dir, "pages"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product found for every twentieth vector."""
+    return nearest_vectors.nearest_vectors(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def run_digest(found: DataFrame) -> DataFrame:
+    """Per document, the number of its periodic runs, the longest of them, and digests of all runs and of the collapsed text."""
+    first = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), F.concat(r["period"].cast("string"), F.lit("\n"))))
+    length = -F.col("first.shorter")
+    return found.withColumn("first", first).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "first.start", length.alias("length"), "first.period",
+        F.floor(1000 * length / F.col("first.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
