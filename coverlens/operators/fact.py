@@ -102,6 +102,35 @@ def normalize_roster(
     return r.select("id_anonimo", "campus", labels.unit_type("campus", prof).alias("tipo_campus"), "cargo", "classe_cargo")
 
 
+def count_labels(rows: DataFrame, keys=(), prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
+    """Elements counted by ``keys`` and every published dimension, without building the fact.
+
+    ``rows`` holds the public fields ``lotacao, cargo, nivel``, one row per element.  Equal raw texts are counted first,
+    so the label rules run once for each combination of texts that occurs, not once for each row.
+    """
+    raw = rows.groupBy(*keys, "lotacao", F.col("cargo").alias("_cargo"), "nivel").agg(F.count("*").alias("_n"))
+    labelled = raw.select(
+        *keys, "_n",
+        labels.unit_code("lotacao", prof).alias("campus"),
+        labels.job_title("_cargo", prof).alias("cargo"),
+        labels.job_grade("_cargo", prof).alias("classe_cargo"),
+        labels.level("nivel", prof).alias("nivel_pretendido"),
+    )
+    labelled = labelled.withColumn("tipo_campus", labels.unit_type("campus", prof)).withColumn("nivel_reconhecido", F.col("nivel_pretendido"))
+    return labelled.groupBy(*keys, *FACT_DIMS).agg(F.sum("_n").cast("long").alias("n"))
+
+
+def count_roster_labels(roster: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
+    """Roster rows, repeats included, counted by unit, unit type, job and grade; equal raw cells are counted first."""
+    cells = [labels.blank_cell_to_nan(c, prof).alias(f"_{c}") for c in ("campus", "cargo")]
+    raw = roster.groupBy(*cells).agg(F.count("*").alias("_n"))
+    labelled = raw.select(
+        "_n", labels.unit_code("_campus", prof).alias("campus"),
+        labels.job_title("_cargo", prof).alias("cargo"), labels.job_grade("_cargo", prof).alias("classe_cargo"),
+    ).withColumn("tipo_campus", labels.unit_type("campus", prof))
+    return labelled.groupBy(*ROSTER_DIMS).agg(F.sum("_n").cast("long").alias("n"))
+
+
 def fact_counts(fact: DataFrame) -> DataFrame:
     """Fact rows counted by every published dimension; all aggregates are sums over it.
 

@@ -9,17 +9,9 @@ from coverlens import profile as P
 from coverlens.functions import labels
 from coverlens.functions.rates import pct
 from coverlens.operators.coverage import UNIT_KEYS
-from coverlens.operators.fact import with_jobs
 from coverlens.sources import landing
 
 
-def accepted_elements(manifest: DataFrame, pages: DataFrame, records: DataFrame) -> DataFrame:
-    """Public fields of the distinct elements of every accepted batch, with the batch id."""
-    acc = manifest.where(F.col("accepted")).select("snapshot_id")
-    el = landing.element_rows(pages, records)
-    return el.join(acc, "snapshot_id", "left_semi")
-
-
 def duplicate_ids(pages: DataFrame, records: DataFrame) -> DataFrame:
     """Ids found at two or more elements of one batch (exact copies of an element do not count)."""
     el = landing.element_rows(pages, records)
@@ -27,26 +19,22 @@ def duplicate_ids(pages: DataFrame, records: DataFrame) -> DataFrame:
     return ids.groupBy("snapshot_id", "id").agg(F.count("*").alias("n")).where(F.col("n") >= 2)
 
 
-def coverage_history(
-    manifest: DataFrame, pages: DataFrame, records: DataFrame, roster_units: DataFrame,
-    prof: P.Profile = P.DEFAULT_PROFILE,
-) -> DataFrame:
+def accepted_batches(manifest: DataFrame) -> DataFrame:
+    return manifest.where(F.col("accepted")).select("snapshot_id", "collected_at")
+
+
+def coverage_history(manifest: DataFrame, counts: DataFrame, roster: DataFrame) -> DataFrame:
     """Unit coverage of every accepted batch against one roster.
 
-    ``roster_units`` holds roster counts by (campus, tipo_campus) in ``n``.  The
-    roster units are repeated for each accepted batch with an ``explode`` of the
-    batch ids (one per landed batch, brought from the manifest), then matched to
-    the batch's own unit counts with a full outer equi-join.
+    ``counts`` holds each batch's records by published labels in ``n``, ``roster`` the roster's.  The roster's units
+    are repeated for each accepted batch, then matched to the batch's own units with a full outer equi-join.
     """
-    acc = manifest.where(F.col("accepted")).select("snapshot_id", "collected_at")
-    ids = [r[0] for r in acc.select("snapshot_id").orderBy("snapshot_id").collect()]
-    el = accepted_elements(manifest, pages, records)
-    code = labels.unit_code("lotacao", prof)
-    f = el.select("snapshot_id", code.alias("campus")).withColumn("tipo_campus", labels.unit_type("campus", prof))
-    fc = f.groupBy("snapshot_id", *UNIT_KEYS).agg(F.count("*").alias("total_processos"))
+    acc = accepted_batches(manifest)
+    fc = counts.groupBy("snapshot_id", *UNIT_KEYS).agg(F.sum("n").alias("total_processos"))
     batch_n = fc.groupBy("snapshot_id").agg(F.sum("total_processos").alias("batch_n"))
-    ids_arr = F.array(*[F.lit(i).cast("long") for i in ids]) if ids else F.array().cast("array<bigint>")
-    rc = roster_units.select(F.explode(ids_arr).alias("snapshot_id"), *UNIT_KEYS, F.col("n").alias("total_ativos"))
+    ids = F.array(*[F.lit(r[0]) for r in acc.select("snapshot_id").orderBy("snapshot_id").collect()]).cast("array<bigint>")
+    units = roster.groupBy(*UNIT_KEYS).agg(F.sum("n").alias("total_ativos"))
+    rc = units.select(F.explode(ids).alias("snapshot_id"), *UNIT_KEYS, "total_ativos")
     j = fc.join(rc, ["snapshot_id", *UNIT_KEYS], "full").join(batch_n, "snapshot_id", "left").join(acc, "snapshot_id", "left")
     n = F.coalesce(F.col("total_processos"), F.lit(0)).cast("long")
     a = F.coalesce(F.col("total_ativos"), F.lit(0)).cast("long")
@@ -58,21 +46,16 @@ def coverage_history(
 
 
 def institution_history(
-    manifest: DataFrame, pages: DataFrame, records: DataFrame, roster_rows: int,
-    prof: P.Profile = P.DEFAULT_PROFILE,
+    manifest: DataFrame, counts: DataFrame, roster_rows: int, prof: P.Profile = P.DEFAULT_PROFILE
 ) -> DataFrame:
     """Institution-wide totals of every accepted batch against one roster size."""
-    acc = manifest.where(F.col("accepted")).select("snapshot_id", "collected_at")
-    el = accepted_elements(manifest, pages, records)
-    f = el.select("snapshot_id", labels.unit_code("lotacao", prof).alias("campus"), F.col("cargo").alias("cargo_raw"))
-    f = with_jobs(f, "cargo_raw", prof).select("snapshot_id", "campus", "cargo")
-    per = f.groupBy("snapshot_id").agg(
-        F.count("*").alias("total_processos"),
+    per = counts.groupBy("snapshot_id").agg(
+        F.sum("n").alias("total_processos"),
         F.count_distinct("campus").alias("total_campi"),
         F.count_distinct("cargo").alias("total_cargos"),
     )
     population = roster_rows if roster_rows > 0 else prof.default_population
-    j = acc.join(per, "snapshot_id", "left")
+    j = accepted_batches(manifest).join(per, "snapshot_id", "left")
     tp = F.coalesce(F.col("total_processos"), F.lit(0)).cast("long")
     ta = F.lit(population).cast("long")
     return j.select(
@@ -84,20 +67,17 @@ def institution_history(
     )
 
 
-def new_applications(
-    manifest: DataFrame, pages: DataFrame, records: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE
-) -> DataFrame:
+def new_applications(manifest: DataFrame, elements: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
     """Per accepted batch and unit: ids new since the previous accepted batch, and ids gone.
 
     Batches are ordered by collection time (null times left out), ties by id;
     the previous batch comes from a window over the manifest, one row per batch.
-    The set differences are anti-joins on (batch, id).
+    The set differences are anti-joins on (batch, id).  ``elements`` holds the records of the accepted batches.
     """
     acc = manifest.where(F.col("accepted") & F.col("collected_at").isNotNull()).select("snapshot_id", "collected_at")
     order = Window.orderBy("collected_at", "snapshot_id")
     pairs = acc.select("snapshot_id", F.lag("snapshot_id").over(order).alias("prev_id"))
-    el = landing.element_rows(pages, records).join(acc, "snapshot_id", "left_semi")
-    el = el.where(F.col("id").isNotNull() & (F.col("id") != F.lit("")))
+    el = elements.where(F.col("id").isNotNull() & (F.col("id") != F.lit("")))
     ids = el.select("snapshot_id", "id", labels.unit_code("lotacao", prof).alias("campus"))
     ids = ids.groupBy("snapshot_id", "id").agg(F.min("campus").alias("campus"))
     cur = ids.join(pairs, "snapshot_id", "inner")
@@ -193,26 +173,17 @@ def late_batches(snapshots: DataFrame) -> DataFrame:
 
 
 def grade_history(
-    manifest: DataFrame, pages: DataFrame, records: DataFrame, roster_grades: DataFrame,
-    prof: P.Profile = P.DEFAULT_PROFILE,
+    manifest: DataFrame, counts: DataFrame, roster: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE
 ) -> DataFrame:
     """Roster size, applications and uptake for grades C, D and E in every accepted batch.
 
-    ``roster_grades`` holds roster counts by ``classe_cargo`` in ``n``.  The grid
-    of accepted batches and the three grades is generated from the batch ids
-    (one per landed batch) and the grade list, then matched to counts by key.
+    ``counts`` and ``roster`` are as in ``coverage_history``.  Every accepted batch has a row for each grade.
     """
     grades = list(prof.grades)
-    acc = manifest.where(F.col("accepted")).select("snapshot_id", "collected_at")
-    el = accepted_elements(manifest, pages, records)
-    f = el.select("snapshot_id", labels.job_grade("cargo", prof).alias("classe_cargo")).where(
-        F.col("classe_cargo").isin(*grades)
-    )
-    fc = f.groupBy("snapshot_id", "classe_cargo").agg(F.count("*").alias("total_avaliados"))
-    grid = acc.select("snapshot_id", "collected_at", F.explode(F.array(*[F.lit(g) for g in grades])).alias("classe_cargo"))
-    j = grid.join(fc, ["snapshot_id", "classe_cargo"], "left").join(
-        roster_grades.select("classe_cargo", F.col("n").alias("total_ativos")), "classe_cargo", "left"
-    )
+    fc = counts.where(F.col("classe_cargo").isin(*grades)).groupBy("snapshot_id", "classe_cargo").agg(F.sum("n").alias("total_avaliados"))
+    rc = roster.groupBy("classe_cargo").agg(F.sum("n").alias("total_ativos"))
+    grid = accepted_batches(manifest).select("*", F.explode(F.array(*[F.lit(g) for g in grades])).alias("classe_cargo"))
+    j = grid.join(fc, ["snapshot_id", "classe_cargo"], "left").join(rc, "classe_cargo", "left")
     v = F.coalesce(F.col("total_avaliados"), F.lit(0)).cast("long")
     a = F.coalesce(F.col("total_ativos"), F.lit(0)).cast("long")
     return j.select(
@@ -221,12 +192,7 @@ def grade_history(
     )
 
 
-def unit_level_history(
-    manifest: DataFrame, pages: DataFrame, records: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE
-) -> DataFrame:
+def unit_level_history(manifest: DataFrame, counts: DataFrame) -> DataFrame:
     """Applications of every accepted batch by unit and requested level; only pairs that occur have a row."""
-    acc = manifest.where(F.col("accepted")).select("snapshot_id", "collected_at")
-    per = accepted_elements(manifest, pages, records).groupBy(
-        "snapshot_id", labels.unit_code("lotacao", prof).alias("campus"), labels.level("nivel", prof).alias("nivel_pretendido")
-    ).agg(F.count("*").alias("n"))
-    return per.join(acc, "snapshot_id").select("snapshot_id", "collected_at", "campus", "nivel_pretendido", "n")
+    per = counts.groupBy("snapshot_id", "campus", "nivel_pretendido").agg(F.sum("n").cast("long").alias("n"))
+    return per.join(accepted_batches(manifest), "snapshot_id").select("snapshot_id", "collected_at", "campus", "nivel_pretendido", "n")

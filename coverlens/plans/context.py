@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coverlens import profile as P
 from coverlens.functions.privacy import draw_salt
 from coverlens.operators import fact as fact_ops
+from coverlens.plans.landing import Landing
 from coverlens.session import materialize
 from coverlens.sources import landing
 from coverlens.sources.tables import Tables
@@ -34,22 +35,24 @@ def iso_utc(ts: datetime | None) -> str | None:
 
 @dataclass
 class Batch:
-    """The chosen batch and everything derived from it that several outputs share."""
+    """The chosen batch and everything derived from it that several outputs share.
+
+    With ``use_roster`` off the roster is never read, and the batch counts as one without a roster.
+    """
 
     tables: Tables
-    manifest: DataFrame
     chosen: Row | None
     salt: str
     run_time: datetime
     prof: P.Profile = P.DEFAULT_PROFILE
+    use_roster: bool = True
+    stored: DataFrame | None = None
     _fact: DataFrame | None = None
     _fc: DataFrame | None = None
     _rc: DataFrame | None = None
     _fact_rows: int = 0
     _roster_rows: int = 0
     _counted: bool = False
-    _roster_norm: DataFrame | None = None
-    _titles: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -65,29 +68,25 @@ class Batch:
         c = None if self.chosen is None else self.chosen["collected_at"]
         return c if c is not None else self.run_time
 
-    def rows(self) -> DataFrame:
-        """Public fields of the chosen batch's rows, exact copies not yet removed."""
-        pages, records = self.tables.pages(), self.tables.records()
-        if self.chosen is None:
-            return landing.public_fields(records).limit(0)
-        return landing.batch_rows(pages, records, self.snapshot_id)
-
     def records(self) -> DataFrame:
-        """Public fields of the chosen batch's elements (no rows when no batch is accepted)."""
-        return landing.elements(self.rows())
+        """Public fields of the chosen batch's elements (no rows when no batch is accepted).
+
+        They come from the batch's own stored files where it was landed, else from the landed tables.
+        """
+        if self.chosen is None:
+            return landing.public_fields(self.tables.records()).limit(0)
+        if self.stored is not None:
+            return self.stored
+        return landing.elements(landing.batch_rows(self.tables.pages(), self.tables.records(), self.snapshot_id))
 
     def fact(self) -> DataFrame:
-        """The anonymised fact: rows normalised first, then exact copies removed.
+        """The anonymised fact, one row per element.
 
-        Copies of an element are equal in every field, so removing equal
-        normalised rows (keyed by page and position) keeps exactly one per
-        element, and the shuffle carries short clean labels, not raw text.
+        The batch is scanned once: its public fields are written, as the job titles are read from
+        them first, to clean each distinct title once, and then all rows.
         """
         if self._fact is None:
-            keyed = fact_ops.build_fact(
-                self.rows(), self.salt, self.prof, keep=landing.ELEMENT_KEY, titles=self.titles()
-            )
-            self._fact = keyed.distinct().drop(*landing.ELEMENT_KEY)
+            self._fact = fact_ops.build_fact(materialize(self.records()), self.salt, self.prof)
         return self._fact
 
     def count_tables(self, fact: DataFrame | None = None) -> None:
@@ -95,22 +94,21 @@ class Batch:
 
         The two grouped counts are stacked with a source tag, written once to
         the shared folder and split again; one small aggregate then gives both
-        totals.  ``fact`` replaces the batch's own fact, e.g. a fact read back
+        totals.  ``fact`` replaces the batch's own records, e.g. a fact read back
         after it was written.
         """
-        src = fact if fact is not None else self.fact()
-        parts = [fact_ops.fact_counts(src).withColumn("source", F.lit("fact"))]
-        rn = self.roster_norm()
-        if rn is not None:
-            parts.append(fact_ops.roster_counts(rn).withColumn("source", F.lit("roster")))
-        stacked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+        counts = fact_ops.fact_counts(fact) if fact is not None else fact_ops.count_labels(self.records(), prof=self.prof)
+        stacked = counts.withColumn("source", F.lit("fact"))
+        roster = self.tables.roster() if self.use_roster else None
+        if roster is not None:
+            staff = fact_ops.count_roster_labels(roster, self.prof).withColumn("source", F.lit("roster"))
+            stacked = stacked.unionByName(staff, allowMissingColumns=True)
         both = materialize(stacked)
         totals = {r["source"]: int(r["n"] or 0) for r in both.groupBy("source").agg(F.sum("n").alias("n")).collect()}
         self._fc = both.where(F.col("source") == F.lit("fact")).select(*fact_ops.FACT_DIMS, "n")
         self._fact_rows = totals.get("fact", 0)
         self._roster_rows = totals.get("roster", 0)
-        has_roster = rn is not None and self._roster_rows > 0
-        self._rc = both.where(F.col("source") == F.lit("roster")).select(*fact_ops.ROSTER_DIMS, "n") if has_roster else None
+        self._rc = both.where(F.col("source") == F.lit("roster")).select(*fact_ops.ROSTER_DIMS, "n") if self._roster_rows else None
         self._counted = True
 
     def fact_counts(self) -> DataFrame:
@@ -123,22 +121,6 @@ class Batch:
             self.count_tables()
         return self._fact_rows
 
-    def titles(self) -> DataFrame:
-        """One cleaned-title map for the batch's and the roster's raw job titles."""
-        if self._titles is None:
-            raw = self.rows().select(F.col("cargo").alias("cargo_raw"))
-            r = self.tables.roster()
-            if r is not None:
-                raw = raw.unionByName(fact_ops.roster_titles(r, self.prof))
-            self._titles = fact_ops.title_map(raw, "cargo_raw", self.prof)
-        return self._titles
-
-    def roster_norm(self) -> DataFrame | None:
-        if self._roster_norm is None:
-            r = self.tables.roster()
-            self._roster_norm = None if r is None else fact_ops.normalize_roster(r, self.prof, self.titles())
-        return self._roster_norm
-
     def roster_counts(self) -> DataFrame | None:
         """Roster counts, or None when there is no roster or it has no rows."""
         if not self._counted:
@@ -157,13 +139,15 @@ def batch_counts(tables: Tables) -> DataFrame:
     A batch can still gain records and pages after it was first seen, so no earlier count is trusted.
     Only the keys of the records are scanned: two narrow columns.
     """
-    return materialize(landing.batch_stats(tables.pages(), tables.records()))
+    return materialize(landing.batch_stats(tables.pages(), landing.page_element_counts(tables.records())))
 
 
 def manifest_of(tables: Tables) -> DataFrame:
-    return landing.land_collection(
-        tables.snapshots(), tables.pages(), tables.records(), stats=batch_counts(tables)
-    )
+    """The manifest: the recorded one while the tables' files are those last landed, else from counts taken anew."""
+    store = Landing(tables.spark, tables.base)
+    if store.is_current():
+        return store.manifest()
+    return landing.land_collection(tables.snapshots(), batch_counts(tables))
 
 
 def choose_batch(manifest: DataFrame) -> Row | None:
@@ -173,19 +157,23 @@ def choose_batch(manifest: DataFrame) -> Row | None:
 
 
 def open_batch(
-    spark: SparkSession, tables_dir: str, salt: str | None = None, prof: P.Profile = P.DEFAULT_PROFILE
+    spark: SparkSession, tables_dir: str, salt: str | None = None, prof: P.Profile = P.DEFAULT_PROFILE, use_roster: bool = True
 ) -> Batch:
     """Pick the latest accepted batch of the landed tables under ``tables_dir``."""
-    tables = Tables(spark, tables_dir)
+    tables, store = Tables(spark, tables_dir), Landing(spark, tables_dir)
     manifest = manifest_of(tables)
     chosen = choose_batch(manifest)
+    stored = None
+    if chosen is not None and "version" in manifest.columns:
+        stored = store.batch(manifest.where(F.col("snapshot_id") == chosen["snapshot_id"]).first())
     return Batch(
         tables=tables,
-        manifest=manifest,
         chosen=chosen,
         salt=salt if salt is not None else draw_salt(),
         run_time=datetime.now(timezone.utc),
         prof=prof,
+        use_roster=use_roster,
+        stored=stored,
     )
 
 
@@ -204,7 +192,6 @@ def open_sample_batch(
     rows = samples.orderBy(F.col("landed_at").desc(), F.col("snapshot_id").desc()).limit(1).collect()
     return Batch(
         tables=tables,
-        manifest=manifest_of(tables),
         chosen=rows[0] if rows else None,
         salt=draw_salt(),
         run_time=datetime.now(timezone.utc),

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlens import schemas
 from coverlens.operators import coverage
 from coverlens.operators import fact as fact_ops
 from coverlens.plans.context import open_batch
+from coverlens.plans.landing import Landing, land
 from coverlens.session import materialize
 from coverlens.sources import landing
 from coverlens.sources.tables import Tables
@@ -23,8 +25,6 @@ from coverlens.sources.tables import Tables
 
 def land_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every batch (records of accepted ones stored by batch) and return its manifest rows."""
-    from coverlens.plans.landing import land
-
     return land(spark, tables_dir)
 
 
@@ -49,7 +49,7 @@ def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_snapshot_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Public raw fields of the chosen batch's records, the input of the fact."""
-    b = open_batch(spark, tables_dir)
+    b = open_batch(spark, tables_dir, use_roster=False)
     return b.records().select(
         "id", "lotacao", "cargo", "nivel", F.lit(b.collected_at).cast("timestamp").alias("collected_at")
     )
@@ -81,13 +81,8 @@ def level_normalization_strict(spark: SparkSession, tables_dir: str) -> DataFram
 
 def normalized_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The roster with units and jobs normalised; empty when there is no roster."""
-    t = Tables(spark, tables_dir)
-    r = t.roster()
-    if r is None:
-        from coverlens import schemas
-
-        r = spark.createDataFrame([], schemas.STAFF_ROSTER)
-    return fact_ops.normalize_roster(r)
+    r = Tables(spark, tables_dir).roster()
+    return fact_ops.normalize_roster(r if r is not None else spark.createDataFrame([], schemas.STAFF_ROSTER))
 
 
 def pseudonymize_ids(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
@@ -99,7 +94,7 @@ def pseudonymize_ids(spark: SparkSession, tables_dir: str, salt: str | None = No
 
 def anonymized_fact(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
     """The anonymised fact of the chosen batch: one row per record, nothing private."""
-    return open_batch(spark, tables_dir, salt=salt).fact()
+    return open_batch(spark, tables_dir, salt=salt, use_roster=False).fact()
 
 
 # Aggregates --------------------------------------------------------------------------------------
@@ -107,16 +102,13 @@ def anonymized_fact(spark: SparkSession, tables_dir: str, salt: str | None = Non
 
 def fact_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows counted by every published dimension."""
-    return open_batch(spark, tables_dir).fact_counts()
+    return open_batch(spark, tables_dir, use_roster=False).fact_counts()
 
 
 def roster_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roster rows counted by unit, type, job and grade."""
-    t = Tables(spark, tables_dir)
-    r = t.roster()
-    if r is None:
-        return normalized_roster(spark, tables_dir).groupBy(*fact_ops.ROSTER_DIMS).count().withColumnRenamed("count", "n")
-    return fact_ops.roster_counts(fact_ops.normalize_roster(r))
+    r = Tables(spark, tables_dir).roster()
+    return fact_ops.count_roster_labels(r if r is not None else spark.createDataFrame([], schemas.STAFF_ROSTER))
 
 
 def unit_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +122,7 @@ def unit_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unit_coverage_without_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unit: applications and share, with no roster read."""
-    b = open_batch(spark, tables_dir)
+    b = open_batch(spark, tables_dir, use_roster=False)
     return coverage.unit_coverage_without_roster(b.fact_counts(), b.fact_rows())
 
 
@@ -154,12 +146,12 @@ def job_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def job_totals_without_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applications per job and grade, with no roster read."""
-    return coverage.job_totals_without_roster(open_batch(spark, tables_dir).fact_counts())
+    return coverage.job_totals_without_roster(open_batch(spark, tables_dir, use_roster=False).fact_counts())
 
 
 def job_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applications per job, grade, level requested and level granted."""
-    return coverage.job_level_counts(open_batch(spark, tables_dir).fact_counts())
+    return coverage.job_level_counts(open_batch(spark, tables_dir, use_roster=False).fact_counts())
 
 
 def institution_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,12 +168,12 @@ def grade_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value counts of requested level, unit type and grade."""
-    return coverage.distributions(open_batch(spark, tables_dir).fact_counts())
+    return coverage.distributions(open_batch(spark, tables_dir, use_roster=False).fact_counts())
 
 
 def unit_level_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit-by-level counts over the units and levels seen, zero-filled, in long form."""
-    return coverage.unit_level_crosstab(open_batch(spark, tables_dir).fact_counts())
+    return coverage.unit_level_crosstab(open_batch(spark, tables_dir, use_roster=False).fact_counts())
 
 
 # Landing checks and history -----------------------------------------------------------------------
@@ -190,7 +182,6 @@ def unit_level_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
 def completeness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch with pages: records collected against the count the API declared."""
     from coverlens.operators import quality
-
     from coverlens.plans.context import batch_counts
 
     return quality.completeness(batch_counts(Tables(spark, tables_dir)))
@@ -220,38 +211,35 @@ def late_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.late_batches(Tables(spark, tables_dir).snapshots())
 
 
+def _history(spark: SparkSession, tables_dir: str):
+    """The manifest and every accepted batch's counts, brought up to date, and the roster's counts."""
+    store = Landing(spark, tables_dir)
+    counts = store.label_counts()
+    return store.manifest(), counts, roster_counts(spark, tables_dir)
+
+
 def coverage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit coverage for every accepted batch."""
     from coverlens.operators import history
-    from coverlens.plans.context import manifest_of
 
-    t = Tables(spark, tables_dir)
-    r = t.roster()
-    if r is None:
-        units = spark.createDataFrame([], "campus string, tipo_campus string, n long")
-    else:
-        units = fact_ops.normalize_roster(r).groupBy("campus", "tipo_campus").count().withColumnRenamed("count", "n")
-    return history.coverage_history(manifest_of(t), t.pages(), t.records(), units)
+    return history.coverage_history(*_history(spark, tables_dir))
 
 
 def institution_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Institution-wide coverage for every accepted batch."""
     from coverlens.operators import history
-    from coverlens.plans.context import manifest_of
 
-    t = Tables(spark, tables_dir)
-    r = t.roster()
-    roster_rows = 0 if r is None else r.count()
-    return history.institution_history(manifest_of(t), t.pages(), t.records(), roster_rows)
+    manifest, counts, roster = _history(spark, tables_dir)
+    return history.institution_history(manifest, counts, roster.agg(F.sum("n")).first()[0] or 0)
 
 
 def new_applications_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted batch and unit: applications new since the previous batch, and those gone."""
     from coverlens.operators import history
-    from coverlens.plans.context import manifest_of
 
-    t = Tables(spark, tables_dir)
-    return history.new_applications(manifest_of(t), t.pages(), t.records())
+    store = Landing(spark, tables_dir)
+    records = store.accepted_records()
+    return history.new_applications(store.manifest(), records)
 
 
 def approx_distinct_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,7 +384,7 @@ def modal_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequent requested level and its share of all applications."""
     from coverlens.operators import explore
 
-    b = open_batch(spark, tables_dir)
+    b = open_batch(spark, tables_dir, use_roster=False)
     return explore.modal_level(coverage.distributions(b.fact_counts()), b.fact_rows())
 
 
@@ -404,7 +392,7 @@ def distribution_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each value's share within its dimension."""
     from coverlens.operators import explore
 
-    return explore.distribution_shares(coverage.distributions(open_batch(spark, tables_dir).fact_counts()))
+    return explore.distribution_shares(coverage.distributions(open_batch(spark, tables_dir, use_roster=False).fact_counts()))
 
 
 def summary_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -558,21 +546,13 @@ def dashboard_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uptake of grades C, D and E for every accepted batch, against one roster."""
     from coverlens.operators import history
-    from coverlens.plans.context import manifest_of
 
-    t = Tables(spark, tables_dir)
-    r = t.roster()
-    if r is None:
-        grades = spark.createDataFrame([], "classe_cargo string, n long")
-    else:
-        grades = fact_ops.normalize_roster(r).groupBy("classe_cargo").count().withColumnRenamed("count", "n")
-    return history.grade_history(manifest_of(t), t.pages(), t.records(), grades)
+    return history.grade_history(*_history(spark, tables_dir))
 
 
 def unit_level_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested-level counts per unit for every accepted batch."""
     from coverlens.operators import history
-    from coverlens.plans.context import manifest_of
 
-    t = Tables(spark, tables_dir)
-    return history.unit_level_history(manifest_of(t), t.pages(), t.records())
+    manifest, counts, _ = _history(spark, tables_dir)
+    return history.unit_level_history(manifest, counts)
\ No newline at end of file

@@ -43,30 +43,37 @@ def page_element_counts(records: DataFrame) -> DataFrame:
     return records.select(*ELEMENT_KEY).distinct().groupBy("page_id").agg(F.count("*").alias("n_records"))
 
 
-def batch_stats(pages: DataFrame, records: DataFrame) -> DataFrame:
-    """Per batch with pages: records, pages fetched and the declared count of the lowest page that has one."""
-    per_page = page_element_counts(records)
+def page_digests(records: DataFrame) -> DataFrame:
+    """Number of distinct elements per page, with a digest of their public fields that ignores the order of rows."""
+    el = elements(public_fields(records))
+    return el.groupBy("page_id").agg(F.count("*").alias("n_records"), F.bit_xor(F.xxhash64(*el.columns)).alias("digest"))
+
+
+def batch_stats(pages: DataFrame, per_page: DataFrame) -> DataFrame:
+    """Per batch with pages: records, pages fetched and the declared count of the lowest page that has one.
+
+    ``per_page`` comes from ``page_element_counts``, or from ``page_digests`` to give each batch a digest too.
+    """
     p = pages.select("page_id", "snapshot_id", "page_no", "declared_count").join(per_page, "page_id", "left")
     first_declared = F.min(
         F.when(F.col("declared_count").isNotNull(), F.struct("page_no", "declared_count"))
     ).getField("declared_count")
+    digest = [F.bit_xor("digest").alias("digest")] if "digest" in per_page.columns else []
     return p.groupBy("snapshot_id").agg(
         F.coalesce(F.sum("n_records"), F.lit(0)).cast("long").alias("total_count"),
         F.count("*").alias("pages_fetched"),
         first_declared.alias("declared_count"),
+        *digest,
     )
 
 
-def land_collection(
-    snapshots: DataFrame, pages: DataFrame, records: DataFrame, stats: DataFrame | None = None
-) -> DataFrame:
+def land_collection(snapshots: DataFrame, stats: DataFrame) -> DataFrame:
     """The manifest: one row per landed batch with its counts and acceptance flags.
 
     A batch is complete when no count was declared or the declared count equals
     the records collected, non-empty when it has a record, and accepted when both.
-    ``stats`` may supply the per-batch counts already computed.
+    ``stats`` has the figures of ``batch_stats``; a digest there is kept.
     """
-    stats = stats if stats is not None else batch_stats(pages, records)
     m = snapshots.select("snapshot_id", "collected_at", "source_endpoint", "file_name", "landed_at").join(
         stats, "snapshot_id", "left"
     )
@@ -85,6 +92,7 @@ def land_collection(
         (complete & non_empty).alias("accepted"),
         "file_name",
         "landed_at",
+        *[c for c in stats.columns if c == "digest"],
     )
 
 
@@ -119,15 +127,21 @@ def latest_snapshot(manifest: DataFrame) -> DataFrame:
     )
 
 
-def batch_rows(pages: DataFrame, records: DataFrame, snapshot_id: int) -> DataFrame:
-    """Public fields of one batch's record rows, exact copies still present.
+def rows_of(pages: DataFrame, records: DataFrame) -> DataFrame:
+    """The record rows on some pages, which should be a small part of all.
 
-    The batch filter is a literal on ``api_pages`` (pushed to its scan); the
-    records are then reduced to that batch's pages by a semi-join, which
-    adaptive execution broadcasts when the page list is small.
+    Besides the semi-join, the range of page ids is pushed down to the scan, which skips the files
+    and row groups outside it: pages of one batch are numbered together.
     """
-    batch_pages = pages.where(F.col("snapshot_id") == F.lit(snapshot_id)).select("page_id")
-    return public_fields(records).join(batch_pages, "page_id", "left_semi")
+    ends = pages.agg(F.min("page_id").alias("low"), F.max("page_id").alias("high")).first()
+    if ends["low"] is None:
+        return records.limit(0)
+    return records.where(F.col("page_id").between(ends["low"], ends["high"])).join(pages.select("page_id"), "page_id", "left_semi")
+
+
+def batch_rows(pages: DataFrame, records: DataFrame, snapshot_id: int) -> DataFrame:
+    """Public fields of one batch's record rows, exact copies still present."""
+    return public_fields(rows_of(pages.where(F.col("snapshot_id") == F.lit(snapshot_id)), records))
 
 
 def element_rows(pages: DataFrame, records: DataFrame) -> DataFrame:

@@ -37,6 +37,10 @@ class Tables:
             return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.base)
         return reader.parquet(path)
 
+    def stamp(self, *names: str) -> str:
+        """The state of some tables' files, to tell whether anything was added since."""
+        return " ".join(f"{n}={file_stamp(self.spark, self.path(n))}" for n in names)
+
     def snapshots(self) -> DataFrame:
         return self.read("snapshots", schemas.SNAPSHOTS)
 
@@ -57,14 +61,27 @@ class Tables:
         return self.read("unit_types", schemas.UNIT_TYPES)
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as its calls take it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def is_single_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names one file rather than a folder of part files."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when files of a table are added, removed or replaced; no data is read."""
+    fs, hpath = file_system(spark, path)
+    if not fs.exists(hpath):
+        return "none"
+    held = fs.getContentSummary(hpath)
+    return f"{fs.getFileStatus(hpath).getModificationTime()}/{held.getLength()}/{held.getFileCount()}"
+
+
 def read_optional(spark: SparkSession, path: str, schema, fmt: str = "parquet", **options) -> DataFrame | None:
     """Read a table that may be absent; None when the path does not exist."""
     try:

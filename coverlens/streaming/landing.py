@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlens import schemas
-from coverlens.plans.landing import append_manifest
 from coverlens.session import materialize
-from coverlens.sources import landing
+from coverlens.sources import landing, logs
 from coverlens.sources.tables import Tables
 from coverlens.streaming.common import read_batches, run_to_end, stream_dirs, write_batch
 
@@ -36,6 +35,12 @@ def _land(tables: Tables, name: str, schema, keys, columns, checkpoint_dir: str,
     )
 
 
+def record_manifest(manifest: DataFrame, path: str) -> None:
+    """Record the manifest rows that are new or changed."""
+    known = logs.latest(manifest.sparkSession, path, ["snapshot_id"])
+    logs.append(manifest if known is None else manifest.exceptAll(known.select(manifest.columns)), path)
+
+
 def snapshot_stream_landing(
     spark: SparkSession, tables_dir: str, checkpoint_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
@@ -52,6 +57,6 @@ def snapshot_stream_landing(
     run_to_end(q_records)
     pages = read_batches(spark, f"{out}/pages", schemas.API_PAGES)
     elements = read_batches(spark, f"{out}/records", ELEMENT_SCHEMA)
-    manifest = materialize(landing.land_collection(t.snapshots(), pages, elements))
-    append_manifest(spark, manifest, f"{out}/manifest")
+    manifest = materialize(landing.land_collection(t.snapshots(), landing.batch_stats(pages, landing.page_element_counts(elements))))
+    record_manifest(manifest, f"{out}/manifest")
     return manifest.select(*landing.MANIFEST_COLUMNS)

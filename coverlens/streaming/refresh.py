@@ -28,11 +28,11 @@ def _coverage_for(tables: Tables, seen: DataFrame) -> DataFrame | None:
     """Unit coverage of the latest accepted batch among the manifest rows seen so far."""
     from datetime import datetime, timezone
 
-    manifest = landing.land_collection(seen, tables.pages(), tables.records(), stats=batch_counts(tables))
+    manifest = landing.land_collection(seen, batch_counts(tables))
     chosen = choose_batch(manifest)
     if chosen is None:
         return None
-    b = Batch(tables=tables, manifest=manifest, chosen=chosen, salt=draw_salt(), run_time=datetime.now(timezone.utc))
+    b = Batch(tables=tables, chosen=chosen, salt=draw_salt(), run_time=datetime.now(timezone.utc))
     rc = b.roster_counts()
     if rc is None:
         rc = b.fact_counts().limit(0).select(*fact_ops.ROSTER_DIMS, "n")

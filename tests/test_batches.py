@@ -13,40 +13,8 @@ def _ts(day, hour=0):
 
 
 @pytest.fixture()
-def tables(spark, scratch):
-    # Made-up batches: 1 is the newest stamped file, 2 landed late with an older collection,
-    # 3 is the "latest" copy, 4 is incomplete, 5 is a local sample file with no collection time.
-    snaps = [
-        (1, "https://api/x", _ts(10), "raw_20260110_000000.json", _ts(10, 1)),
-        (2, "https://api/x", _ts(5), "raw_20260105_000000.json", _ts(12)),
-        (3, "https://api/x", _ts(2), "raw_latest.json", _ts(3)),
-        (4, "https://api/x", _ts(20), "raw_20260120_000000.json", _ts(20, 1)),
-        (5, "local_file:/tmp/sample_001.json", None, "sample_001.json", _ts(25)),
-    ]
-    pages = [
-        (10, 1, 1, _ts(10), 2, None, "envelope"), (20, 2, 1, _ts(5), 1, None, "envelope"),
-        (30, 3, 1, _ts(2), None, None, "envelope"), (40, 4, 1, _ts(20), 9, None, "envelope"),
-        (50, 5, 1, _ts(25), None, None, "list"),
-    ]
-
-    def ident(lot):
-        return (None, None, None, lot, "CONTADOR - 701015")
-
-    recs = [
-        (10, 0, "1", ident("X/RE"), ("RSC-VI",)), (10, 1, "2", ident("X/CA"), ("RSC-V",)),
-        (20, 0, "1", ident("X/RE"), ("RSC-VI",)), (30, 0, "7", ident("X/ZN"), (None,)),
-        (40, 0, "1", ident("X/RE"), ("RSC-VI",)), (50, 0, "8", ident("X/CA"), ("ii",)),
-        (50, 1, "9", ident("X/CA"), ("ii",)), (50, 1, "9", ident("X/CA"), ("ii",)),
-    ]
-    roster = [(1, "CONTADOR", "CA"), (2, "CONTADOR", "RE"), (2, "CONTADOR", "RE")]
-    base = f"{scratch}/tables"
-    spark.createDataFrame(snaps, schemas.SNAPSHOTS).write.parquet(f"{base}/snapshots.parquet")
-    spark.createDataFrame(pages, schemas.API_PAGES).write.parquet(f"{base}/api_pages.parquet")
-    rec_ddl = ("page_id long, position int, id string, identificacao struct<nome:string,siape:string,email:string,"
-               "lotacao:string,cargo:string>, requerimento struct<nivel_rsc_pretendido:string>")
-    spark.createDataFrame(recs, rec_ddl).write.parquet(f"{base}/raw_records.parquet")
-    spark.createDataFrame(roster, schemas.STAFF_ROSTER).write.parquet(f"{base}/staff_roster.parquet")
-    return base
+def tables(built_tables):
+    return built_tables
 
 
 def test_latest_copy_wins_then_newest_landing(spark, tables):
@@ -69,15 +37,14 @@ def test_sample_file_refresh(spark, tables):
 
 
 def test_late_records_complete_a_batch(spark, tables):
-    from coverlens.plans.landing import landing_dir_for, recorded_manifest
+    from coverlens.plans.landing import Landing
 
     def flags(df):
         return {r.snapshot_id: (r.total_count, r.accepted) for r in df.collect()}
 
     # A made-up late arrival: batch 4 declared nine records and had one; a second page brings the rest.
-    stored = f"{landing_dir_for(spark, tables)}/manifest"
     assert flags(jobs.land_collection(spark, tables))[4] == (1, False)
-    assert flags(recorded_manifest(spark, stored))[4] == (1, False)
+    assert flags(Landing(spark, tables).manifest())[4] == (1, False)
     page = [(41, 4, 2, _ts(21), None, None, "envelope"), (60, 6, 1, _ts(21), 1, None, "envelope")]
     spark.createDataFrame(page, schemas.API_PAGES).write.mode("append").parquet(f"{tables}/api_pages.parquet")
     old = spark.read.parquet(f"{tables}/raw_records.parquet")
@@ -85,7 +52,7 @@ def test_late_records_complete_a_batch(spark, tables):
     late.write.mode("append").parquet(f"{tables}/raw_records.parquet")
 
     assert flags(jobs.land_collection(spark, tables))[4] == (9, True)
-    assert flags(recorded_manifest(spark, stored))[4] == (9, True)
+    assert flags(Landing(spark, tables).manifest())[4] == (9, True)
     checked = {r.snapshot_id: (r.observed, r.passed) for r in jobs.completeness_check(spark, tables).collect()}
     assert checked[4] == (9, True)
     assert checked[6] == (0, False)  # has a page, but no row among the landed batches

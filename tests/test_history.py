@@ -75,7 +75,7 @@ def test_new_applications(spark):
         RECORD_DDL,
     )
     m = _manifest(spark, [(1, _ts(0), True), (2, _ts(10), True), (3, _ts(5), False)])
-    got = sorted(tuple(r) for r in history.new_applications(m, pages, recs).collect())
+    got = sorted(tuple(r) for r in history.new_applications(m, landing.element_rows(pages, recs).where("snapshot_id <> 3")).collect())
     assert got == [(1, "CA", 1, 0), (1, "ZN", 1, 0), (2, "AB", 1, 0), (2, "CA", 0, 1)]
 
 

@@ -32,10 +32,10 @@ def test_salt_not_in_plan(spark, sf001):
     assert salt not in _plan(df)
 
 
-def test_batch_filter_reaches_page_scan(spark, sf001):
-    b = open_batch(spark, sf001)
-    plan = _plan(b.records())
+def test_page_range_reaches_record_scan(spark, built_tables):
+    plan = _plan(open_batch(spark, built_tables).records())
     assert "PushedFilters: [IsNotNull(snapshot_id), EqualTo(snapshot_id," in plan
+    assert "GreaterThanOrEqual(page_id,30), LessThanOrEqual(page_id,30)" in plan
 
 
 def test_no_pairing_joins_or_python_in_any_job(spark, data_dir):

@@ -64,17 +64,3 @@ def test_round_trip_job(spark, data_dir):
 
     rows = jobs.published_round_trip(spark, f"{data_dir}/sf0.001").collect()
     assert len(rows) == 5 and all(r.same and r.rows_written == r.rows_read for r in rows)
-
-
-def test_landing_stores_accepted_batches_once(spark, data_dir, scratch):
-    from coverlens.plans.landing import land
-
-    tables = f"{data_dir}/sf0.01"
-    first = sorted(tuple(r) for r in land(spark, tables, scratch).collect())
-    again = sorted(tuple(r) for r in land(spark, tables, scratch).collect())
-    assert first == again
-    manifest = spark.read.parquet(f"{scratch}/manifest")
-    assert manifest.count() == len(first)
-    stored = spark.read.parquet(f"{scratch}/records").groupBy("snapshot_id").count().collect()
-    accepted = {r[0]: r[3] for r in first if r[8]}
-    assert {r.snapshot_id: r["count"] for r in stored} == accepted
