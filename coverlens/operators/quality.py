@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coverlens import profile as P
-from coverlens.sources.published import FACT, INSTITUTION, JOB_LEVELS, OUTPUTS, SUMMARY, TABULAR, UNITS, PublishedSet
+from coverlens.sources.published import FACT, INSTITUTION, JOB_LEVELS, OUTPUTS, SUMMARY, TABULAR, UNITS, PublishedSet, is_unreadable
+
 
 def union_all(parts) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -40,11 +41,6 @@ def not_empty(manifest: DataFrame) -> DataFrame:
     )
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """One row, one column ``e``: the number of rows of ``df``."""
-    return df.agg(F.count("*").cast("long").alias("e"))
-
-
 STATS_SCHEMA = T.StructType([
     T.StructField("target", T.StringType()),
     T.StructField("readable", T.BooleanType()),
@@ -88,7 +84,9 @@ def published_stats(
                 meta.alias("meta_total"),
             ).first()
             rows.append((name, True, r["rows"], r["total"], r["bad_rates"], r["meta_total"]))
-        except Exception:
+        except Exception as e:
+            if not is_unreadable(e):
+                raise
             rows.append((name, False, 0, None, 0, None))
     return spark.createDataFrame(rows, STATS_SCHEMA)
 

@@ -7,6 +7,7 @@ never forces a rescan of the batch, and makes whole-fact totals cheap.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -47,6 +48,7 @@ class Batch:
     prof: P.Profile = P.DEFAULT_PROFILE
     use_roster: bool = True
     stored: DataFrame | None = None
+    _written: DataFrame | None = None
     _fact: DataFrame | None = None
     _fc: DataFrame | None = None
     _rc: DataFrame | None = None
@@ -79,16 +81,24 @@ class Batch:
             return self.stored
         return landing.elements(landing.batch_rows(self.tables.pages(), self.tables.records(), self.snapshot_id))
 
-    def fact(self) -> DataFrame:
-        """The anonymised fact, one row per element.
+    def written_records(self) -> DataFrame:
+        """The records as a written table, for jobs that read them several times: the landed tables are scanned once."""
+        if self._written is None:
+            self._written = self.records() if self.stored is not None else materialize(self.records())
+        return self._written
 
-        The batch is scanned once: its public fields are written, as the job titles are read from
-        them first, to clean each distinct title once, and then all rows.
-        """
+    def fact(self) -> DataFrame:
+        """The anonymised fact, one row per element; each distinct job title is cleaned once."""
         if self._fact is None:
-            self._fact = fact_ops.build_fact(materialize(self.records()), self.salt, self.prof)
+            self._fact = fact_ops.build_fact(self.written_records(), self.salt, self.prof)
         return self._fact
 
+    def inputs(self) -> str:
+        """A digest of all that the batch's outputs are made from: its records, the roster and the rules."""
+        roster = self.tables.roster() if self.use_roster else None
+        parts = [str(self.snapshot_id), content_digest(self.written_records()), "" if roster is None else content_digest(roster), repr(self.prof)]
+        return hashlib.sha256("\n".join(parts).encode()).hexdigest()
+
     def count_tables(self, fact: DataFrame | None = None) -> None:
         """Build the fact and roster count tables in one checkpointed job.
 
@@ -133,6 +143,12 @@ class Batch:
         return self._roster_rows
 
 
+def content_digest(df: DataFrame) -> str:
+    """The number of rows and a sum of their hashes: the same for the same rows in any order."""
+    hashed = F.sum(F.xxhash64(*sorted(df.columns)).cast("decimal(20,0)"))
+    return "{}-{}".format(*df.agg(F.count("*"), hashed).first())
+
+
 def batch_counts(tables: Tables) -> DataFrame:
     """Per-batch record and page counts, taken anew on each run.
 

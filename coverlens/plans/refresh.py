@@ -1,9 +1,9 @@
 """The daily refresh: choose the latest accepted batch, build every output, check, then publish.
 
 Outputs are staged in a new run folder, read back and validated there, and
-published only on an approving verdict by appending the run to the log of
-current runs.  A stopped run leaves only an unmarked folder, which readers
-never see; a rerun stages afresh under a new folder.
+published only on an approving verdict by an entry in the journal of
+runs.  A stopped run leaves only a folder that readers never see; the next
+resuming run discards it and stages afresh under a new folder.
 """
 
 from __future__ import annotations
@@ -129,29 +129,22 @@ def empty_report(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], pubio.REPORT_SCHEMA)
 
 
-def refresh_run(
-    spark: SparkSession,
-    tables_dir: str,
-    root: PublishRoot | None = None,
-    prof: P.Profile = P.DEFAULT_PROFILE,
-) -> tuple[DataFrame, str | None]:
-    """Stage, validate and (on approval) publish one run; the report and the run id.
+def refresh_run(batch: Batch, root: PublishRoot, publish: bool = True) -> tuple[DataFrame, str | None]:
+    """Stage and validate one run and, on approval, publish it; the report and the run id.
 
     With no accepted batch nothing is written, the report is empty and the run
     id is None, so the earlier published set stays in place.
     """
-    root = root or publish_root_for(spark, tables_dir)
-    batch = open_batch(spark, tables_dir, prof=prof)
     if batch.chosen is None:
-        return empty_report(spark), None
-    run_id, run_dir = root.new_run_dir()
+        return empty_report(batch.spark), None
+    run_id, run_dir = root.start(batch.snapshot_id, batch.inputs())
     stage_outputs(batch, run_dir)
-    checks = quality.validate(spark, pubio.read_set(spark, run_dir), prof.pii_terms)
+    checks = quality.validate(batch.spark, pubio.read_set(batch.spark, run_dir), batch.prof.pii_terms)
     root.write_report(run_dir, report_of(checks))
     report = root.read_report(run_id)
     verdicts = {r["verdict"] for r in report.select("verdict").distinct().collect()}
-    if verdicts == {P.VERDICT_PASS}:
-        root.mark_current(run_id, batch.snapshot_id)
+    approved = pubio.PUBLISHED if publish else pubio.STAGED
+    root.finish(run_id, approved if verdicts == {P.VERDICT_PASS} else pubio.WITHHELD)
     return report, run_id
 
 
@@ -162,7 +155,17 @@ def daily_refresh(
     prof: P.Profile = P.DEFAULT_PROFILE,
 ) -> DataFrame:
     """Run one refresh and return its report: one row per output with rows and verdict."""
-    return refresh_run(spark, tables_dir, root, prof)[0]
+    return refresh_run(open_batch(spark, tables_dir, prof=prof), root or publish_root_for(spark, tables_dir))[0]
+
+
+def publish_once(batch: Batch, root: PublishRoot) -> DataFrame:
+    """Publish a batch unless the current run already holds it, made from the same records, roster and rules; the report."""
+    cur = root.current()
+    if batch.chosen is not None and cur is not None and cur["inputs"] == batch.inputs():
+        report = root.read_report(cur["run_id"])
+        if report is not None:
+            return report
+    return refresh_run(batch, root)[0]
 
 
 def resume_daily_refresh(
@@ -170,36 +173,29 @@ def resume_daily_refresh(
 ) -> DataFrame:
     """Finish a refresh that may have stopped part-way, publishing one complete set exactly once.
 
-    When the current published run already holds the chosen batch, its report
-    is returned and nothing is published again.  Otherwise any unmarked run
-    folders are left unread and a fresh run stages and publishes the set.
+    Runs that never ended are discarded.  When the current published run holds what a new one would, its report
+    is returned and nothing is published again.
     """
     root = root or publish_root_for(spark, tables_dir)
-    batch = open_batch(spark, tables_dir, prof=prof)
-    if batch.chosen is None:
-        return empty_report(spark)
-    cur = root.current()
-    if cur is not None and cur["snapshot_id"] == batch.snapshot_id:
-        report = root.read_report(cur["run_id"])
-        if report is not None:
-            return report
-    return daily_refresh(spark, tables_dir, root, prof)
+    root.discard_unfinished()
+    return publish_once(open_batch(spark, tables_dir, prof=prof), root)
 
 
 def chosen_run(spark: SparkSession, tables_dir: str) -> tuple[PublishRoot, str | None]:
-    """The run holding the chosen batch's outputs: the current one when it matches, else a new run.
+    """A finished run that holds the chosen batch's outputs, made from its present records, roster and rules.
 
-    A new run is staged and checked even when its verdict withholds publication,
-    so checks over "the published outputs" always have a run to read.
+    Reading never publishes: if there is no such run, the outputs are staged and checked, and the set that
+    readers see stays as it is.
     """
     root = publish_root_for(spark, tables_dir)
     batch = open_batch(spark, tables_dir)
     if batch.chosen is None:
         return root, None
-    cur = root.current()
-    if cur is not None and cur["snapshot_id"] == batch.snapshot_id:
-        return root, cur["run_id"]
-    return root, refresh_run(spark, tables_dir, root)[1]
+    inputs = batch.inputs()
+    for run in root.runs():
+        if run["inputs"] == inputs and run["state"] in (pubio.PUBLISHED, pubio.WITHHELD, pubio.STAGED):
+            return root, run["run_id"]
+    return root, refresh_run(batch, root, publish=False)[1]
 
 
 def chosen_set(spark: SparkSession, tables_dir: str) -> pubio.PublishedSet | None:
@@ -224,7 +220,7 @@ def round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = "output string, rows_written long, rows_read long, same boolean"
     if batch.chosen is None:
         return spark.createDataFrame([], schema)
-    _, run_dir = root.new_run_dir()
+    run_id, run_dir = root.start(batch.snapshot_id, "round trip")
     fact = materialize(batch.fact())
     batch.count_tables(fact)
     out = Outputs(batch)
@@ -253,4 +249,5 @@ def round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         read = 0 if b is None else b.count()
         same = bool(same_cols) and b is not None and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
         results.append((name, written, read, same))
+    root.finish(run_id, pubio.STAGED)
     return spark.createDataFrame(results, schema)

@@ -2,13 +2,13 @@
 
 Layout under a publish root::
 
-    runs/<run_id>/<output>/part-*   outputs of one run (a staging area until marked)
+    runs/<run_id>/<output>/part-*   outputs of one run (a staging area until published)
     runs/<run_id>/_report/          one row per output with counts and verdict
-    current/                        append-only log of runs marked current
+    journal/                        append-only log of what became of each run
 
-A run becomes visible only when its row is appended to ``current``.  Readers
-take the newest row there, so they see either the previous complete set or
-the new one, and leftovers of a stopped run are never read.
+A run is journalled when it starts and again when it ends.  Readers take the newest run whose last
+entry says that it was published, so they see either the previous complete set or the new one.  A
+run without an end was stopped; it can be discarded, and its leftovers are never read.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coverlens import schemas
+from coverlens.sources import logs
 
 FACT = "fato_anonimo"
 UNITS = "agg_campus_mes"
@@ -52,11 +53,8 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("verdict", T.StringType()),
 ])
 
-CURRENT_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("snapshot_id", T.LongType()),
-    T.StructField("marked_at", T.TimestampType()),
-])
+# What becomes of a run: published for readers, held back by a failed check, only staged to be checked, or stopped and given up.
+STARTED, PUBLISHED, WITHHELD, STAGED, DISCARDED = "started", "published", "withheld", "staged", "discarded"
 
 
 def table_schema(name: str, with_roster: bool = True):
@@ -97,12 +95,19 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
+def is_unreadable(error: Exception) -> bool:
+    """Whether a read failed because of what is stored, not because of the cluster."""
+    return isinstance(error, AnalysisException) or any(c in str(error) for c in ("FAILED_READ_FILE", "MALFORMED_"))
+
+
 def read_csv_header(spark: SparkSession, path: str) -> list[str] | None:
-    """Column names as written in a published CSV's header."""
+    """Column names as written in a published CSV's header; None when it cannot be read."""
     try:
         return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path).columns
-    except Exception:
-        return None
+    except Exception as e:
+        if is_unreadable(e):
+            return None
+        raise
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame | None:
@@ -137,34 +142,47 @@ def read_set(spark: SparkSession, run_dir: str) -> PublishedSet:
 
 
 class PublishRoot:
-    """Run folders and the log of runs marked current under one root folder."""
+    """Run folders and the journal of runs under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def new_run_dir(self) -> tuple[str, str]:
-        run_id = datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S_") + uuid.uuid4().hex[:8]
-        return run_id, f"{self.root}/runs/{run_id}"
-
     def run_dir(self, run_id: str) -> str:
         return f"{self.root}/runs/{run_id}"
 
+    def start(self, snapshot_id: int | None, inputs: str) -> tuple[str, str]:
+        """Journal a new run over ``inputs``, a digest of what its outputs are made from; its id and folder."""
+        run_id = datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S_") + uuid.uuid4().hex[:8]
+        self._enter([(run_id, snapshot_id, inputs, STARTED)])
+        return run_id, self.run_dir(run_id)
+
+    def finish(self, run_id: str, state: str) -> bool:
+        """Journal how a run ended; False when it was given up meanwhile, and then nothing is published."""
+        run = next((r for r in self.runs() if r["run_id"] == run_id), None)
+        if run is None or run["state"] != STARTED:
+            return False
+        self._enter([(run_id, run["snapshot_id"], run["inputs"], state)])
+        return True
+
+    def _enter(self, rows: list) -> None:
+        logs.append(self.spark.createDataFrame(rows, "run_id string, snapshot_id long, inputs string, state string"), f"{self.root}/journal")
+
+    def runs(self) -> list:
+        """The last entry of every run, newest first."""
+        journal = logs.latest(self.spark, f"{self.root}/journal", ["run_id"])
+        return [] if journal is None else journal.orderBy(F.desc("recorded_at"), F.desc("run_id")).collect()
+
     def current(self):
-        """The newest run marked current, as a Row, or None before the first publication."""
-        try:
-            log = self.spark.read.schema(CURRENT_SCHEMA).parquet(f"{self.root}/current")
-            rows = log.orderBy(F.col("marked_at").desc(), F.col("run_id").desc()).limit(1).collect()
-        except AnalysisException:
-            return None
-        return rows[0] if rows else None
+        """The newest published run, as a Row, or None before the first publication."""
+        return next((r for r in self.runs() if r["state"] == PUBLISHED), None)
 
-    def mark_current(self, run_id: str, snapshot_id: int | None) -> None:
-        """Append the run's row to the log; this single small write publishes the run."""
-        row = [(run_id, snapshot_id, datetime.now(timezone.utc))]
-        self.spark.createDataFrame(row, CURRENT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/current"
-        )
+    def discard_unfinished(self) -> list[str]:
+        """Give up the runs that started and never ended; their ids."""
+        stopped = [(r["run_id"], r["snapshot_id"], r["inputs"], DISCARDED) for r in self.runs() if r["state"] == STARTED]
+        if stopped:
+            self._enter(stopped)
+        return [run_id for run_id, *_ in stopped]
 
     def write_report(self, run_dir: str, report: DataFrame) -> None:
         report.coalesce(1).write.mode("overwrite").parquet(f"{run_dir}/_report")
@@ -186,8 +204,10 @@ def _summary_list_sizes(pub: PublishedSet) -> dict:
         return {f: 0 for f in LIST_FIELDS}
     try:
         row = s.agg(*[F.max(F.size(F.coalesce(F.col(f), F.array()))).alias(f) for f in LIST_FIELDS]).first()
-    except Exception:
-        return {f: 0 for f in LIST_FIELDS}
+    except Exception as e:
+        if is_unreadable(e):
+            return {f: 0 for f in LIST_FIELDS}
+        raise
     return {f: max(int(row[f] or 0), 0) for f in LIST_FIELDS}
 
 

@@ -9,9 +9,13 @@ from coverlens.session import fresh_subdir
 
 
 def stream_dirs(spark: SparkSession, kind: str, checkpoint_dir: str | None, out_dir: str | None) -> tuple[str, str]:
-    """Checkpoint and output folders; fresh ones under the shared folder unless given (to restart)."""
-    base = fresh_subdir(spark, kind) if checkpoint_dir is None or out_dir is None else None
-    return checkpoint_dir or f"{base}/checkpoint", out_dir or f"{base}/out"
+    """Checkpoint and output folders: fresh ones under the shared folder, unless a checkpoint is given to restart from.
+
+    The output stays beside its checkpoint unless it has a folder of its own, so a restart finds its earlier answers.
+    """
+    if checkpoint_dir is None:
+        checkpoint_dir = f"{out_dir or fresh_subdir(spark, kind)}/checkpoint"
+    return checkpoint_dir, out_dir or f"{checkpoint_dir.rstrip('/')}-out"
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
