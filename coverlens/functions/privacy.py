@@ -19,7 +19,14 @@ def _hidden(salt: str) -> Column:
     return SparkSession.active().createDataFrame([(salt,)], "salt string").select("salt").scalar()
 
 
-def pseudonym(id_col, salt: str) -> Column:
-    """First 16 hex digits of SHA-256 over ``salt:id``; a null id hashes as the empty string."""
-    text = F.concat(_hidden(salt), F.lit(":"), F.coalesce(col_of(id_col).cast("string"), F.lit("")))
+def pseudonym(id_col, salt: str, scope=None) -> Column:
+    """First 16 hex digits of SHA-256 over ``salt:id``; a null id hashes as the empty string.
+
+    With ``scope``, a column such as the batch's id, each of its values gets a salt of its own, made from
+    ``salt``, so the same id can't be followed from one to another.
+    """
+    key = _hidden(salt)
+    if scope is not None:
+        key = F.sha2(F.concat(key, F.lit("/"), col_of(scope).cast("string")), 256)
+    text = F.concat(key, F.lit(":"), F.coalesce(col_of(id_col).cast("string"), F.lit("")))
     return F.substring(F.sha2(text, 256), 1, 16)

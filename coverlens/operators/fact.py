@@ -50,18 +50,18 @@ def with_jobs(
 
 
 def build_fact(
-    batch: DataFrame, salt: str, prof: P.Profile = P.DEFAULT_PROFILE, keep=(), titles: DataFrame | None = None
+    batch: DataFrame, salt: str, prof: P.Profile = P.DEFAULT_PROFILE, keep=(), titles: DataFrame | None = None, scope=None
 ) -> DataFrame:
     """One anonymised row per input row: pseudonym, unit, job, levels and status; nothing private.
 
     ``batch`` holds the public fields ``id, lotacao, cargo, nivel``; ``keep``
-    names input columns to carry along (such as the element key).  Units,
+    names input columns to carry along, and ``scope`` one whose values get salts of their own.  Units,
     levels and pseudonyms are row-by-row expressions; job titles come from the
     written title map of ``with_jobs``.
     """
     rows = batch.select(
         *keep,
-        pseudonym("id", salt).alias("id_anonimo"),
+        pseudonym("id", salt, scope).alias("id_anonimo"),
         labels.unit_code("lotacao", prof).alias("campus"),
         F.col("cargo").alias("cargo_raw"),
         labels.level("nivel", prof).alias("nivel_pretendido"),
@@ -102,22 +102,46 @@ def normalize_roster(
     return r.select("id_anonimo", "campus", labels.unit_type("campus", prof).alias("tipo_campus"), "cargo", "classe_cargo")
 
 
-def count_labels(rows: DataFrame, keys=(), prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
-    """Elements counted by ``keys`` and every published dimension, without building the fact.
+def label_texts(rows: DataFrame, keys=(), prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
+    """Each combination of raw texts with its number of rows ``n`` and its published labels.
 
-    ``rows`` holds the public fields ``lotacao, cargo, nivel``, one row per element.  Equal raw texts are counted first,
-    so the label rules run once for each combination of texts that occurs, not once for each row.
+    ``rows`` holds the public fields ``lotacao, cargo, nivel``, kept as ``*_raw``.  Equal texts are counted first,
+    so the label rules run once for each combination that occurs, not once for each row.
     """
-    raw = rows.groupBy(*keys, "lotacao", F.col("cargo").alias("_cargo"), "nivel").agg(F.count("*").alias("_n"))
+    raw = rows.groupBy(*keys, *[F.col(c).alias(f"{c}_raw") for c in ("lotacao", "cargo", "nivel")]).agg(F.count("*").alias("n"))
     labelled = raw.select(
-        *keys, "_n",
-        labels.unit_code("lotacao", prof).alias("campus"),
-        labels.job_title("_cargo", prof).alias("cargo"),
-        labels.job_grade("_cargo", prof).alias("classe_cargo"),
-        labels.level("nivel", prof).alias("nivel_pretendido"),
+        "*",
+        labels.unit_code("lotacao_raw", prof).alias("campus"),
+        labels.job_title("cargo_raw", prof).alias("cargo"),
+        labels.job_grade("cargo_raw", prof).alias("classe_cargo"),
+        labels.level("nivel_raw", prof).alias("nivel_pretendido"),
     )
-    labelled = labelled.withColumn("tipo_campus", labels.unit_type("campus", prof)).withColumn("nivel_reconhecido", F.col("nivel_pretendido"))
-    return labelled.groupBy(*keys, *FACT_DIMS).agg(F.sum("_n").cast("long").alias("n"))
+    return labelled.withColumn("tipo_campus", labels.unit_type("campus", prof)).withColumn("nivel_reconhecido", F.col("nivel_pretendido"))
+
+
+def count_labels(rows: DataFrame, keys=(), prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
+    """Elements counted by ``keys`` and every published dimension, without building the fact."""
+    return label_texts(rows, keys, prof).groupBy(*keys, *FACT_DIMS).agg(F.sum("n").cast("long").alias("n"))
+
+
+def unmatched_labels(texts: DataFrame, roster: DataFrame | None, prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
+    """Raw texts whose labels have no counterpart, with the number of records that they distort the rates of.
+
+    ``texts`` comes from ``label_texts``, ``roster`` holds the roster's counts (None: units and jobs can't be compared).
+    A unit or job is unmatched when no roster row has the same pair of labels, a level when it is none of the known ones.
+    """
+    def listed(df: DataFrame, dimension: str, raw: str, label: str, grp) -> DataFrame:
+        return df.groupBy(
+            F.lit(dimension).alias("dimension"), F.col(raw).alias("raw"), F.col(label).alias("label"), grp.alias("grp")
+        ).agg(F.sum("n").cast("long").alias("n"))
+
+    known = [P.LEVEL_PREFIX + numeral for numeral in prof.level_numerals]
+    out = listed(texts.where(~F.col("nivel_pretendido").isin(known)), "nivel", "nivel_raw", "nivel_pretendido", F.lit(None).cast("string"))
+    if roster is not None:
+        for dimension, raw, pair in (("campus", "lotacao_raw", ["campus", "tipo_campus"]), ("cargo", "cargo_raw", ["cargo", "classe_cargo"])):
+            alone = texts.join(roster.select(*pair).distinct(), pair, "left_anti")
+            out = out.unionByName(listed(alone, dimension, raw, pair[0], F.col(pair[1])))
+    return out
 
 
 def count_roster_labels(roster: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:

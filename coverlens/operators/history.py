@@ -23,28 +23,33 @@ def accepted_batches(manifest: DataFrame) -> DataFrame:
     return manifest.where(F.col("accepted")).select("snapshot_id", "collected_at")
 
 
-def coverage_history(manifest: DataFrame, counts: DataFrame, roster: DataFrame) -> DataFrame:
-    """Unit coverage of every accepted batch against one roster.
+def against_roster(manifest: DataFrame, counts: DataFrame, roster: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Staff, applications, uptake and share by ``keys`` for every accepted batch, all against one roster.
 
-    ``counts`` holds each batch's records by published labels in ``n``, ``roster`` the roster's.  The roster's units
-    are repeated for each accepted batch, then matched to the batch's own units with a full outer equi-join.
+    ``counts`` holds each batch's records by published labels in ``n``, ``roster`` the roster's.  The roster's groups
+    are repeated for each accepted batch, then matched to the batch's own with a full outer equi-join.
     """
     acc = accepted_batches(manifest)
-    fc = counts.groupBy("snapshot_id", *UNIT_KEYS).agg(F.sum("n").alias("total_processos"))
-    batch_n = fc.groupBy("snapshot_id").agg(F.sum("total_processos").alias("batch_n"))
+    fc = counts.groupBy("snapshot_id", *keys).agg(F.sum("n").alias(name))
+    batch_n = fc.groupBy("snapshot_id").agg(F.sum(name).alias("batch_n"))
     ids = F.array(*[F.lit(r[0]) for r in acc.select("snapshot_id").orderBy("snapshot_id").collect()]).cast("array<bigint>")
-    units = roster.groupBy(*UNIT_KEYS).agg(F.sum("n").alias("total_ativos"))
-    rc = units.select(F.explode(ids).alias("snapshot_id"), *UNIT_KEYS, "total_ativos")
-    j = fc.join(rc, ["snapshot_id", *UNIT_KEYS], "full").join(batch_n, "snapshot_id", "left").join(acc, "snapshot_id", "left")
-    n = F.coalesce(F.col("total_processos"), F.lit(0)).cast("long")
+    staff = roster.groupBy(*keys).agg(F.sum("n").alias("total_ativos"))
+    rc = staff.select(F.explode(ids).alias("snapshot_id"), *keys, "total_ativos")
+    j = fc.join(rc, ["snapshot_id", *keys], "full").join(batch_n, "snapshot_id", "left").join(acc, "snapshot_id", "left")
+    n = F.coalesce(F.col(name), F.lit(0)).cast("long")
     a = F.coalesce(F.col("total_ativos"), F.lit(0)).cast("long")
     return j.select(
-        "snapshot_id", "collected_at", *UNIT_KEYS, a.alias("total_ativos"), n.alias("total_processos"),
+        "snapshot_id", "collected_at", *keys, a.alias("total_ativos"), n.alias(name),
         pct(n, a).alias("taxa_adesao_pct"),
         pct(n, F.coalesce(F.col("batch_n"), F.lit(0))).alias("participacao_pct"),
     )
 
 
+def coverage_history(manifest: DataFrame, counts: DataFrame, roster: DataFrame) -> DataFrame:
+    """Unit coverage of every accepted batch against one roster."""
+    return against_roster(manifest, counts, roster, UNIT_KEYS, "total_processos")
+
+
 def institution_history(
     manifest: DataFrame, counts: DataFrame, roster_rows: int, prof: P.Profile = P.DEFAULT_PROFILE
 ) -> DataFrame:

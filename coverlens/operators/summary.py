@@ -20,9 +20,9 @@ def _sorted_rows(df: DataFrame, row_cols, key) -> F.Column:
     return F.transform(ordered, lambda x: x["r"])
 
 
-def _conform(df: DataFrame, schema) -> DataFrame:
-    """Select a schema's columns, typing absent ones as nulls."""
-    cols = []
+def _conform(df: DataFrame, schema, by=()) -> DataFrame:
+    """Select a schema's columns (after those of ``by``), typing absent ones as nulls."""
+    cols = [F.col(c) for c in by]
     for f in schema.fields:
         if f.name in df.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
@@ -31,9 +31,9 @@ def _conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*cols)
 
 
-def _value_map(dists: DataFrame, dimension: str, name: str) -> DataFrame:
+def _value_map(dists: DataFrame, dimension: str, name: str, by) -> DataFrame:
     d = dists.where(F.col("dimension") == F.lit(dimension))
-    return d.agg(F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias(name))
+    return d.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias(name))
 
 
 def summary_document(
@@ -44,66 +44,74 @@ def summary_document(
     dists: DataFrame,
     unit_levels: DataFrame,
     generated_at: str,
-    collected_at: str,
+    collected_at,
     job_source: DataFrame,
+    by=(),
 ) -> DataFrame:
     """A one-row document: ``meta``, four maps and four lists, built from small aggregates.
 
     Each part is a one-row global aggregate; the parts are stacked with a union
     and folded into one row, so no join is needed to put them side by side.
     ``job_source`` is the count table whose distinct jobs are the jobs existing.
+    With ``by``, columns that all tables have, there is one such row for each of their values.
     """
-    u = _conform(units, schemas.UNIT_COVERAGE)
-    j = _conform(jobs, schemas.SUMMARY_JOB_ROW)
+    u = _conform(units, schemas.UNIT_COVERAGE, by)
+    j = _conform(jobs, schemas.SUMMARY_JOB_ROW, by)
+    unit_row, job_row = ([f.name for f in schema.fields] for schema in (schemas.UNIT_COVERAGE, schemas.SUMMARY_JOB_ROW))
     count_j = F.coalesce(F.col("total_avaliados"), F.col("total"))
-    meta = summary_meta_frame(institution, job_source, generated_at, collected_at)
-    per_unit = unit_levels.groupBy("campus").agg(
+    meta = summary_meta_frame(institution, job_source, generated_at, collected_at, by)
+    per_unit = unit_levels.groupBy(*by, "campus").agg(
         F.map_from_entries(F.collect_list(F.struct("nivel_pretendido", "n"))).alias("niveis")
     )
     parts = [
         meta,
-        grades.agg(
+        grades.groupBy(*by).agg(
             F.map_from_entries(
                 F.collect_list(
                     F.struct("classe_cargo", F.struct("total_ativos", "total_avaliados", "taxa_adesao_pct"))
                 )
             ).alias("adesao_classes")
         ),
-        _value_map(dists, "nivel_pretendido", "distribuicao_niveis"),
-        _value_map(dists, "tipo_campus", "distribuicao_tipo_campus"),
-        _value_map(dists, "classe_cargo", "distribuicao_classes"),
-        u.agg(
-            _sorted_rows(u, u.columns, [-F.col("total_processos"), F.col("campus"), F.col("tipo_campus")]).alias(
+        _value_map(dists, "nivel_pretendido", "distribuicao_niveis", by),
+        _value_map(dists, "tipo_campus", "distribuicao_tipo_campus", by),
+        _value_map(dists, "classe_cargo", "distribuicao_classes", by),
+        u.groupBy(*by).agg(
+            _sorted_rows(u, unit_row, [-F.col("total_processos"), F.col("campus"), F.col("tipo_campus")]).alias(
                 "ranking_campi"
             )
         ),
-        per_unit.agg(_sorted_rows(per_unit, ["campus", "niveis"], [F.col("campus")]).alias("campus_niveis")),
-        j.select(*j.columns, count_j.alias("_n")).agg(
-            _sorted_rows(j, j.columns, [-F.col("_n"), F.col("cargo"), F.col("classe_cargo")]).alias("top_cargos")
+        per_unit.groupBy(*by).agg(_sorted_rows(per_unit, ["campus", "niveis"], [F.col("campus")]).alias("campus_niveis")),
+        j.select(*j.columns, count_j.alias("_n")).groupBy(*by).agg(
+            _sorted_rows(j, job_row, [-F.col("_n"), F.col("cargo"), F.col("classe_cargo")]).alias("top_cargos")
+        ),
+        institution.groupBy(*by).agg(
+            F.collect_list(F.struct(*[f.name for f in schemas.INSTITUTION_TOTALS.fields])).alias("serie_institucional")
         ),
-        institution.agg(F.collect_list(F.struct(*institution.columns)).alias("serie_institucional")),
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     names = [f.name for f in schemas.SUMMARY.fields]
-    folded = stacked.agg(*[F.first(n, ignorenulls=True).alias(n) for n in names])
-    return folded.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SUMMARY.fields])
+    folded = stacked.groupBy(*by).agg(*[F.first(n, ignorenulls=True).alias(n) for n in names])
+    return folded.select(*by, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SUMMARY.fields])
 
 
-def summary_meta_frame(institution: DataFrame, job_source: DataFrame, generated_at: str, collected_at: str) -> DataFrame:
+def summary_meta_frame(institution: DataFrame, job_source: DataFrame, generated_at: str, collected_at, by=()) -> DataFrame:
     """The one-row ``meta`` struct: run and data times, institution totals and jobs existing.
 
+    ``collected_at`` is a text, or a column of ``institution`` where there is a row for each value of ``by``.
+
     The institution row and the distinct-job count are both one-row
     aggregates; they are stacked and folded rather than joined.
     """
-    jobs_existing = job_source.agg(F.count_distinct("cargo").cast("long").alias("total_cargos_existentes"))
+    jobs_existing = job_source.groupBy(*by).agg(F.count_distinct("cargo").cast("long").alias("total_cargos_existentes"))
     both = institution.unionByName(jobs_existing, allowMissingColumns=True)
-    row = both.agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in [*institution.columns, "total_cargos_existentes"]]
+    row = both.groupBy(*by).agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in [*institution.columns, "total_cargos_existentes"] if c not in by]
     )
     return row.select(
+        *by,
         F.struct(
             F.lit(generated_at).alias("gerado_em"),
-            F.lit(collected_at).alias("coletado_em"),
+            (F.lit(collected_at) if collected_at is None or isinstance(collected_at, str) else collected_at).alias("coletado_em"),
             F.col("total_processos").alias("total_geral_avaliados"),
             "total_tae_ativos",
             "taxa_cobertura_global_pct",
@@ -113,8 +121,3 @@ def summary_meta_frame(institution: DataFrame, job_source: DataFrame, generated_
             F.coalesce(F.col("total_cargos_existentes"), F.lit(0)).cast("long").alias("total_cargos_existentes"),
         ).alias("meta")
     )
-
-
-def summary_meta(summary: DataFrame) -> DataFrame:
-    """The headline block of the summary as one flat row."""
-    return summary.select("meta.*")

@@ -97,6 +97,13 @@ def anonymized_fact(spark: SparkSession, tables_dir: str, salt: str | None = Non
     return open_batch(spark, tables_dir, salt=salt, use_roster=False).fact()
 
 
+def unmatched_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw unit, job and level texts of the chosen batch that the rules leave without a counterpart."""
+    b = open_batch(spark, tables_dir)
+    staff = roster_counts(spark, tables_dir)
+    return fact_ops.unmatched_labels(fact_ops.label_texts(b.records()), None if staff.isEmpty() else staff)
+
+
 # Aggregates --------------------------------------------------------------------------------------
 
 
@@ -420,6 +427,13 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.daily_refresh(spark, tables_dir)
 
 
+def republish_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the published outputs of every accepted batch with the present rules and roster."""
+    from coverlens.plans import republish
+
+    return republish.republish_history(spark, tables_dir)
+
+
 def resume_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finish an interrupted refresh, publishing one complete set exactly once."""
     from coverlens.plans import refresh

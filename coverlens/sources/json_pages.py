@@ -1,11 +1,9 @@
 """Reading collected API pages stored as JSON files.
 
-A file is either an envelope ``{count, next, results: [...]}`` (optionally with
-``metadata``, as a saved snapshot has) or a bare list of records.  Both are
-read with one declared schema that holds the envelope fields and the public
-record fields: a row with ``results``, ``count`` or ``metadata`` is an
-envelope, any other row is already a record.  Private fields are not in the
-schema, so they are never parsed into the plan.
+The root of a file tells what it is: an object is an envelope ``{count, next, results: [...]}`` (with
+``metadata``, if it is a saved snapshot), an array is a bare list of records, and anything else
+is an error.  An envelope without ``results`` holds no records.  Private fields are not in the declared
+schemas, so they are never parsed into the plan.
 """
 
 from __future__ import annotations
@@ -18,75 +16,45 @@ from pyspark.sql import types as T
 
 from coverlens.schemas import S, L, TS, struct
 
-RECORD_FIELDS = [
-    T.StructField("id", S),
-    T.StructField("identificacao", struct(("lotacao", S), ("cargo", S))),
-    T.StructField("requerimento", struct(("nivel_rsc_pretendido", S))),
-]
-RECORD = T.StructType(RECORD_FIELDS)
-
-PAGE_SCHEMA = T.StructType([
-    T.StructField("count", L),
-    T.StructField("next", S),
-    T.StructField("results", T.ArrayType(RECORD)),
-    T.StructField(
-        "metadata",
-        struct(("collected_at", TS), ("source_endpoint", S), ("total_count", L), ("pages_fetched", L)),
-    ),
-    *RECORD_FIELDS,
-])
+RECORD = struct(
+    ("id", S), ("identificacao", struct(("lotacao", S), ("cargo", S))), ("requerimento", struct(("nivel_rsc_pretendido", S)))
+)
+
+ENVELOPE = struct(
+    ("count", L),
+    ("next", S),
+    ("results", T.ArrayType(RECORD)),
+    ("metadata", struct(("collected_at", TS), ("source_endpoint", S))),
+)
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """One row per page: file, page number taken from the file name, declared count and records.
+    """One row per file under ``path``: its page number (the last number in its name), declared count and records.
 
-    Each file is parsed whole (``multiLine``), so land many files rather than
+    Each file is parsed whole in one task, so land many files rather than
     one large one.  A malformed file fails the read instead of being skipped.
     """
-    raw = (
-        spark.read.schema(PAGE_SCHEMA)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .json(path)
-        .withColumn("page_file", F.col("_metadata.file_path"))
-        # A file is one unsplittable partition, so this id follows its element order.
-        .withColumn("ord", F.monotonically_increasing_id())
-    )
-    is_envelope = F.col("results").isNotNull() | F.col("count").isNotNull() | F.col("metadata").isNotNull()
-    record = F.struct(*[F.col(f.name) for f in RECORD_FIELDS])
-    rows = raw.select(
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    root = F.substring(F.regexp_replace("value", r"^[\s\uFEFF]+", ""), 1, 1)
+    strict = {"mode": "FAILFAST"}
+    wrong = F.raise_error(F.concat(F.lit("neither an object nor a list of records: "), F.col("page_file")))
+    parsed = files.withColumn("page_file", F.col("_metadata.file_path")).withColumn("root", root).select(
         "page_file",
-        "ord",
-        is_envelope.alias("is_envelope"),
-        F.when(is_envelope, F.coalesce(F.col("results"), F.array().cast(T.ArrayType(RECORD)))).otherwise(
-            F.array(record)
-        ).alias("results"),
-        F.col("count").alias("declared_count"),
-        F.col("next").alias("next_url"),
-        F.col("metadata.collected_at").alias("collected_at"),
-        F.col("metadata.source_endpoint").alias("source_endpoint"),
-    )
-    # A bare list becomes one row per element; gather them back into one page per file.
-    pages = rows.groupBy("page_file").agg(
-        F.max(F.col("is_envelope").cast("int")).alias("env"),
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("ord", "results"))), lambda x: x["results"])).alias(
-            "results"
-        ),
-        F.max("declared_count").alias("declared_count"),
-        F.max("next_url").alias("next_url"),
-        F.max("collected_at").alias("collected_at"),
-        F.max("source_endpoint").alias("source_endpoint"),
+        "root",
+        F.when(F.col("root") == "{", F.from_json("value", ENVELOPE, strict)).alias("envelope"),
+        F.when(F.col("root") == "[", F.from_json("value", T.ArrayType(RECORD), strict))
+        .when(F.col("root") != "{", wrong.cast(T.ArrayType(RECORD))).alias("list"),
     )
-    number = F.regexp_extract(F.col("page_file"), r"(\d+)\D*$", 1)
-    return pages.select(
+    number = F.regexp_extract("page_file", r"(\d+)\D*$", 1)
+    return parsed.select(
         "page_file",
-        F.when(number != F.lit(""), number.cast("int")).alias("page_no"),
-        F.when(F.col("env") == 1, F.lit("envelope")).otherwise(F.lit("list")).alias("body_kind"),
-        "declared_count",
-        "next_url",
-        "collected_at",
-        "source_endpoint",
-        "results",
+        F.when(number != F.lit(""), number.cast("long")).alias("page_no"),
+        F.when(F.col("root") == "{", F.lit("envelope")).otherwise(F.lit("list")).alias("body_kind"),
+        F.col("envelope.count").alias("declared_count"),
+        F.col("envelope.next").alias("next_url"),
+        F.col("envelope.metadata.collected_at").alias("collected_at"),
+        F.col("envelope.metadata.source_endpoint").alias("source_endpoint"),
+        F.coalesce("envelope.results", "list", F.array().cast(T.ArrayType(RECORD))).alias("results"),
     )
 
 
@@ -108,14 +76,14 @@ def read_records(spark: SparkSession, path: str, now: datetime | None = None) ->
     return recs.select("page_file", "page_no", "position", "r.*", "collected_at")
 
 
-def consolidate_pages(pages: DataFrame) -> DataFrame:
-    """The batch of a set of pages: records collected, pages, and the first declared count.
+def consolidate_pages(pages: DataFrame, by=()) -> DataFrame:
+    """The batch of a set of pages, or one for each value of ``by``: records collected, pages, and the first declared count.
 
     The declared count is that of the lowest-numbered page that declares one;
     ``complete`` holds when none is declared or it equals the records collected.
     """
     first = F.min(F.when(F.col("declared_count").isNotNull(), F.struct("page_no", "declared_count")))
-    agg = pages.agg(
+    agg = pages.groupBy(*by).agg(
         F.coalesce(F.sum(F.size("results")), F.lit(0)).cast("long").alias("total_count"),
         F.count("*").alias("pages_fetched"),
         first.getField("declared_count").alias("declared_count"),
