@@ -6,9 +6,11 @@ equi-joins only: every unit row is registered under the four filter keys it
 satisfies (type and unit, type only, unit only, none), and every request looks
 up its one key.  Requests without filters all share the "none" key, so that
 key is salted: requests spread over ``salt_buckets`` and the (small) unit
-side is repeated once per bucket.  Search is an equi-join too, against an
-index of the lower-cased substrings of each row's label and group, so no
-request is ever paired with a row it does not match.
+side is repeated once per bucket.  Search looks up one short piece of the text in an
+inverted index of the rows' labels and groups, and then tests only the rows found there.
+
+Many requests ask for the same table.  Each distinct table is searched and sorted once, and its rows
+are then joined to its requests.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from coverlens.functions.rates import band, pct
 from coverlens.functions.text import strip
 from coverlens.functions import labels
+from coverlens.session import materialize
 
 KEY = ["has_t", "t", "has_u", "u"]
 SALT_BUCKETS = 8
@@ -151,27 +154,38 @@ def search_text(c="search") -> F.Column:
     return F.lower(strip(c))
 
 
-def _substrings(text: F.Column, max_len: int) -> F.Column:
-    """All substrings of ``text`` up to ``max_len`` characters long (none for an empty text)."""
+#: Letters in the longest pieces of text that the search index holds.
+PIECE = 3
+
+
+def _pieces(text: F.Column, lengths) -> F.Column:
+    """All distinct pieces of a text with the given lengths."""
     n = F.length(text)
-    subs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-            lambda i: F.transform(
-                F.sequence(F.lit(1), F.greatest(F.least(F.lit(max_len), n - i + 1), F.lit(1))),
-                lambda m: F.substring(text, i, m),
-            ),
-        )
-    )
-    return F.when(n > 0, subs).otherwise(F.array().cast("array<string>"))
 
+    def pieces(k: int) -> F.Column:
+        cut = F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))), lambda i: F.substring(text, i, k))
+        return F.when(n >= k, cut).otherwise(F.array().cast("array<string>"))
+
+    return F.array_distinct(F.concat(*[pieces(k) for k in lengths]))
+
+
+def _search_index(rows: DataFrame) -> DataFrame:
+    """Each row under every piece of its lower-cased label and group: at most three for each letter."""
+    texts = [F.lower(F.coalesce(F.col(c), F.lit(""))) for c in ("label", "grp")]
+    pieces = F.array_distinct(F.concat(*[_pieces(t, range(1, PIECE + 1)) for t in texts]))
+    return rows.select("*", F.explode(pieces).alias("piece"))
 
-def _search_index(rows: DataFrame, max_len: int, extra=()) -> DataFrame:
-    """Each row under every distinct lower-cased substring of its label and group."""
-    lab = F.lower(F.coalesce(F.col("label"), F.lit("")))
-    grp = F.lower(F.coalesce(F.col("grp"), F.lit("")))
-    subs = F.array_distinct(F.concat(_substrings(lab, max_len), _substrings(grp, max_len)))
-    return rows.select("label", "grp", *extra, F.explode(subs).alias("q"))
+
+def _rarest_pieces(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """For each distinct search text ``q``, the one of its longest pieces that the fewest rows hold."""
+    pieces = F.explode(F.when(F.length("q") <= PIECE, F.array("q")).otherwise(_pieces(F.col("q"), [PIECE])))
+    held = index.groupBy("piece").agg(F.count("*").alias("held"))
+    asked = texts.select("q").distinct().select("q", pieces.alias("piece"))
+    return asked.join(held, "piece", "left").groupBy("q").agg(F.min_by("piece", F.struct(F.coalesce("held", F.lit(0)), "piece")).alias("piece"))
+
+
+def _matches() -> F.Column:
+    return F.lower("label").contains(F.col("q")) | F.lower("grp").contains(F.col("q"))
 
 
 def candidate_rows(units: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -187,7 +201,6 @@ def search_rows(units: DataFrame, jobs: DataFrame, requests: DataFrame, salt_buc
     The unit table is filtered by the request's filters; the job table is not.
     """
     r = request_keys(requests, salt_buckets).select("request_id", "tab", *KEY, "salt", search_text().alias("q"))
-    max_len = r.agg(F.max(F.length("q"))).first()[0] or 0
     u, j = candidate_rows(units, jobs)
     has_q = F.col("q").isNotNull() & (F.col("q") != F.lit(""))
     ru = r.where(F.col("tab") == F.lit("campus"))
@@ -196,25 +209,53 @@ def search_rows(units: DataFrame, jobs: DataFrame, requests: DataFrame, salt_buc
     # Requests without a search text: every candidate row.
     all_u = ru.where(~has_q).join(_salted(uv, salt_buckets), [*KEY, "salt"], "inner").select("request_id", "label", "grp")
     all_j = rj.where(~has_q).join(_salted(j, salt_buckets), "salt", "inner").select("request_id", "label", "grp")
-    parts = [all_u, all_j]
-    if max_len > 0:
-        ui = _search_index(uv, max_len, extra=KEY)
-        ji = _search_index(j, max_len)
-        hit_u = ru.where(has_q).join(ui, [*KEY, "q"], "inner").select("request_id", "label", "grp")
-        hit_j = rj.where(has_q).join(ji, ["q"], "inner").select("request_id", "label", "grp")
-        parts += [hit_u, hit_j]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ui, ji = _search_index(u.distinct()), _search_index(j.distinct())
+    asked_u = ru.where(has_q).join(_rarest_pieces(ru.where(has_q), ui), "q")
+    asked_j = rj.where(has_q).join(_rarest_pieces(rj.where(has_q), ji), "q")
+    hit_u = asked_u.join(unit_variants(ui), [*KEY, "piece"]).where(_matches()).select("request_id", "label", "grp")
+    hit_j = asked_j.join(ji, "piece").where(_matches()).select("request_id", "label", "grp")
+    return all_u.unionByName(all_j).unionByName(hit_u).unionByName(hit_j)
+
+
+def table_views(requests: DataFrame) -> DataFrame:
+    """Each request with what decides its table, and nothing else: the same values mean the same rows in the same order.
+
+    The job table has no filters, a column that the table lacks means the default order, and an unknown direction
+    the column's own.  Missing values are empty texts.
+    """
+    is_unit = F.col("tab") == F.lit("campus")
+    column, direction = F.col("sort_column"), F.lower("sort_direction")
+    known = F.when(is_unit, column.isin(*UNIT_NUMERIC, *UNIT_TEXT)).otherwise(column.isin(*JOB_NUMERIC, *JOB_TEXT))
+    return requests.select(
+        "request_id", "tab",
+        *[F.when(is_unit, F.coalesce(c, F.lit(""))).otherwise(F.lit("")).alias(c) for c in ("unit_type", "unit")],
+        F.coalesce(search_text(), F.lit("")).alias("search"),
+        F.when(known, column).otherwise(F.lit("")).alias("sort_column"),
+        F.when(known & direction.isin("asc", "desc"), direction).otherwise(F.lit("")).alias("sort_direction"),
+    )
+
+
+def sorted_views(units: DataFrame, jobs: DataFrame, requests: DataFrame, collation: str) -> tuple[DataFrame, DataFrame]:
+    """The requests with the number of their ``view``, and the rows of each distinct view in order."""
+    asked = table_views(requests)
+    state = [c for c in asked.columns if c != "request_id"]
+    views = materialize(asked.select(*state).distinct().withColumn("view", F.monotonically_increasing_id()))
+    rows = rank_rows(units, jobs, views.withColumnRenamed("view", "request_id"), collation).withColumnRenamed("request_id", "view")
+    return asked.join(views, state).select("request_id", "view"), rows
+
+
+def sort_table(units: DataFrame, jobs: DataFrame, requests: DataFrame, collation: str = "pt") -> DataFrame:
+    """Per request, the rank of each matching table row under the request's sort."""
+    asked, rows = sorted_views(units, jobs, requests, collation)
+    return asked.join(rows, "view").select("request_id", "rank", "label", "grp")
 
 
 def _col_or_null(df: DataFrame, name: str, dtype: str) -> F.Column:
     return F.col(name).cast(dtype) if name in df.columns else F.lit(None).cast(dtype)
 
 
-def sort_table(units: DataFrame, jobs: DataFrame, requests: DataFrame, collation: str = "pt") -> DataFrame:
-    """Per request, the rank of each matching table row under the request's sort.
+def rank_rows(units: DataFrame, jobs: DataFrame, requests: DataFrame, collation: str) -> DataFrame:
+    """The rows of each request's table with their rank.
 
     An unknown or missing sort column means count descending.  Numbers sort by
     value with null lowest; text sorts trimmed in the given collation.  Ties
@@ -271,17 +312,14 @@ def sort_table(units: DataFrame, jobs: DataFrame, requests: DataFrame, collation
     return keyed.select("request_id", F.row_number().over(w).cast("long").alias("rank"), "label", "grp")
 
 
-def dashboard_answers(units: DataFrame, jobs: DataFrame, requests: DataFrame) -> DataFrame:
+def dashboard_answers(units: DataFrame, jobs: DataFrame, requests: DataFrame, collation: str = "pt") -> DataFrame:
     """Per request: filtered figures, the number of table rows and the first table row."""
-    kpis = filtered_kpis(units, requests)
-    sizes = search_rows(units, jobs, requests).groupBy("request_id").agg(F.count("*").alias("table_rows"))
-    first = sort_table(units, jobs, requests).where(F.col("rank") == 1).select(
-        "request_id", F.col("label").alias("first_label"), F.col("grp").alias("first_grp")
-    )
-    out = kpis.join(sizes, "request_id", "left").join(first, "request_id", "left")
-    return out.select(
-        "request_id", "total_processos", "active_units",
-        F.coalesce(F.col("table_rows"), F.lit(0)).cast("long").alias("table_rows"), "first_label", "first_grp",
+    asked, rows = sorted_views(units, jobs, requests, collation)
+    first = F.min_by(F.struct("label", "grp"), "rank")
+    tables = asked.join(rows.groupBy("view").agg(F.count("*").alias("table_rows"), first.alias("first")), "view")
+    return filtered_kpis(units, requests).join(tables, "request_id", "left").select(
+        "request_id", "total_processos", "active_units", F.coalesce("table_rows", F.lit(0)).cast("long").alias("table_rows"),
+        F.col("first.label").alias("first_label"), F.col("first.grp").alias("first_grp"),
     )
 
 
@@ -327,11 +365,25 @@ def top_jobs(jobs: DataFrame, k: int = 10) -> DataFrame:
 
 
 def unit_facets(units: DataFrame) -> DataFrame:
-    """Unit filter choices labelled ``CODE (n)``, in ranking order."""
+    """Unit filter choices labelled ``CODE (n)``, in ranking order.
+
+    The ranking is numbered in parts: a row's rank is its place among the units with the same count, after all
+    units with larger counts.
+    """
     u = units.where(_given(F.col("campus")))
-    w = Window.orderBy(F.col("total_processos").desc(), F.col("campus").asc(), F.col("tipo_campus").asc())
-    return u.select(
-        F.row_number().over(w).cast("long").alias("rank"), "campus", "tipo_campus",
+    sizes = u.groupBy("total_processos").agg(F.count("*").alias("size"))
+    # Counts are grouped by their number of binary digits, so that no window sees all of them.
+    digits = F.length(F.bin("total_processos"))
+    larger = Window.partitionBy("digits").orderBy(F.desc("total_processos")).rowsBetween(Window.unboundedPreceding, -1)
+    groups = sizes.withColumn("digits", digits).groupBy("digits").agg(F.sum("size").alias("size"))
+    above = Window.partitionBy(F.lit(0)).orderBy(F.desc("digits")).rowsBetween(Window.unboundedPreceding, -1)
+    starts = groups.select("digits", F.coalesce(F.sum("size").over(above), F.lit(0)).alias("above"))
+    before = sizes.withColumn("digits", digits).withColumn("larger", F.coalesce(F.sum("size").over(larger), F.lit(0))).join(starts, "digits").select(
+        "total_processos", (F.col("above") + F.col("larger")).alias("before")
+    )
+    same = Window.partitionBy("total_processos").orderBy("campus", "tipo_campus")
+    return u.withColumn("place", F.row_number().over(same)).join(before, "total_processos").select(
+        (F.col("before") + F.col("place")).cast("long").alias("rank"), "campus", "tipo_campus",
         F.concat(F.col("campus"), F.lit(" ("), F.col("total_processos").cast("string"), F.lit(")")).alias("label"),
     )
 

@@ -550,10 +550,9 @@ def private_value_leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers to every logged view request from the published aggregates."""
     from coverlens.operators import explore
-    from coverlens.sources.published import view_rows
+    from coverlens.plans import refresh
 
-    pub = _published(spark, tables_dir)
-    units, jobs = view_rows(spark, pub)
+    units, jobs = refresh.explored_rows(spark, tables_dir)
     return explore.dashboard_answers(units, jobs, Tables(spark, tables_dir).view_requests())
 
 

@@ -29,7 +29,7 @@ def landing_dir_for(spark: SparkSession, tables_dir: str) -> str:
     root = spark.conf.get(LANDING_DIR_CONF, None)
     if root:
         return root.rstrip("/")
-    return f"{shared_dir(spark)}/landed-{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    return f"{shared_dir(spark)}/batches-{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 class Landing:

@@ -181,21 +181,31 @@ def resume_daily_refresh(
     return publish_once(open_batch(spark, tables_dir, prof=prof), root)
 
 
+def finished_run(batch: Batch, root: PublishRoot) -> str | None:
+    """A finished run that holds the batch's outputs, made from its present records, roster and rules."""
+    runs = [r for r in root.runs() if r["state"] in (pubio.PUBLISHED, pubio.WITHHELD, pubio.STAGED)]
+    inputs = batch.inputs() if runs and batch.chosen is not None else None
+    return next((r["run_id"] for r in runs if r["inputs"] == inputs), None)
+
+
 def chosen_run(spark: SparkSession, tables_dir: str) -> tuple[PublishRoot, str | None]:
-    """A finished run that holds the chosen batch's outputs, made from its present records, roster and rules.
+    """A run that holds the chosen batch's outputs.
 
     Reading never publishes: if there is no such run, the outputs are staged and checked, and the set that
     readers see stays as it is.
     """
-    root = publish_root_for(spark, tables_dir)
-    batch = open_batch(spark, tables_dir)
-    if batch.chosen is None:
-        return root, None
-    inputs = batch.inputs()
-    for run in root.runs():
-        if run["inputs"] == inputs and run["state"] in (pubio.PUBLISHED, pubio.WITHHELD, pubio.STAGED):
-            return root, run["run_id"]
-    return root, refresh_run(batch, root, publish=False)[1]
+    root, batch = publish_root_for(spark, tables_dir), open_batch(spark, tables_dir)
+    return root, finished_run(batch, root) or refresh_run(batch, root, publish=False)[1]
+
+
+def explored_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Unit and job rows for exploring: from the chosen batch's written outputs, or summed anew while there are none."""
+    root, batch = publish_root_for(spark, tables_dir), open_batch(spark, tables_dir)
+    run = finished_run(batch, root)
+    if run is not None:
+        return pubio.view_rows(spark, pubio.read_set(spark, root.run_dir(run)))
+    out = Outputs(batch)
+    return out.units(), out.jobs().withColumnRenamed("total", "total_avaliados") if not out.with_roster else out.jobs()
 
 
 def chosen_set(spark: SparkSession, tables_dir: str) -> pubio.PublishedSet | None:

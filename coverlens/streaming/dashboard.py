@@ -50,12 +50,10 @@ def stream_dashboard_answers(
     spark: SparkSession, tables_dir: str, checkpoint_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Answer every view request of the stream; the answers once all input is consumed."""
-    from coverlens.plans.refresh import chosen_set
-    from coverlens.sources.published import PublishedSet, view_rows
+    from coverlens.plans.refresh import explored_rows
 
     ckpt, out = stream_dirs(spark, "dashboard-stream", checkpoint_dir, out_dir)
-    pub = chosen_set(spark, tables_dir) or PublishedSet({}, {})
-    units, jobs = view_rows(spark, pub)
+    units, jobs = explored_rows(spark, tables_dir)
     units, jobs = materialize(units), materialize(jobs)
     run_to_end(answer_stream(Tables(spark, tables_dir), units, jobs, ckpt, out))
     answers = read_batches(spark, out, ANSWER_SCHEMA)
