@@ -26,7 +26,7 @@ from coverlens.llm.labelled_pages import PAGES
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|title|textarea|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|([^<]+|<)",
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|([^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
 #: Elements whose text is left out if they are closed inside their parent; one that isn't hides nothing.

@@ -131,8 +131,12 @@ def mix_sources(
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, place: str | None = None) -> DataFrame:
     """All documents, sorted into the mixed order, with their columns unchanged.
 
-    ``place`` names a column to add with each document's position, which keeps the order when rows are dealt anew.
+    With ``place`` they aren't sorted, but get their position in a column of that name (replacing one that is there),
+    which keeps the order when rows are dealt anew.  Null sources count as one source; rows with one id
+    stay together; an empty table gives an empty result.
     """
-    order = mix_sources(docs, weights).groupBy("doc_id").agg(F.min("position").alias("_position"))
-    added = [F.col("_position").alias(place)] if place else []
-    return docs.join(order, "doc_id").orderBy("_position").select(*docs.columns, *added)
+    order = mix_sources(docs, weights).groupBy("doc_id").agg(F.min("position").alias("position"))
+    placed = docs.alias("d").join(order.alias("o"), F.col("d.doc_id") == F.col("o.doc_id"))
+    if place:
+        return placed.select(*[F.col(f"d.`{c}`") for c in docs.columns if c != place], F.col("o.position").alias(place))
+    return placed.orderBy("o.position").select("d.*")

@@ -44,7 +44,6 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.signs = {s: self._encode(s) for s in ".,"}
 
     def _encode(self, word: str) -> bytes:

@@ -231,7 +231,15 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFra
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
-    """The documents without all but the first (smallest id) of each group of near copies."""
-    groups = near_duplicates(docs, words, radius)
-    dropped = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The documents without all but the first (smallest id) of each group of near copies, with all their columns.
+
+    Null and empty texts are copies of each other; of rows with one id, one stays; an empty table gives an
+    empty result.
+    """
+    groups = near_duplicates(docs, words, radius).groupBy("doc_id").agg(F.min("component_id").alias("_first"), F.count("*").alias("_rows"))
+    touched = materialize(groups.where("_first <> doc_id or _rows > 1"))
+    repeated = touched.where("_first = doc_id").select("doc_id")
+    rest = docs.join(touched.select("doc_id"), "doc_id", "left_anti")
+    if not repeated.isEmpty():
+        rest = rest.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return rest.select(docs.columns)

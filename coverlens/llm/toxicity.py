@@ -256,19 +256,23 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(5)) == 0
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 1000, longest: int = 200_000) -> Model:
+def train(docs: DataFrame, labels: DataFrame, most: int = 1000, longest: int = 200_000, characters: int = 40_000_000) -> Model:
     """Fit a model to up to ``most`` toxic and twice as many clean labelled documents outside the held-out fifth.
 
-    The sample is drawn by a hash of the id.  Texts over ``longest`` characters are left out of
-    training, so the sample's size is bounded; rows without a label are ignored.
+    The sample is drawn by a hash of the id and ends once its texts have ``characters`` in all.  Texts over
+    ``longest`` characters are left out of training; rows without a label are ignored.
     """
     known = labels.where(~held_out()).select("doc_id", F.col("toxic").cast("int").alias("_toxic"))
     mixed = F.xxhash64("doc_id")
     sample = known.where("_toxic = 1").orderBy(mixed).limit(most).unionByName(known.where("_toxic = 0").orderBy(mixed).limit(2 * most))
-    rows = (
-        docs.select("doc_id", "text").where(F.length("text") <= longest)
-        .join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-    )
+    known = docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
+    rows = []
+    for row in known.orderBy(mixed).toLocalIterator():
+        characters -= len(row["text"])
+        if characters < 0:
+            break
+        rows.append(row)
+    rows.sort(key=lambda row: row["doc_id"])
     return fit([r["text"] for r in rows], [r["_toxic"] for r in rows])
 
 
@@ -298,6 +302,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose whole text scores under 0.5, with all their columns."""
-    score = toxicity_score(train(docs, labels))
-    return docs.withColumn("_score", score).where("_score < 0.5").select(docs.columns)
+    """The documents whose whole text scores under 0.5, with all their columns.
+
+    Null and empty texts are harmless and stay, as do repeated rows; an empty table gives an empty result.
+    """
+    return docs.where(toxicity_score(train(docs, labels)) < 0.5)

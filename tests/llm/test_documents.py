@@ -68,7 +68,6 @@ def test_packing_keeps_every_token(docs, texts):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    plain.encode_special_tokens = True
     rows = packing.pack_documents(docs, capacity=512).collect()
     for doc_id, text in texts.items():
         ids = np.array([*plain.encode(text, add_special_tokens=False).ids, 1], "<u4")
@@ -84,6 +83,16 @@ def test_packing_keeps_every_token(docs, texts):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_control_strings_are_tokenised_as_given():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, words = Tokenizer.from_file(path), packing.WordTokens(path)
+    # Made-up texts with the tokenizer's own control strings.
+    for text in ("<|endoftext|>", "abc<|endoftext|>def. <|startoftext|>x", " <|endoftext|>  end"):
+        assert b"".join(map(words.__getitem__, text.split(" "))) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_packing_keeps_the_mixed_order(spark):
     # Texts of equal length, so that their order alone decides where they go.
     docs = spark.createDataFrame([(i, "stone river light", "ab"[i % 4 == 0]) for i in range(400)], "doc_id long, text string, source string")

@@ -24,6 +24,12 @@ def test_hidden_elements_end_with_their_parent():
     assert texts("<script>if (a) '<p>'") == ["One."]
 
 
+def test_lone_quotes_stay_in_their_tags():
+    # Made-up tags with quotes that no other closes, and with signs inside quotes.
+    for tag in ("<p title=don't>", '<p title="x>', "<p data-x='a>b' class=x>", '<p title = "a > b">'):
+        assert [text for _, text in html_text.parse(f"{tag}One.</p><p>Two.</p>").blocks] == ["One.", "Two."], tag
+
+
 def test_messages_give_exact_marginals():
     model = html_text.train()
     page = html_text.parse("<div><p>One.</p><ul><li>Two</li></ul></div><p>Three is a longer line of text.</p>")
