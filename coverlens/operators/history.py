@@ -201,3 +201,50 @@ def unit_level_history(manifest: DataFrame, counts: DataFrame) -> DataFrame:
     """Applications of every accepted batch by unit and requested level; only pairs that occur have a row."""
     per = counts.groupBy("snapshot_id", "campus", "nivel_pretendido").agg(F.sum("n").cast("long").alias("n"))
     return per.join(accepted_batches(manifest), "snapshot_id").select("snapshot_id", "collected_at", "campus", "nivel_pretendido", "n")
+
+
+def record_gaps(manifest: DataFrame, elements: DataFrame) -> DataFrame:
+    """Ids that accepted batches lack although the batches just before and after the stretch hold them.
+
+    Batches are in order of collection (of landing where that time is null), ties by id.  They are numbered, one row
+    per batch, and each id then compares the numbers of the batches that hold it.  ``elements`` holds the records of the
+    accepted batches; null and empty ids don't count.
+    """
+    order = Window.orderBy(F.coalesce("collected_at", "landed_at"), "snapshot_id")
+    numbered = manifest.where(F.col("accepted")).select("snapshot_id", F.row_number().over(order).alias("n"))
+    held = elements.where(F.col("id") != "").select("snapshot_id", "id").distinct().join(numbered, "snapshot_id")
+    gaps = held.select("id", "n", F.lag("n").over(Window.partitionBy("id").orderBy("n")).alias("before")).where("n - before > 1")
+    first = numbered.select((F.col("n") - 1).alias("before"), F.col("snapshot_id").alias("first_missing"))
+    last = numbered.select((F.col("n") + 1).alias("n"), F.col("snapshot_id").alias("last_missing"))
+    return gaps.join(first, "before").join(last, "n").select(
+        "id", "first_missing", "last_missing", (F.col("n") - F.col("before") - 1).cast("long").alias("missing_batches")
+    )
+
+
+def monthly_series(manifest: DataFrame, elements: DataFrame, prof: P.Profile = P.DEFAULT_PROFILE) -> DataFrame:
+    """New applications per unit and calendar month (UTC), with a running total.
+
+    An id counts once, in the month of the earliest accepted batch that holds it and under its unit there; batches without
+    a collection time are left out.  Every unit has a row for every month from the first batch to the last.
+    """
+    def month(time) -> F.Column:
+        return F.trunc(F.to_utc_timestamp(time, F.current_timezone()).cast("date"), "month")
+
+    acc = accepted_batches(manifest).where("collected_at is not null")
+    first = F.min(F.struct("collected_at", "snapshot_id", "page_no", "page_id", "position", "lotacao")).alias("first")
+    new = elements.where(F.col("id") != "").join(acc, "snapshot_id").groupBy("id").agg(first).select(
+        labels.unit_code("first.lotacao", prof).alias("campus"), month("first.collected_at").alias("month")
+    ).withColumn("tipo_campus", labels.unit_type("campus", prof))
+    counts = new.groupBy(*UNIT_KEYS, "month").agg(F.count("*").alias("n"))
+    ends = acc.agg(month(F.min("collected_at")).alias("low"), month(F.max("collected_at")).alias("high")).first()
+    if ends["low"] is None:
+        months = F.array().cast("array<date>")
+    else:
+        months = F.sequence(F.lit(ends["low"]), F.lit(ends["high"]), F.expr("interval 1 month"))
+    grid = counts.select(*UNIT_KEYS).distinct().select("*", F.explode(months).alias("month"))
+    n = F.coalesce("n", F.lit(0))
+    so_far = Window.partitionBy(*UNIT_KEYS).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return grid.join(counts, [*UNIT_KEYS, "month"], "left").select(
+        *UNIT_KEYS, F.year("month").alias("ano"), F.month("month").alias("mes"),
+        n.cast("long").alias("total_submetidos"), F.sum(n).over(so_far).cast("long").alias("acumulado"),
+    )

@@ -249,6 +249,24 @@ def new_applications_per_snapshot(spark: SparkSession, tables_dir: str) -> DataF
     return history.new_applications(store.manifest(), records)
 
 
+def record_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications that accepted batches lack although earlier and later ones hold them."""
+    from coverlens.operators import history
+
+    store = Landing(spark, tables_dir)
+    records = store.accepted_records()
+    return history.record_gaps(store.manifest(), records)
+
+
+def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New applications per unit and calendar month, with a running total."""
+    from coverlens.operators import history
+
+    store = Landing(spark, tables_dir)
+    records = store.accepted_records()
+    return history.monthly_series(store.manifest(), records)
+
+
 def approx_distinct_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unit, the estimated number of distinct applications in the whole landed history."""
     from coverlens.operators import history

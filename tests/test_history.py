@@ -3,6 +3,8 @@
 import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from coverlens import schemas
 from coverlens.operators import history
 from coverlens.sources import landing
@@ -101,3 +103,28 @@ def test_dyadic_cover_is_exact():
         nodes = [(i, (x >> i) - 1) for i in range(8) if (x >> i) & 1]
         covered = sorted(p for lvl, k in nodes for p in range(k << lvl, (k + 1) << lvl))
         assert covered == list(range(x))
+
+
+@pytest.fixture(scope="module")
+def collected(spark):
+    """Five made-up batches, of which number 3 isn't accepted and 5 has no collection time, and who is in them."""
+    day = [datetime(2025, 1, 30), datetime(2025, 2, 2), datetime(2025, 2, 3), datetime(2025, 4, 1), None, datetime(2025, 4, 9)]
+    rows = [(i + 1, t, i != 2, t or datetime(2025, 4, 5)) for i, t in enumerate(day)]
+    manifest = spark.createDataFrame(rows, "snapshot_id long, collected_at timestamp, accepted boolean, landed_at timestamp")
+    ids = {"a": [1, 4, 5, 6], "b": [1, 2, 6], "c": [2, 4, 6], "d": [4], "": [1, 6], None: [1, 6], "e": [5, 6]}
+    held = [(s, 1, s, i, x, "X/CA" if x != "c" or s > 2 else "X/RE") for i, (x, where) in enumerate(ids.items()) for s in where]
+    held += [(1, 2, 100, 0, "a", "X/ZN"), (1, 1, 1, 9, "a", "X/ZN")]
+    return manifest, spark.createDataFrame(held, "snapshot_id long, page_no int, page_id long, position int, id string, lotacao string")
+
+
+def test_record_gaps(collected):
+    got = {tuple(r) for r in history.record_gaps(*collected).collect()}
+    assert got == {("a", 2, 2, 1), ("b", 4, 5, 2), ("c", 5, 5, 1)}
+
+
+def test_monthly_series(collected):
+    got = {(r.campus, r.ano, r.mes): (r.total_submetidos, r.acumulado) for r in history.monthly_series(*collected).collect()}
+    assert got == {
+        ("CA", 2025, 1): (2, 2), ("CA", 2025, 2): (0, 2), ("CA", 2025, 3): (0, 2), ("CA", 2025, 4): (2, 4),
+        ("RE", 2025, 1): (0, 0), ("RE", 2025, 2): (1, 1), ("RE", 2025, 3): (0, 1), ("RE", 2025, 4): (0, 1),
+    }
