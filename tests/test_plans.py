@@ -15,15 +15,16 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
-def test_no_python_udf_and_pruned_scan(spark, sf001):
-    b = open_batch(spark, sf001)
+def test_no_python_udf_and_pruned_scan(spark, built_tables):
+    b = open_batch(spark, built_tables)
     plan = _plan(b.fact())
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
         assert marker not in plan
-    scan = [line for line in plan.splitlines() if "ReadSchema" in line and "identificacao" in line]
+    # The fact is built from the written public fields, so the landed tables are scanned for these alone.
+    scan = [line for line in _plan(b.records()).splitlines() if "ReadSchema" in line and "identificacao" in line]
     assert scan
     for private in ("nome", "siape", "email", "memorial", "conclusao", "documentos", "processo_anterior_id"):
-        assert all(private not in line for line in scan)
+        assert all(private not in line for line in scan) and private not in plan
 
 
 def test_salt_not_in_plan(spark, sf001):
