@@ -1,4 +1,4 @@
-"""Command line: ``python -m coverlens {land,refresh,resume,validate} TABLES_DIR``.
+"""Command line: ``python -m coverlens {land,refresh,resume,republish,validate} TABLES_DIR``.
 
 ``validate`` exits with status 0 when the published set is approved and 1
 otherwise, so a scheduler can stop on a failed check.
@@ -14,7 +14,7 @@ from coverlens import profile as P
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="coverlens")
-    parser.add_argument("command", choices=["land", "refresh", "resume", "validate"])
+    parser.add_argument("command", choices=["land", "refresh", "resume", "republish", "validate"])
     parser.add_argument("tables_dir")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     args = parser.parse_args(argv)
@@ -31,15 +31,15 @@ def main(argv=None) -> int:
             builder = builder.config(k, v)
         spark = builder.getOrCreate()
 
-    from coverlens.plans import landing, refresh
+    from coverlens.plans import landing, refresh, republish
     from coverlens.operators import quality
 
     if args.command == "land":
         landing.land(spark, args.tables_dir).show(truncate=False)
         return 0
-    if args.command in ("refresh", "resume"):
-        fn = refresh.daily_refresh if args.command == "refresh" else refresh.resume_daily_refresh
-        report = fn(spark, args.tables_dir)
+    reports = {"refresh": refresh.daily_refresh, "resume": refresh.resume_daily_refresh, "republish": republish.republish_history}
+    if args.command in reports:
+        report = reports[args.command](spark, args.tables_dir)
         report.show(truncate=False)
         verdicts = {r["verdict"] for r in report.collect()}
         return 0 if verdicts == {P.VERDICT_PASS} else 1
