@@ -72,10 +72,10 @@ def filter_units(units: DataFrame, requests: DataFrame, salt_buckets: int = SALT
     return r.join(v, [*KEY, "salt"], "inner").select("request_id", "campus", "tipo_campus", "total_processos")
 
 
-def key_stats(units: DataFrame) -> DataFrame:
-    """Per filter key: applications, units passing, and units with at least one application."""
-    v = unit_variants(units.select("campus", "tipo_campus", "total_processos"))
-    return v.groupBy(*KEY).agg(
+def key_stats(units: DataFrame, by=()) -> DataFrame:
+    """Per filter key (and the columns ``by``): applications, units passing, and units with at least one application."""
+    v = unit_variants(units.select(*by, "campus", "tipo_campus", "total_processos"))
+    return v.groupBy(*by, *KEY).agg(
         F.sum("total_processos").cast("long").alias("key_total"),
         F.count("*").alias("key_rows"),
         F.count_if(F.col("total_processos") > 0).cast("long").alias("key_active"),

@@ -6,9 +6,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coverlens import schemas
 
+VALUE_ROWS = "array<struct<section:string,pos:bigint,entry:string,field:string,text:string,number:double>>"
+
 
 def _sorted_rows(df: DataFrame, row_cols, key) -> F.Column:
     """All rows of a small aggregate as an array of structs, in the given key order."""
@@ -91,6 +94,12 @@ def summary_document(
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     names = [f.name for f in schemas.SUMMARY.fields]
     folded = stacked.groupBy(*by).agg(*[F.first(n, ignorenulls=True).alias(n) for n in names])
+    # Every unit has a count for every level that occurs anywhere.
+    levels = F.map_keys("distribuicao_niveis")
+    folded = folded.withColumn("campus_niveis", F.transform("campus_niveis", lambda u: F.struct(
+        u["campus"].alias("campus"),
+        F.map_from_arrays(levels, F.transform(levels, lambda v: F.coalesce(u["niveis"][v], F.lit(0)))).alias("niveis"),
+    )))
     return folded.select(*by, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SUMMARY.fields])
 
 
@@ -121,3 +130,41 @@ def summary_meta_frame(institution: DataFrame, job_source: DataFrame, generated_
             F.coalesce(F.col("total_cargos_existentes"), F.lit(0)).cast("long").alias("total_cargos_existentes"),
         ).alias("meta")
     )
+
+
+def _value_rows(value, kind: T.DataType, section: str, pos, entry) -> F.Column:
+    """The single values of a struct or map as an array of (section, pos, entry, field, text, number)."""
+
+    def row(field, v, text: bool) -> F.Column:
+        return F.struct(
+            F.lit(section).alias("section"), pos.cast("long").alias("pos"), entry.alias("entry"), field.alias("field"),
+            (v if text else F.lit(None)).cast("string").alias("text"), (F.lit(None) if text else v).cast("double").alias("number"),
+        )
+
+    if isinstance(kind, T.MapType):
+        return F.transform(F.map_entries(value), lambda e: row(e["key"], e["value"], isinstance(kind.valueType, T.StringType)))
+    plain = [f for f in kind.fields if not isinstance(f.dataType, T.MapType)]
+    rows = F.array(*[row(F.lit(f.name), value[f.name], isinstance(f.dataType, T.StringType)) for f in plain])
+    nested = [_value_rows(value[f.name], f.dataType, section, pos, entry) for f in kind.fields if f not in plain]
+    return F.concat(rows, *nested)
+
+
+def _section_rows(f: T.StructField) -> F.Column:
+    """The single values of one top-level part of the document."""
+    value, kind = F.col(f.name), f.dataType
+    if isinstance(kind, T.ArrayType):
+        return F.flatten(F.transform(value, lambda v, i: _value_rows(v, kind.elementType, f.name, i + 1, F.lit(""))))
+    if isinstance(kind, T.MapType) and isinstance(kind.valueType, T.StructType):
+        return F.flatten(F.transform(F.map_entries(value), lambda e: _value_rows(e["value"], kind.valueType, f.name, F.lit(0), e["key"])))
+    return _value_rows(value, kind, f.name, F.lit(0), F.lit(""))
+
+
+def document_values(doc: DataFrame) -> DataFrame:
+    """Every single value of a summary document: section, place in its list (else 0), entry, field, and text or number.
+
+    ``entry`` is the grade for the figures by grade and empty elsewhere.  Values that the document leaves out have no
+    row, nor have the two times in ``meta``, which differ from run to run.
+    """
+    rows = F.concat(*[F.coalesce(_section_rows(f), F.array().cast(VALUE_ROWS)) for f in schemas.SUMMARY.fields])
+    times = (F.col("section") == "meta") & F.col("field").isin("gerado_em", "coletado_em")
+    return doc.select(F.inline(rows)).where(~times & (F.col("text").isNotNull() | F.col("number").isNotNull()))

@@ -267,6 +267,22 @@ def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.monthly_series(store.manifest(), records)
 
 
+def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All accepted batches as one table of validity intervals, from which each can be rebuilt."""
+    from coverlens.plans import versions
+
+    return versions.compact(spark, tables_dir).intervals().drop("first_n", "last_n")
+
+
+def figures_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every view request, the figures that were public when it was made."""
+    from coverlens.operators import versions
+
+    store = Landing(spark, tables_dir)
+    counts = store.label_counts()
+    return versions.figures_as_of(store.manifest(), counts, store.tables.view_requests())
+
+
 def approx_distinct_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unit, the estimated number of distinct applications in the whole landed history."""
     from coverlens.operators import history
@@ -452,6 +468,22 @@ def republish_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return republish.republish_history(spark, tables_dir)
 
 
+def k_anonymous_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release the latest batch with rare combinations of labels grouped, and return what is published."""
+    from coverlens.plans import release
+
+    return release.release(spark, tables_dir)
+
+
+def summary_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every single value of the published summary document, one row each."""
+    from coverlens.operators.summary import document_values
+    from coverlens.sources.published import SUMMARY
+
+    doc = _published(spark, tables_dir).get(SUMMARY)
+    return document_values(doc if doc is not None else spark.createDataFrame([], schemas.SUMMARY))
+
+
 def resume_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finish an interrupted refresh, publishing one complete set exactly once."""
     from coverlens.plans import refresh
