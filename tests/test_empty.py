@@ -51,3 +51,12 @@ def test_aggregates_keep_their_shape(spark, no_batch_tables):
     assert units == [("RE", "Reitoria", 1, 0, 0.0, 0.0, 0)]
     flags = {r.snapshot_id: (r.complete, r.non_empty) for r in jobs.land_collection(spark, no_batch_tables).collect()}
     assert flags == {1: (False, True), 2: (True, False)}
+
+
+def test_history_and_release_without_a_batch(spark, no_batch_tables, scratch):
+    spark.createDataFrame([(1, datetime(2026, 3, 1))], "request_id long, requested_at timestamp").selectExpr(
+        "request_id", "requested_at", "'campus' tab", *[f"cast(null as string) {c}" for c in ("unit_type", "unit", "search", "sort_column", "sort_direction")]
+    ).write.parquet(f"{no_batch_tables}/view_requests.parquet")
+    assert [tuple(r) for r in jobs.figures_as_of(spark, no_batch_tables).collect()] == [(1, None, None, None, None)]
+    for job in (jobs.compact_history, jobs.k_anonymous_release, jobs.summary_document):
+        assert job(spark, no_batch_tables).isEmpty()
