@@ -42,6 +42,7 @@ def land_files(spark: SparkSession, folder: str, collections: DataFrame, out_dir
     records = kept.select(*SOURCE, "page_no", F.posexplode("results").alias("position", "r")).select(
         *SOURCE, "page_no", "position", "r.id", "r.identificacao.lotacao", "r.identificacao.cargo", F.col("r.requerimento.nivel_rsc_pretendido").alias("nivel")
     )
-    records.write.partitionBy(*SOURCE).parquet(f"{out_dir}/records/version={version}")
+    # Each source's records meet in few tasks, and so in few files; large sources are split.
+    records.hint("rebalance", *SOURCE).write.partitionBy(*SOURCE).parquet(f"{out_dir}/records/version={version}")
     logs.append(manifest.withColumn("version", F.when(F.col("accepted"), F.lit(version))), f"{out_dir}/manifest")
     return manifest

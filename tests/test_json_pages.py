@@ -76,3 +76,15 @@ def test_landing_of_pages_and_samples(spark, scratch):
     stored = spark.read.parquet(f"{scratch}/out/records")
     assert {(r.kind, r.snapshot_id, r["count"]) for r in stored.groupBy("kind", "snapshot_id").count().collect()} == {("pages", 1, 3), ("sample", 1, 1)}
     assert "nome" not in stored.columns and spark.read.parquet(f"{scratch}/out/manifest").count() == 4
+
+
+def test_records_of_a_source_stay_in_one_file(spark, scratch):
+    # Made-up pages of two collections, more than one task reads.
+    for batch in (1, 2):
+        os.makedirs(f"{scratch}/in/{batch}")
+        for page in range(40):
+            _write(f"{scratch}/in/{batch}/page_{page}.json", [{"id": str(page)}])
+    named = spark.createDataFrame([(1, "x"), (2, "y")], "snapshot_id long, source_endpoint string")
+    assert {r.total_count for r in land_files(spark, f"{scratch}/in", named, f"{scratch}/out").collect()} == {40}
+    stored = spark.read.parquet(f"{scratch}/out/records")
+    assert stored.count() == 80 and len(stored.inputFiles()) == 2
