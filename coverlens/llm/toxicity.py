@@ -15,6 +15,7 @@ a word takes no landmark, and a word that occurs again is looked up.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -24,7 +25,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -260,20 +261,23 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 1000, longest: int = 2
     """Fit a model to up to ``most`` toxic and twice as many clean labelled documents outside the held-out fifth.
 
     The sample is drawn by a hash of the id and ends once its texts have ``characters`` in all.  Texts over
-    ``longest`` characters are left out of training; rows without a label are ignored.
+    ``longest`` characters are left out of training; rows without a label are ignored.  One task fits the model,
+    and the driver gets only that, not the texts.
     """
     known = labels.where(~held_out()).select("doc_id", F.col("toxic").cast("int").alias("_toxic"))
     mixed = F.xxhash64("doc_id")
     sample = known.where("_toxic = 1").orderBy(mixed).limit(most).unionByName(known.where("_toxic = 0").orderBy(mixed).limit(2 * most))
     known = docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
-    rows = []
-    for row in known.orderBy(mixed).toLocalIterator():
-        characters -= len(row["text"])
-        if characters < 0:
-            break
-        rows.append(row)
-    rows.sort(key=lambda row: row["doc_id"])
-    return fit([r["text"] for r in rows], [r["_toxic"] for r in rows])
+    read = F.sum(F.length("text")).over(Window.orderBy(mixed).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    known = known.withColumn("_read", read).where(F.col("_read") <= characters).select("doc_id", "text", "_toxic")
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = sorted((row for batch in batches for row in batch.itertuples(index=False, name=None)), key=lambda row: row[0])
+        yield pd.DataFrame({"model": [pickle.dumps(fit([text for _, text, _ in rows], [toxic for *_, toxic in rows]))]})
+
+    # The window has put the sample into one task.
+    learned = known.mapInPandas(learn, "model binary").collect()
+    return pickle.loads(learned[0]["model"]) if learned else fit([], [])
 
 
 def toxicity_score(model: Model, text: str = "text") -> Column:

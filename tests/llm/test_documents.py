@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from coverlens.llm import fingerprints, mixing, packing, pii, quality, simhash, toxicity
 
@@ -247,6 +248,18 @@ def labelled(spark, bad):
     return docs, labels
 
 
+def test_toxicity_is_learned_in_a_task(spark, monkeypatch):
+    # Made-up texts; the model is replaced by what it is fitted to and the process that fits it.
+    docs = spark.createDataFrame([(i, "x" * i) for i in range(1, 30)] + [(3, "xxx")], "doc_id long, text string")
+    labels = docs.distinct().selectExpr("doc_id", "int(doc_id % 2) as toxic")
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: (texts, toxic, os.getpid()))
+    texts, toxic, process = toxicity.train(docs, labels, longest=20)
+    known = [r["doc_id"] for r in labels.where(~toxicity.held_out() & (F.col("doc_id") <= 20)).orderBy("doc_id").collect()]
+    assert [len(t) for t in texts] == known and toxic == [i % 2 for i in known] and process != os.getpid()
+    some = toxicity.train(docs, labels, longest=20, characters=60)[0]
+    assert some and set(some) < set(texts) and sum(map(len, some)) <= 60
+
+
 def test_toxicity_on_held_out_texts(spark):
     insults = ["blockhead", "nitwit", "dunderhead"]  # mild made-up examples
     docs, labels = labelled(spark, lambda t, i: t + f" You {insults[i % 3]} and {insults[(i + 1) % 3]}")
